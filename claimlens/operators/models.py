@@ -150,3 +150,58 @@ def coefficients_frame(spark: SparkSession, models: Sequence[FittedModel]) -> Da
 def design_table(df: DataFrame, encoder: FeatureEncoder, targets: Sequence[str]) -> DataFrame:
     """The model vector plus the targets, ready for MLlib."""
     return encoder.transform(df).select("features", *targets)
+
+
+def save_models(models: Sequence[FittedModel], path: str) -> None:
+    """Store fitted models as three small tables under ``path`` (overwriting).
+
+    ``coefficients`` holds every named coefficient; ``scaler`` and
+    ``vocabulary`` hold the encoder state the models were trained with.
+    """
+    if not models:
+        raise ValueError("no models to save")
+    spark = SparkSession.getActiveSession()
+    enc = models[0].encoder
+    if any(m.encoder != enc for m in models):
+        raise ValueError("models saved together must share one encoder")
+    coefficients_frame(spark, models).write.mode("overwrite").parquet(f"{path}/coefficients")
+    spark.createDataFrame(
+        [(j, f, int(n), float(m), None if s is None else float(s))
+         for j, (f, n, m, s) in enumerate(zip(enc.numeric, enc.scaler.rows, enc.scaler.means, enc.scaler.stds))],
+        "position int, feature_name string, rows bigint, mean double, std double",
+    ).write.mode("overwrite").parquet(f"{path}/scaler")
+    spark.createDataFrame(
+        [(b, c, lv, i) for b, c in enumerate(enc.categorical) for i, lv in enumerate(enc.vocab.levels[c])],
+        "block int, column_name string, level string, level_index int",
+    ).write.mode("overwrite").parquet(f"{path}/vocabulary")
+
+
+def load_models(spark: SparkSession, path: str) -> list[FittedModel]:
+    """Rebuild the models stored by :func:`save_models`."""
+    from claimlens.operators.features import ScalerStats, Vocabulary
+
+    scaler_rows = sorted(spark.read.parquet(f"{path}/scaler").collect(), key=lambda r: r["position"])
+    vocab_rows = spark.read.parquet(f"{path}/vocabulary").collect()
+    levels: dict[str, list] = {}
+    block: dict[str, int] = {}
+    for r in sorted(vocab_rows, key=lambda r: (r["block"], r["level_index"])):
+        levels.setdefault(r["column_name"], []).append(r["level"])
+        block[r["column_name"]] = r["block"]
+    categorical = sorted(levels, key=block.get)
+    coef_rows = spark.read.parquet(f"{path}/coefficients").collect()
+    numeric = tuple(r["feature_name"] for r in scaler_rows)
+    scaler = ScalerStats(
+        numeric, tuple(r["rows"] for r in scaler_rows), tuple(r["mean"] for r in scaler_rows),
+        tuple(r["std"] for r in scaler_rows),
+    )
+    encoder = FeatureEncoder(numeric, tuple(categorical), Vocabulary({c: tuple(levels[c]) for c in categorical}), scaler)
+    out = []
+    for name in sorted({r["model"] for r in coef_rows}, key=lambda n: [m.name for m in preset.MODELS].index(n)):
+        mine = sorted((r for r in coef_rows if r["model"] == name), key=lambda r: r["position"])
+        out.append(
+            FittedModel(
+                preset.MODELS_BY_NAME[name], mine[0]["reg_param"], mine[0]["coefficient"],
+                tuple(r["coefficient"] for r in mine[1:]), encoder,
+            )
+        )
+    return out
