@@ -222,10 +222,25 @@ def normal_form_text(s: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
 
 
-@F.pandas_udf(T.StringType())
-def normal_form(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`normal_form_text` (applied to distinct values only)."""
-    return values.map(normal_form_text)
+def normal_form_udf():
+    """Vectorised :func:`normal_form_text`, built per call.
+
+    The function is nested so that it ships to the Python workers by value:
+    they run it without importing this package.
+    """
+
+    def normal_form(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(s):
+            if s is None:
+                return None
+            decomposed = ud.normalize("NFD", s.strip())
+            return "".join(ch for ch in decomposed if not ud.combining(ch)).lower()
+
+        return values.map(one)
+
+    return F.pandas_udf(normal_form, T.StringType())
 
 
 def categorical_text_variants(feed: DataFrame, cols: Sequence[str] = FEED_TEXT_COLUMNS) -> DataFrame:
@@ -240,7 +255,7 @@ def categorical_text_variants(feed: DataFrame, cols: Sequence[str] = FEED_TEXT_C
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    normed = spellings.withColumn("normal_form", normal_form("value"))
+    normed = spellings.withColumn("normal_form", normal_form_udf()("value"))
     grouped = normed.groupBy("column_name", "normal_form").agg(
         F.array_sort(F.collect_list("value")).alias("variants"),
         F.sum("lines").alias("lines"),
