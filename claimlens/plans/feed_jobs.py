@@ -13,6 +13,56 @@ from claimlens.runtime import job_dir
 from claimlens.sources import FEED_SCHEMA, read_table, write_and_read_back, write_results
 from claimlens.sources.versioned import commit_version, latest_version, read_version
 
+# Reference SQL (tables as views under their names) stating what the extract
+# reports return; the tests compare the Spark jobs with it.
+
+_NUMBER_RE = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_NUMERIC_FIELDS = ("IDpol", "ClaimNb", "Exposure", "VehPower", "VehAge", "DrivAge", "BonusMalus", "Density")
+_FIELDS = (
+    "IDpol", "ClaimNb", "Exposure", "Area", "VehPower", "VehAge",
+    "DrivAge", "BonusMalus", "VehBrand", "VehGas", "Density", "Region",
+)
+
+
+def _bad_field_sql(c: str) -> str:
+    bad = f"{c} IS NULL"
+    if c in _NUMERIC_FIELDS:
+        bad += f" OR NOT regexp_full_match(trim({c}), '{_NUMBER_RE}')"
+    if c == "IDpol":
+        bad += " OR TRY_CAST(trim(IDpol) AS DOUBLE) <> floor(TRY_CAST(trim(IDpol) AS DOUBLE))"
+    return f"({bad})"
+
+
+QUARANTINE_BAD_LINES_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM policy_feed),
+flags AS (
+  SELECT *, {", ".join(f"{_bad_field_sql(c)} AS b_{c}" for c in _FIELDS)}
+  FROM lines)
+SELECT file_name, line_no, IDpol,
+       CASE {" ".join(f"WHEN b_{c} THEN '{c}'" for c in _FIELDS)} END AS bad_field,
+       CASE {" ".join(f"WHEN b_{c} THEN {c}" for c in _FIELDS)} END AS bad_value,
+       ({" + ".join(f"b_{c}::INT" for c in _FIELDS)})::INT AS bad_fields
+FROM flags
+WHERE {" OR ".join(f"b_{c}" for c in _FIELDS)}
+"""
+
+FEED_FILE_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT file_name, count(*) AS received_lines, count(DISTINCT line_no) AS distinct_lines,
+         max(line_no) AS max_line_no
+  FROM policy_feed GROUP BY file_name)
+SELECT f.file_name, f.sent_at, f.as_of, f.declared_rows,
+       coalesce(r.received_lines, 0) AS received_lines,
+       coalesce(r.distinct_lines, 0) AS distinct_lines,
+       coalesce(r.received_lines, 0) - coalesce(r.distinct_lines, 0) AS repeated_lines,
+       f.declared_rows - coalesce(r.distinct_lines, 0) AS missing_lines,
+       f.declared_rows - coalesce(r.distinct_lines, 0) > 0 AS is_truncated,
+       r.max_line_no,
+       EXISTS (SELECT 1 FROM feed_files g WHERE g.sent_at < f.sent_at AND g.as_of > f.as_of) AS is_late,
+       string_split(f.header, ',') <> [{", ".join(f"'{c}'" for c in _FIELDS)}] AS header_reordered
+FROM feed_files f LEFT JOIN r USING (file_name)
+"""
+
 # Default moment for rebuilding the master as it stood.
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 

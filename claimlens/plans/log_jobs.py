@@ -11,6 +11,86 @@ from claimlens.operators.tuning import choose_best
 from claimlens.runtime import job_dir
 from claimlens.sources import read_table, write_and_read_back, write_results
 
+# Reference SQL (tables as views under their names) stating what each report
+# returns; the tests compare the Spark jobs with it.
+
+RMSE_BY_SPLIT_SQL = """
+SELECT run_id, model, split, count(*) AS n,
+       sqrt(avg((label - prediction) * (label - prediction))) AS rmse
+FROM score_log
+WHERE model IN ('poisson', 'linear_l1', 'linear_l2') AND prediction IS NOT NULL
+GROUP BY run_id, model, split
+"""
+
+ACCURACY_BY_SPLIT_SQL = """
+SELECT run_id, model, split, count(*) AS n,
+       avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+FROM score_log
+WHERE model IN ('logistic_l1', 'logistic_l2') AND prediction IS NOT NULL
+GROUP BY run_id, model, split
+"""
+
+CONFUSION_COUNTS_SQL = """
+SELECT run_id, model, split,
+       count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0) AS tp,
+       count(*) FILTER (WHERE label <> 1.0 AND prediction = 1.0) AS fp,
+       count(*) FILTER (WHERE label <> 1.0 AND prediction <> 1.0) AS tn,
+       count(*) FILTER (WHERE label = 1.0 AND prediction <> 1.0) AS fn,
+       (count(*) FILTER (WHERE prediction = 1.0))::DOUBLE / count(*) AS predicted_positive_rate
+FROM score_log
+WHERE model IN ('logistic_l1', 'logistic_l2') AND prediction IS NOT NULL
+GROUP BY run_id, model, split
+"""
+
+BEST_PARAM_SQL = """
+SELECT run_id, model, grid_pos, reg_param, metric, value
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY run_id, model
+           ORDER BY CASE WHEN metric = 'accuracy' THEN -value ELSE value END, grid_pos) AS r
+  FROM tuning_log
+  WHERE split = 'validation' AND value IS NOT NULL)
+WHERE r = 1
+"""
+
+BEST_PARAM_STABILITY_SQL = """
+WITH winners AS (""" + BEST_PARAM_SQL + """)
+SELECT model, grid_pos, max(reg_param) AS reg_param, count(*) AS runs,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY model) AS share
+FROM winners
+GROUP BY model, grid_pos
+"""
+
+VALIDATION_CURVE_SQL = """
+SELECT run_id, model, grid_pos, max(reg_param) AS reg_param, max(metric) AS metric,
+       max(value) FILTER (WHERE split = 'fit') AS fit_value,
+       max(value) FILTER (WHERE split = 'validation') AS validation_value,
+       max(value) FILTER (WHERE split = 'validation') - max(value) FILTER (WHERE split = 'fit') AS gap
+FROM tuning_log
+GROUP BY run_id, model, grid_pos
+"""
+
+TUNING_COMPLETENESS_SQL = """
+SELECT run_id, model, count(*) AS rows,
+       count(DISTINCT (grid_pos, split))::INT AS present,
+       (10 - count(DISTINCT (grid_pos, split)))::INT AS missing,
+       count(DISTINCT (grid_pos, split)) FILTER (WHERE value IS NULL)::INT AS failed,
+       count(*) - count(DISTINCT (grid_pos, split)) AS repeated,
+       count(DISTINCT (grid_pos, split)) = 10
+         AND count(DISTINCT (grid_pos, split)) FILTER (WHERE value IS NULL) = 0 AS complete,
+       min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
+FROM tuning_log
+GROUP BY run_id, model
+"""
+
+TUNING_METRIC_TREND_SQL = """
+SELECT date_trunc('month', timezone('UTC', logged_at))::DATE AS month, model, reg_param, max(metric) AS metric,
+       count(DISTINCT run_id) AS runs, count(*) AS n, avg(value) AS mean_value,
+       min(value) AS min_value, max(value) AS max_value
+FROM (SELECT DISTINCT * FROM tuning_log WHERE split = 'validation' AND value IS NOT NULL)
+GROUP BY 1, model, reg_param
+"""
+
 
 def _score_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "score_log")

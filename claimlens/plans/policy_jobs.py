@@ -15,6 +15,47 @@ from claimlens.plans.study import STUDY_COLUMNS
 from claimlens.runtime import keep
 from claimlens.sources import read_table
 
+# Reference SQL (tables as views under their names) stating what each profile
+# returns; the tests compare the Spark jobs with it.
+
+CLASS_COUNTS_SQL = """
+SELECT CASE WHEN (CASE WHEN claim_nb = 0 THEN 0.001 ELSE claim_nb END) > 0.001 THEN 1 ELSE 0 END AS has_claim,
+       count(*) AS rows
+FROM policy_years
+GROUP BY 1
+"""
+
+CLAIM_COUNT_DISTRIBUTION_SQL = """
+SELECT claim_nb, count(*) AS policies,
+       count(*)::DOUBLE / sum(count(*)) OVER () AS share,
+       sum(exposure) AS exposure,
+       claim_nb * count(*) AS claims,
+       sum(count(*)) OVER (ORDER BY claim_nb)::DOUBLE / sum(count(*)) OVER () AS cumulative_share
+FROM policy_years
+GROUP BY claim_nb
+"""
+
+CLAIM_COUNTS_BY_LEVEL_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT '{c}' AS column_name, {c} AS level, count(*) AS policies,
+       count(*) FILTER (WHERE claim_nb > 0) AS claim_policies,
+       sum(claim_nb) AS claims, sum(exposure) AS exposure,
+       CASE WHEN sum(exposure) <> 0 THEN sum(claim_nb) / sum(exposure) END AS claim_frequency
+FROM policy_years
+GROUP BY {c}"""
+    for c in ("area", "veh_brand", "veh_gas", "region_code")
+)
+
+NUMERIC_FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT '{c}' AS column_name, count({c}) AS n, count(*) - count({c}) AS nulls,
+       min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, avg({c}) AS mean,
+       stddev_samp({c}) AS std, stddev_samp({c}) = 0 AS zero_std,
+       count(DISTINCT {c}) AS distinct_values
+FROM policy_years"""
+    for c in ("claim_nb", "exposure", "veh_power", "veh_age", "driv_age", "bonus_malus", "density")
+)
+
 
 def policies(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "policy_years")
