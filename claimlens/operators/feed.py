@@ -19,6 +19,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -283,14 +284,40 @@ def duplicate_policy_report(feed: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def with_prior_as_of(files: DataFrame) -> DataFrame:
+# Send-time buckets used to spread the running max over extract files.
+SEND_TIME_BUCKETS = 1024
+
+
+def with_prior_as_of(files: DataFrame, buckets: int = SEND_TIME_BUCKETS) -> DataFrame:
     """Append ``prior_as_of``: the latest as_of among files sent strictly earlier.
 
-    A running max over files ordered by send time; the file table has one row
-    per extract, so this window runs over a small dimension table.
+    A distributed prefix maximum.  Files are cut into send-time buckets at
+    approximate quantiles, so each bucket holds a similar share of files.
+    The maximum as_of of every earlier bucket comes from a table with one row
+    per bucket; files sent earlier in the same bucket come from a window over
+    that bucket only.  No step orders all files in one task.
     """
-    w = Window.orderBy(F.unix_micros("sent_at")).rangeBetween(Window.unboundedPreceding, -1)
-    return files.withColumn("prior_as_of", F.max("as_of").over(w))
+    t = "_sent_us"
+    timed = files.withColumn(t, F.unix_micros("sent_at").cast("double"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(timed.approxQuantile(t, probs, 1.0 / (4 * buckets)))) if probs else []
+    if cuts:
+        splits = [float("-inf"), *cuts, float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol=t, outputCol="_bucket").transform(timed)
+    else:
+        bucketed = timed.withColumn("_bucket", F.lit(0.0))
+
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max("as_of").alias("_bucket_max"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_carried"))
+
+    same = Window.partitionBy("_bucket").orderBy(t).rangeBetween(Window.unboundedPreceding, -1)
+    within = bucketed.withColumn("_within", F.max("as_of").over(same))
+    return (
+        within.join(F.broadcast(carried), "_bucket", "left")
+        .withColumn("prior_as_of", F.greatest("_carried", "_within"))
+        .drop(t, "_bucket", "_carried", "_within")
+    )
 
 
 def feed_file_audit(feed: DataFrame, files: DataFrame) -> DataFrame:

@@ -104,3 +104,19 @@ def test_master_as_of_ignores_undelivered_files(spark, lines, files):
     assert m[1]["file_name"] == "f2"
     m = {r["policy_id"]: r for r in feed.master_as_of(typed, files, datetime(2024, 2, 15)).collect()}
     assert m[1]["file_name"] == "f1"
+
+
+def test_prior_as_of_matches_brute_force(spark):
+    # Made-up file list with repeated send times, so ties inside a bucket occur.
+    base = datetime(2024, 1, 1)
+    rows = []
+    for i in range(300):
+        sent = base.replace(day=1 + (i * 7) % 28, hour=(i * 5) % 24)
+        as_of = base.replace(month=1 + (i * 11) % 12, day=1 + (i * 3) % 28)
+        rows.append((f"f{i}", sent, as_of))
+    files = spark.createDataFrame(rows, "file_name string, sent_at timestamp, as_of timestamp")
+    for buckets in (1, 4, 64):
+        got = {r["file_name"]: r["prior_as_of"] for r in feed.with_prior_as_of(files, buckets).collect()}
+        for name, sent, _ in rows:
+            earlier = [a for _, s, a in rows if s < sent]
+            assert got[name] == (max(earlier) if earlier else None), (buckets, name)
