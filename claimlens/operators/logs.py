@@ -298,3 +298,31 @@ def tuning_metric_trend(tuning_log: DataFrame) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+
+
+def poisson_deviance_by_split(score_log: DataFrame) -> DataFrame:
+    """Mean Poisson deviance of each logged Poisson run per split, and the share explained.
+
+    Unit deviance: 2·(y·ln(y/μ) - (y - μ)), with y·ln(y/μ) = 0 when y = 0.
+    Rows need a positive prediction and a non-negative label.  The null
+    model predicts the group's mean label ȳ; its deviance needs only Σy·ln y,
+    Σy and n (as Σy = n·ȳ), so both come from one aggregate pass.
+    """
+    y, mu = F.col("label"), F.col("prediction")
+    rows = _scored(score_log, ["poisson"]).filter((mu > 0) & (y >= 0))
+    ylny = F.when(y > 0, y * F.log(y)).otherwise(F.lit(0.0))
+    ylog_ratio = F.when(y > 0, y * F.log(y / mu)).otherwise(F.lit(0.0))
+    agg = rows.groupBy("run_id", "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.lit(2.0) * (ylog_ratio - (y - mu))).alias("deviance"),
+        F.sum(ylny).alias("sum_ylny"),
+        F.sum(y).alias("sum_y"),
+    )
+    ybar = F.col("sum_y") / F.col("n")
+    null_dev = F.lit(2.0) * (F.col("sum_ylny") - F.when(ybar > 0, F.col("sum_y") * F.log(ybar)).otherwise(F.lit(0.0)))
+    return agg.select(
+        "run_id", "split", "n",
+        (F.col("deviance") / F.col("n")).alias("mean_deviance"),
+        (null_dev / F.col("n")).alias("null_mean_deviance"),
+        F.when(null_dev > 0, F.lit(1.0) - F.col("deviance") / null_dev).alias("deviance_explained"),
+    )

@@ -122,3 +122,47 @@ def approx_quantiles(
         for i, p in enumerate(probabilities)
     ]
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
+def numeric_band_frequency(
+    policies: DataFrame,
+    cols: Sequence[str] = preset.NUMERIC_FEATURES,
+    bands: int = 10,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """One-way claim table per numeric feature, banded at approximate quantiles.
+
+    One pass finds each feature's cut points (distinct approximate
+    ``bands``-quantiles, a few numbers per feature); a second pass counts
+    policies, claims and exposure per (feature, band) with every feature
+    stacked in one aggregate.  Band ``b`` holds values in [lower, upper):
+    ``lower`` is NULL for the first band and ``upper`` NULL for the last;
+    NULL feature values fall in band NULL.
+    """
+    probs = [i / bands for i in range(1, bands)]
+    row = policies.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in cols]).first()
+    cuts = {c: sorted({float(v) for v in (row[c] or [])}) for c in cols}
+
+    entries = []
+    for c in cols:
+        band = sum(((F.col(c) >= F.lit(v)).cast("int") for v in cuts[c]), F.lit(0))
+        entries.append(F.struct(F.lit(c).alias("feature_name"), band.alias("band")))
+    stacked = policies.select(preset.CLAIM_COUNT, "exposure", F.explode(F.array(*entries)).alias("e"))
+    counted = stacked.groupBy("e.feature_name", "e.band").agg(
+        F.count(F.lit(1)).alias("policies"),
+        F.sum(preset.CLAIM_COUNT).alias("claims"),
+        F.sum("exposure").alias("exposure"),
+    )
+    bounds = policies.sparkSession.createDataFrame(
+        [
+            (c, b, cuts[c][b - 1] if b > 0 else None, cuts[c][b] if b < len(cuts[c]) else None)
+            for c in cols
+            for b in range(len(cuts[c]) + 1)
+        ],
+        "feature_name string, band int, lower double, upper double",
+    )
+    out = counted.join(F.broadcast(bounds), ["feature_name", "band"], "left")
+    return out.select(
+        "feature_name", "band", "lower", "upper", "policies", "claims", "exposure",
+        F.when(F.col("exposure") != 0, F.col("claims") / F.col("exposure")).alias("claim_frequency"),
+    )

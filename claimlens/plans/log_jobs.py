@@ -22,6 +22,24 @@ WHERE model IN ('poisson', 'linear_l1', 'linear_l2') AND prediction IS NOT NULL
 GROUP BY run_id, model, split
 """
 
+POISSON_DEVIANCE_BY_SPLIT_SQL = """
+WITH r AS (
+  SELECT run_id, split, count(*) AS n,
+         sum(2.0 * (CASE WHEN label > 0 THEN label * ln(label / prediction) ELSE 0.0 END
+                    - (label - prediction))) AS deviance,
+         sum(CASE WHEN label > 0 THEN label * ln(label) ELSE 0.0 END) AS sum_ylny,
+         sum(label) AS sum_y
+  FROM score_log
+  WHERE model = 'poisson' AND prediction IS NOT NULL AND prediction > 0 AND label >= 0
+  GROUP BY run_id, split),
+d AS (
+  SELECT *, 2.0 * (sum_ylny - CASE WHEN sum_y / n > 0 THEN sum_y * ln(sum_y / n) ELSE 0.0 END) AS null_dev
+  FROM r)
+SELECT run_id, split, n, deviance / n AS mean_deviance, null_dev / n AS null_mean_deviance,
+       CASE WHEN null_dev > 0 THEN 1.0 - deviance / null_dev END AS deviance_explained
+FROM d
+"""
+
 ACCURACY_BY_SPLIT_SQL = """
 SELECT run_id, model, split, count(*) AS n,
        avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
@@ -105,6 +123,11 @@ def rmse_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.rmse_by_split(_score_log(spark, base_dir))
 
 
+def poisson_deviance_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean Poisson deviance of each logged Poisson run per split, against the mean-only model."""
+    return logs.poisson_deviance_by_split(_score_log(spark, base_dir))
+
+
 def accuracy_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of each logged classifier run per model and split."""
     return logs.accuracy_by_split(_score_log(spark, base_dir))

@@ -166,6 +166,11 @@ def claim_count_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.claim_count_distribution(policies(spark, base_dir))
 
 
+def numeric_band_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim frequency per decile band of each numeric feature."""
+    return profile.numeric_band_frequency(policies(spark, base_dir))
+
+
 def claim_counts_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claim frequency per categorical level."""
     return profile.claim_counts_by_level(policies(spark, base_dir)).select(

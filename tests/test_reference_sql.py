@@ -13,6 +13,7 @@ from claimlens.plans import feed_jobs, log_jobs, policy_jobs
 
 CASES = {
     "rmse_by_split": (log_jobs.rmse_by_split, log_jobs.RMSE_BY_SPLIT_SQL),
+    "poisson_deviance_by_split": (log_jobs.poisson_deviance_by_split, log_jobs.POISSON_DEVIANCE_BY_SPLIT_SQL),
     "accuracy_by_split": (log_jobs.accuracy_by_split, log_jobs.ACCURACY_BY_SPLIT_SQL),
     "confusion_counts": (log_jobs.confusion_counts, log_jobs.CONFUSION_COUNTS_SQL),
     "best_param": (log_jobs.best_param, log_jobs.BEST_PARAM_SQL),
