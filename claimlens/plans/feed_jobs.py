@@ -46,6 +46,46 @@ FROM flags
 WHERE {" OR ".join(f"b_{c}" for c in _FIELDS)}
 """
 
+def _number_sql(c: str) -> str:
+    """The field as a double when its trimmed text is a number, else NULL."""
+    return f"CASE WHEN regexp_full_match(trim({c}), '{_NUMBER_RE}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+def _whole_sql(c: str) -> str:
+    """The field as a bigint when it is a whole number, else NULL."""
+    d = _number_sql(c)
+    return (
+        f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) "
+        f"WHEN ({d}) = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+    )
+
+
+COLUMN_QUALITY_PROFILE_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM policy_feed),
+stacked AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM lines" for c in _FIELDS)})
+SELECT column_name, count(*) AS lines, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE column_name IN ({", ".join(f"'{c}'" for c in _NUMERIC_FIELDS)})
+                        AND value IS NOT NULL AND NOT regexp_full_match(trim(value), '{_NUMBER_RE}')) AS malformed,
+       count(DISTINCT value) AS distinct_values, max(length(value))::INT AS max_chars
+FROM stacked
+GROUP BY column_name
+"""
+
+DUPLICATE_POLICY_REPORT_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM policy_feed),
+keyed AS (
+  SELECT l.*, {_whole_sql("l.IDpol")} AS policy_id, {_number_sql("l.ClaimNb")} AS claim_value, f.as_of
+  FROM lines l LEFT JOIN feed_files f USING (file_name))
+SELECT policy_id, count(*) AS lines, count(DISTINCT file_name) AS files,
+       count(DISTINCT ({", ".join(c for c in _FIELDS if c != "IDpol")})) AS versions,
+       min(as_of) AS first_as_of, max(as_of) AS last_as_of,
+       count(DISTINCT claim_value) >= 2 AS claim_nb_changed
+FROM keyed
+WHERE policy_id IS NOT NULL
+GROUP BY policy_id
+HAVING count(*) >= 2
+"""
+
 FEED_FILE_AUDIT_SQL = f"""
 WITH r AS (
   SELECT file_name, count(*) AS received_lines, count(DISTINCT line_no) AS distinct_lines,

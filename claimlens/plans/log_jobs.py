@@ -60,6 +60,61 @@ WHERE model IN ('logistic_l1', 'logistic_l2') AND prediction IS NOT NULL
 GROUP BY run_id, model, split
 """
 
+RMSE_BY_SEGMENT_SQL = """
+SELECT s.model, s.split, p.region_code, count(*) AS n,
+       sqrt(avg((s.label - s.prediction) * (s.label - s.prediction))) AS rmse,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY s.model, s.split) AS share_of_model_rows
+FROM score_log s JOIN policy_years p USING (policy_id)
+WHERE s.model IN ('poisson', 'linear_l1', 'linear_l2') AND s.prediction IS NOT NULL
+GROUP BY s.model, s.split, p.region_code
+"""
+
+ACTUAL_VS_EXPECTED_BY_LEVEL_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT s.split, '{c}' AS column_name, p.{c} AS level, count(*) AS n,
+       sum(p.claim_nb) AS actual, sum(s.prediction) AS expected,
+       CASE WHEN sum(s.prediction) <> 0 THEN sum(p.claim_nb) / sum(s.prediction) END AS ae_ratio
+FROM score_log s JOIN policy_years p USING (policy_id)
+WHERE s.model = 'poisson' AND s.prediction IS NOT NULL
+GROUP BY s.split, p.{c}"""
+    for c in ("area", "veh_brand", "veh_gas", "region_code")
+)
+
+PREDICTION_DECILE_LIFT_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM score_log
+  WHERE model = 'poisson' AND split = 'test' AND prediction IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY prediction, policy_id, label) AS r,
+         count(*) OVER (PARTITION BY run_id) AS run_rows
+  FROM rows)
+SELECT run_id, (floor(10 * (r - 1) / run_rows) + 1)::INT AS decile, count(*) AS n,
+       avg(prediction) AS mean_prediction, avg(label) AS mean_label,
+       min(prediction) AS min_prediction, max(prediction) AS max_prediction
+FROM ranked
+GROUP BY run_id, decile
+"""
+
+MODEL_RANKING_BY_TARGET_SQL = """
+WITH scored AS (
+  SELECT run_id, model,
+         CASE WHEN model = 'poisson' THEN 'claim_nb_floored'
+              WHEN model IN ('linear_l1', 'linear_l2') THEN 'log_claim_nb'
+              ELSE 'has_claim' END AS target,
+         CASE WHEN model LIKE 'logistic%' THEN 'accuracy' ELSE 'rmse' END AS metric,
+         CASE WHEN model LIKE 'logistic%'
+              THEN avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END)::DOUBLE
+              ELSE sqrt(avg((label - prediction) * (label - prediction))) END AS value
+  FROM score_log
+  WHERE split = 'test' AND prediction IS NOT NULL
+    AND model IN ('poisson', 'linear_l1', 'linear_l2', 'logistic_l1', 'logistic_l2')
+  GROUP BY run_id, model)
+SELECT run_id, target, model, metric, value,
+       rank() OVER (PARTITION BY run_id, target
+                    ORDER BY CASE WHEN metric = 'rmse' THEN value ELSE -value END)::INT AS rank
+FROM scored
+"""
+
 BEST_PARAM_SQL = """
 SELECT run_id, model, grid_pos, reg_param, metric, value
 FROM (

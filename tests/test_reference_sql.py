@@ -16,6 +16,10 @@ CASES = {
     "poisson_deviance_by_split": (log_jobs.poisson_deviance_by_split, log_jobs.POISSON_DEVIANCE_BY_SPLIT_SQL),
     "accuracy_by_split": (log_jobs.accuracy_by_split, log_jobs.ACCURACY_BY_SPLIT_SQL),
     "confusion_counts": (log_jobs.confusion_counts, log_jobs.CONFUSION_COUNTS_SQL),
+    "rmse_by_segment": (log_jobs.rmse_by_segment, log_jobs.RMSE_BY_SEGMENT_SQL),
+    "actual_vs_expected_by_level": (log_jobs.actual_vs_expected_by_level, log_jobs.ACTUAL_VS_EXPECTED_BY_LEVEL_SQL),
+    "prediction_decile_lift": (log_jobs.prediction_decile_lift, log_jobs.PREDICTION_DECILE_LIFT_SQL),
+    "model_ranking_by_target": (log_jobs.model_ranking_by_target, log_jobs.MODEL_RANKING_BY_TARGET_SQL),
     "best_param": (log_jobs.best_param, log_jobs.BEST_PARAM_SQL),
     "best_param_stability": (log_jobs.best_param_stability, log_jobs.BEST_PARAM_STABILITY_SQL),
     "validation_curve": (log_jobs.validation_curve, log_jobs.VALIDATION_CURVE_SQL),
@@ -26,6 +30,8 @@ CASES = {
     "claim_counts_by_level": (policy_jobs.claim_counts_by_level, policy_jobs.CLAIM_COUNTS_BY_LEVEL_SQL),
     "numeric_feature_profile": (policy_jobs.numeric_feature_profile, policy_jobs.NUMERIC_FEATURE_PROFILE_SQL),
     "quarantine_bad_lines": (feed_jobs.quarantine_bad_lines, feed_jobs.QUARANTINE_BAD_LINES_SQL),
+    "column_quality_profile": (feed_jobs.column_quality_profile, feed_jobs.COLUMN_QUALITY_PROFILE_SQL),
+    "duplicate_policy_report": (feed_jobs.duplicate_policy_report, feed_jobs.DUPLICATE_POLICY_REPORT_SQL),
     "feed_file_audit": (feed_jobs.feed_file_audit, feed_jobs.FEED_FILE_AUDIT_SQL),
 }
 
