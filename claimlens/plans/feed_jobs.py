@@ -106,6 +106,103 @@ FROM feed_files f LEFT JOIN r USING (file_name)
 # Default moment for rebuilding the master as it stood.
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+# Typed lines in SQL: numbers parsed after trimming, the id kept when whole,
+# text fields verbatim.
+_TYPED_LINES_SQL = f"""
+SELECT {_whole_sql("IDpol")} AS policy_id, {_number_sql("ClaimNb")} AS claim_nb,
+       {_number_sql("Exposure")} AS exposure, Area AS area, {_number_sql("VehPower")} AS veh_power,
+       {_number_sql("VehAge")} AS veh_age, {_number_sql("DrivAge")} AS driv_age,
+       {_number_sql("BonusMalus")} AS bonus_malus, VehBrand AS veh_brand, VehGas AS veh_gas,
+       {_number_sql("Density")} AS density, Region AS region_code, file_name, line_no
+FROM (SELECT DISTINCT * FROM policy_feed)
+"""
+
+_TYPED_COLUMNS = (
+    "policy_id", "claim_nb", "exposure", "area", "veh_power", "veh_age",
+    "driv_age", "bonus_malus", "veh_brand", "veh_gas", "density", "region_code",
+)
+
+INGEST_POLICY_FEED_SQL = f"""
+SELECT *, {" AND ".join(f"{c} IS NOT NULL" for c in _TYPED_COLUMNS)} AS is_valid
+FROM ({_TYPED_LINES_SQL})
+"""
+
+_LISTED_LINES_SQL = f"""
+SELECT t.*, f.as_of, f.sent_at
+FROM ({_TYPED_LINES_SQL}) t JOIN feed_files f USING (file_name)
+WHERE t.policy_id IS NOT NULL
+"""
+
+UPSERT_POLICY_MASTER_SQL = f"""
+SELECT {", ".join(_TYPED_COLUMNS)}, file_name, line_no, as_of, versions
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY policy_id
+                               ORDER BY as_of DESC, sent_at DESC, line_no DESC, file_name DESC) AS r,
+         count(*) OVER (PARTITION BY policy_id) AS versions
+  FROM ({_LISTED_LINES_SQL}))
+WHERE r = 1
+"""
+
+POLICY_MASTER_AS_OF_SQL = f"""
+SELECT policy_id, claim_nb, exposure, file_name, line_no, as_of
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY policy_id
+                               ORDER BY as_of DESC, sent_at DESC, line_no DESC, file_name DESC) AS r
+  FROM ({_LISTED_LINES_SQL})
+  WHERE sent_at <= TIMESTAMPTZ '{DEFAULT_AS_OF.strftime("%Y-%m-%d %H:%M:%S+00")}')
+WHERE r = 1
+"""
+
+POLICY_HISTORY_SCD_SQL = f"""
+SELECT policy_id, (row_number() OVER w)::INT AS version_no, file_name, line_no,
+       as_of AS valid_from, lead(as_of) OVER w AS valid_to, lead(line_no) OVER w IS NULL AS is_current,
+       claim_nb, exposure, region_code
+FROM ({_LISTED_LINES_SQL})
+WINDOW w AS (PARTITION BY policy_id ORDER BY as_of, sent_at, line_no, file_name)
+"""
+
+LATE_EXTRACT_REPORT_SQL = f"""
+WITH late AS (
+  SELECT * FROM (
+    SELECT f.*, (SELECT max(g.as_of) FROM feed_files g WHERE g.sent_at < f.sent_at) AS prior_as_of
+    FROM feed_files f)
+  WHERE prior_as_of > as_of),
+lines AS (SELECT DISTINCT file_name, line_no, {_whole_sql("IDpol")} AS policy_id FROM policy_feed),
+listed AS (SELECT l.*, f.as_of FROM lines l JOIN feed_files f USING (file_name)),
+newest AS (
+  SELECT policy_id, max(as_of) AS newest_as_of FROM listed WHERE policy_id IS NOT NULL GROUP BY policy_id),
+per_file AS (
+  SELECT l.file_name, count(DISTINCT l.line_no) AS lines, count(DISTINCT l.policy_id) AS policies,
+         count(DISTINCT l.policy_id) FILTER (WHERE n.newest_as_of > l.as_of) AS superseded_policies
+  FROM listed l LEFT JOIN newest n USING (policy_id)
+  WHERE l.file_name IN (SELECT file_name FROM late)
+  GROUP BY l.file_name)
+SELECT late.file_name, late.sent_at, late.as_of, late.prior_as_of,
+       ((epoch_us(late.sent_at) - epoch_us(late.as_of)) / 86400000000.0)::DOUBLE AS lag_days,
+       coalesce(p.lines, 0) AS lines, coalesce(p.policies, 0) AS policies,
+       coalesce(p.superseded_policies, 0) AS superseded_policies
+FROM late LEFT JOIN per_file p USING (file_name)
+"""
+
+UNSEEN_LEVEL_CHECK_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM policy_feed),
+fed AS (
+  SELECT 'area' AS column_name, Area AS level FROM lines
+  UNION ALL SELECT 'veh_brand', VehBrand FROM lines
+  UNION ALL SELECT 'veh_gas', VehGas FROM lines
+  UNION ALL SELECT 'region_code', Region FROM lines),
+known AS (
+  SELECT DISTINCT 'area' AS column_name, area AS level FROM policy_years
+  UNION SELECT DISTINCT 'veh_brand', veh_brand FROM policy_years
+  UNION SELECT DISTINCT 'veh_gas', veh_gas FROM policy_years
+  UNION SELECT DISTINCT 'region_code', region_code FROM policy_years)
+SELECT column_name, level, count(*) AS lines, length(level)::INT AS max_chars
+FROM fed
+WHERE level IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM known k WHERE k.column_name = fed.column_name AND k.level = fed.level)
+GROUP BY column_name, level
+"""
+
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract lines with the explicit all-string schema, columns taken by name."""

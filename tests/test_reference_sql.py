@@ -33,6 +33,12 @@ CASES = {
     "column_quality_profile": (feed_jobs.column_quality_profile, feed_jobs.COLUMN_QUALITY_PROFILE_SQL),
     "duplicate_policy_report": (feed_jobs.duplicate_policy_report, feed_jobs.DUPLICATE_POLICY_REPORT_SQL),
     "feed_file_audit": (feed_jobs.feed_file_audit, feed_jobs.FEED_FILE_AUDIT_SQL),
+    "ingest_policy_feed": (feed_jobs.ingest_policy_feed, feed_jobs.INGEST_POLICY_FEED_SQL),
+    "upsert_policy_master": (feed_jobs.upsert_policy_master, feed_jobs.UPSERT_POLICY_MASTER_SQL),
+    "policy_master_as_of": (feed_jobs.policy_master_as_of, feed_jobs.POLICY_MASTER_AS_OF_SQL),
+    "policy_history_scd": (feed_jobs.policy_history_scd, feed_jobs.POLICY_HISTORY_SCD_SQL),
+    "late_extract_report": (feed_jobs.late_extract_report, feed_jobs.LATE_EXTRACT_REPORT_SQL),
+    "unseen_level_check": (feed_jobs.unseen_level_check, feed_jobs.UNSEEN_LEVEL_CHECK_SQL),
 }
 
 TABLES = ("policy_years", "policy_feed", "feed_files", "tuning_log", "score_log")
