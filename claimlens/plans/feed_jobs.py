@@ -16,18 +16,18 @@ from claimlens.sources.versioned import commit_version, latest_version, read_ver
 # Reference SQL (tables as views under their names) stating what the extract
 # reports return; the tests compare the Spark jobs with it.
 
-_NUMBER_RE = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-_NUMERIC_FIELDS = ("IDpol", "ClaimNb", "Exposure", "VehPower", "VehAge", "DrivAge", "BonusMalus", "Density")
-_FIELDS = (
+NUMBER_RE = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+NUMERIC_FIELDS = ("IDpol", "ClaimNb", "Exposure", "VehPower", "VehAge", "DrivAge", "BonusMalus", "Density")
+FIELDS = (
     "IDpol", "ClaimNb", "Exposure", "Area", "VehPower", "VehAge",
     "DrivAge", "BonusMalus", "VehBrand", "VehGas", "Density", "Region",
 )
 
 
-def _bad_field_sql(c: str) -> str:
+def bad_field_sql(c: str) -> str:
     bad = f"{c} IS NULL"
-    if c in _NUMERIC_FIELDS:
-        bad += f" OR NOT regexp_full_match(trim({c}), '{_NUMBER_RE}')"
+    if c in NUMERIC_FIELDS:
+        bad += f" OR NOT regexp_full_match(trim({c}), '{NUMBER_RE}')"
     if c == "IDpol":
         bad += " OR TRY_CAST(trim(IDpol) AS DOUBLE) <> floor(TRY_CAST(trim(IDpol) AS DOUBLE))"
     return f"({bad})"
@@ -36,24 +36,24 @@ def _bad_field_sql(c: str) -> str:
 QUARANTINE_BAD_LINES_SQL = f"""
 WITH lines AS (SELECT DISTINCT * FROM policy_feed),
 flags AS (
-  SELECT *, {", ".join(f"{_bad_field_sql(c)} AS b_{c}" for c in _FIELDS)}
+  SELECT *, {", ".join(f"{bad_field_sql(c)} AS b_{c}" for c in FIELDS)}
   FROM lines)
 SELECT file_name, line_no, IDpol,
-       CASE {" ".join(f"WHEN b_{c} THEN '{c}'" for c in _FIELDS)} END AS bad_field,
-       CASE {" ".join(f"WHEN b_{c} THEN {c}" for c in _FIELDS)} END AS bad_value,
-       ({" + ".join(f"b_{c}::INT" for c in _FIELDS)})::INT AS bad_fields
+       CASE {" ".join(f"WHEN b_{c} THEN '{c}'" for c in FIELDS)} END AS bad_field,
+       CASE {" ".join(f"WHEN b_{c} THEN {c}" for c in FIELDS)} END AS bad_value,
+       ({" + ".join(f"b_{c}::INT" for c in FIELDS)})::INT AS bad_fields
 FROM flags
-WHERE {" OR ".join(f"b_{c}" for c in _FIELDS)}
+WHERE {" OR ".join(f"b_{c}" for c in FIELDS)}
 """
 
-def _number_sql(c: str) -> str:
+def number_sql(c: str) -> str:
     """The field as a double when its trimmed text is a number, else NULL."""
-    return f"CASE WHEN regexp_full_match(trim({c}), '{_NUMBER_RE}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+    return f"CASE WHEN regexp_full_match(trim({c}), '{NUMBER_RE}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
 
 
-def _whole_sql(c: str) -> str:
+def whole_sql(c: str) -> str:
     """The field as a bigint when it is a whole number, else NULL."""
-    d = _number_sql(c)
+    d = number_sql(c)
     return (
         f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS BIGINT) "
         f"WHEN ({d}) = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
@@ -62,10 +62,10 @@ def _whole_sql(c: str) -> str:
 
 COLUMN_QUALITY_PROFILE_SQL = f"""
 WITH lines AS (SELECT DISTINCT * FROM policy_feed),
-stacked AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM lines" for c in _FIELDS)})
+stacked AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM lines" for c in FIELDS)})
 SELECT column_name, count(*) AS lines, count(*) FILTER (WHERE value IS NULL) AS nulls,
-       count(*) FILTER (WHERE column_name IN ({", ".join(f"'{c}'" for c in _NUMERIC_FIELDS)})
-                        AND value IS NOT NULL AND NOT regexp_full_match(trim(value), '{_NUMBER_RE}')) AS malformed,
+       count(*) FILTER (WHERE column_name IN ({", ".join(f"'{c}'" for c in NUMERIC_FIELDS)})
+                        AND value IS NOT NULL AND NOT regexp_full_match(trim(value), '{NUMBER_RE}')) AS malformed,
        count(DISTINCT value) AS distinct_values, max(length(value))::INT AS max_chars
 FROM stacked
 GROUP BY column_name
@@ -74,10 +74,10 @@ GROUP BY column_name
 DUPLICATE_POLICY_REPORT_SQL = f"""
 WITH lines AS (SELECT DISTINCT * FROM policy_feed),
 keyed AS (
-  SELECT l.*, {_whole_sql("l.IDpol")} AS policy_id, {_number_sql("l.ClaimNb")} AS claim_value, f.as_of
+  SELECT l.*, {whole_sql("l.IDpol")} AS policy_id, {number_sql("l.ClaimNb")} AS claim_value, f.as_of
   FROM lines l LEFT JOIN feed_files f USING (file_name))
 SELECT policy_id, count(*) AS lines, count(DISTINCT file_name) AS files,
-       count(DISTINCT ({", ".join(c for c in _FIELDS if c != "IDpol")})) AS versions,
+       count(DISTINCT ({", ".join(c for c in FIELDS if c != "IDpol")})) AS versions,
        min(as_of) AS first_as_of, max(as_of) AS last_as_of,
        count(DISTINCT claim_value) >= 2 AS claim_nb_changed
 FROM keyed
@@ -99,7 +99,7 @@ SELECT f.file_name, f.sent_at, f.as_of, f.declared_rows,
        f.declared_rows - coalesce(r.distinct_lines, 0) > 0 AS is_truncated,
        r.max_line_no,
        EXISTS (SELECT 1 FROM feed_files g WHERE g.sent_at < f.sent_at AND g.as_of > f.as_of) AS is_late,
-       string_split(f.header, ',') <> [{", ".join(f"'{c}'" for c in _FIELDS)}] AS header_reordered
+       string_split(f.header, ',') <> [{", ".join(f"'{c}'" for c in FIELDS)}] AS header_reordered
 FROM feed_files f LEFT JOIN r USING (file_name)
 """
 
@@ -109,11 +109,11 @@ DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 # Typed lines in SQL: numbers parsed after trimming, the id kept when whole,
 # text fields verbatim.
 _TYPED_LINES_SQL = f"""
-SELECT {_whole_sql("IDpol")} AS policy_id, {_number_sql("ClaimNb")} AS claim_nb,
-       {_number_sql("Exposure")} AS exposure, Area AS area, {_number_sql("VehPower")} AS veh_power,
-       {_number_sql("VehAge")} AS veh_age, {_number_sql("DrivAge")} AS driv_age,
-       {_number_sql("BonusMalus")} AS bonus_malus, VehBrand AS veh_brand, VehGas AS veh_gas,
-       {_number_sql("Density")} AS density, Region AS region_code, file_name, line_no
+SELECT {whole_sql("IDpol")} AS policy_id, {number_sql("ClaimNb")} AS claim_nb,
+       {number_sql("Exposure")} AS exposure, Area AS area, {number_sql("VehPower")} AS veh_power,
+       {number_sql("VehAge")} AS veh_age, {number_sql("DrivAge")} AS driv_age,
+       {number_sql("BonusMalus")} AS bonus_malus, VehBrand AS veh_brand, VehGas AS veh_gas,
+       {number_sql("Density")} AS density, Region AS region_code, file_name, line_no
 FROM (SELECT DISTINCT * FROM policy_feed)
 """
 
@@ -167,7 +167,7 @@ WITH late AS (
     SELECT f.*, (SELECT max(g.as_of) FROM feed_files g WHERE g.sent_at < f.sent_at) AS prior_as_of
     FROM feed_files f)
   WHERE prior_as_of > as_of),
-lines AS (SELECT DISTINCT file_name, line_no, {_whole_sql("IDpol")} AS policy_id FROM policy_feed),
+lines AS (SELECT DISTINCT file_name, line_no, {whole_sql("IDpol")} AS policy_id FROM policy_feed),
 listed AS (SELECT l.*, f.as_of FROM lines l JOIN feed_files f USING (file_name)),
 newest AS (
   SELECT policy_id, max(as_of) AS newest_as_of FROM listed WHERE policy_id IS NOT NULL GROUP BY policy_id),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import parse_number, utc_date
 from claimlens.operators import feed
+from claimlens.plans.feed_jobs import FIELDS, bad_field_sql, number_sql
 from claimlens.sources import read_table
 from claimlens.sources.versioned import commit_version, latest_version, read_version
 from claimlens.streaming.common import (
@@ -25,6 +26,33 @@ from claimlens.streaming.common import (
 )
 
 
+# Reference SQL (tables as views under their names) for the final result of
+# each stream once all input has arrived; the tests compare the streams with it.
+
+CLASS_COUNTS_STREAM_SQL = f"""
+SELECT CASE WHEN (CASE WHEN c = 0 THEN 0.001 ELSE c END) > 0.001 THEN 1 ELSE 0 END AS has_claim,
+       count(*) AS lines
+FROM (SELECT {number_sql("ClaimNb")} AS c FROM (SELECT DISTINCT * FROM policy_feed))
+GROUP BY 1
+"""
+
+FEED_QUALITY_STREAM_SQL = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE bad) AS bad_lines,
+       count(*) - count(*) FILTER (WHERE bad) AS good_lines
+FROM (SELECT file_name, {" OR ".join(bad_field_sql(c) for c in FIELDS)} AS bad
+      FROM (SELECT DISTINCT * FROM policy_feed))
+GROUP BY file_name
+"""
+
+FEED_LINES_BY_DAY_STREAM_SQL = f"""
+SELECT timezone('UTC', f.as_of)::DATE AS as_of_day, l.Region AS region, count(*) AS lines,
+       coalesce(sum(l.c), 0.0)::DOUBLE AS claims, count(*) FILTER (WHERE l.c IS NULL) AS bad_claims
+FROM (SELECT *, {number_sql("ClaimNb")} AS c FROM (SELECT DISTINCT * FROM policy_feed)) l
+JOIN feed_files f USING (file_name)
+GROUP BY 1, 2
+"""
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     from pyspark.errors import AnalysisException
 

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from claimlens.plans import feed_jobs, log_jobs, policy_jobs
+from claimlens.streaming import feed_streams, score_streams
 
 CASES = {
     "rmse_by_split": (log_jobs.rmse_by_split, log_jobs.RMSE_BY_SPLIT_SQL),
@@ -39,6 +40,12 @@ CASES = {
     "policy_history_scd": (feed_jobs.policy_history_scd, feed_jobs.POLICY_HISTORY_SCD_SQL),
     "late_extract_report": (feed_jobs.late_extract_report, feed_jobs.LATE_EXTRACT_REPORT_SQL),
     "unseen_level_check": (feed_jobs.unseen_level_check, feed_jobs.UNSEEN_LEVEL_CHECK_SQL),
+    "ingest_policy_feed_stream": (feed_streams.ingest_policy_feed_stream, feed_jobs.INGEST_POLICY_FEED_SQL),
+    "class_counts_stream": (feed_streams.class_counts_stream, feed_streams.CLASS_COUNTS_STREAM_SQL),
+    "feed_quality_stream": (feed_streams.feed_quality_stream, feed_streams.FEED_QUALITY_STREAM_SQL),
+    "feed_lines_by_day_stream": (feed_streams.feed_lines_by_day_stream, feed_streams.FEED_LINES_BY_DAY_STREAM_SQL),
+    "upsert_policy_master_stream": (feed_streams.upsert_policy_master_stream, feed_jobs.UPSERT_POLICY_MASTER_SQL),
+    "rmse_by_split_stream": (score_streams.rmse_by_split_stream, log_jobs.RMSE_BY_SPLIT_SQL),
 }
 
 TABLES = ("policy_years", "policy_feed", "feed_files", "tuning_log", "score_log")
