@@ -204,7 +204,7 @@ GROUP BY column_name, level
 """
 
 
-def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract lines with the explicit all-string schema, columns taken by name."""
     raw = read_table(spark, base_dir, "policy_feed")
     return raw.select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields])
@@ -225,31 +225,31 @@ def ingest_policy_feed(spark: SparkSession, base_dir: str, out_dir: str | None =
     re-run on the same input writes the same tables.
     """
     out = out_dir or job_dir(spark, "ingest", _key(base_dir))
-    typed = write_and_read_back(feed.ingest(_feed(spark, base_dir)), f"{out}/typed")
+    typed = write_and_read_back(feed.ingest(read_feed_lines(spark, base_dir)), f"{out}/typed")
     write_results(typed.filter(~F.col("is_valid")), f"{out}/quarantine")
     return typed
 
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct line that cannot be used, with its first bad field."""
-    return feed.quarantine(_feed(spark, base_dir))
+    return feed.quarantine(read_feed_lines(spark, base_dir))
 
 
 def column_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing, malformed and distinct values and the longest text per raw column."""
-    return feed.column_quality_profile(_feed(spark, base_dir)).select(
+    return feed.column_quality_profile(read_feed_lines(spark, base_dir)).select(
         "column_name", "lines", "nulls", "malformed", "distinct_values", "max_chars"
     )
 
 
 def approx_distinct_raw_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct raw values per extract column."""
-    return feed.approx_distinct_raw_values(_feed(spark, base_dir))
+    return feed.approx_distinct_raw_values(read_feed_lines(spark, base_dir))
 
 
 def categorical_text_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Categorical values spelled several ways (case, spacing, accents)."""
-    return feed.categorical_text_variants(_feed(spark, base_dir)).select("column_name", "normal_form", "variants", "lines")
+    return feed.categorical_text_variants(read_feed_lines(spark, base_dir)).select("column_name", "normal_form", "variants", "lines")
 
 
 def strict_numeric_cast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -257,29 +257,29 @@ def strict_numeric_cast(spark: SparkSession, base_dir: str, out_dir: str | None
 
     Nothing is written when the check fails.
     """
-    typed = feed.strict_cast(_feed(spark, base_dir))
+    typed = feed.strict_cast(read_feed_lines(spark, base_dir))
     out = out_dir or job_dir(spark, "strict_cast", _key(base_dir))
     return write_and_read_back(typed, out)
 
 
 def duplicate_policy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Policies on several extract lines and how their restatements differ."""
-    return feed.duplicate_policy_report(_feed(spark, base_dir), _files(spark, base_dir))
+    return feed.duplicate_policy_report(read_feed_lines(spark, base_dir), _files(spark, base_dir))
 
 
 def feed_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per extract file: declared against received lines, truncation, repeats, reordering, lateness."""
-    return feed.feed_file_audit(_feed(spark, base_dir), _files(spark, base_dir))
+    return feed.feed_file_audit(read_feed_lines(spark, base_dir), _files(spark, base_dir))
 
 
 def late_extract_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files that arrived after newer snapshots, and their superseded policies."""
-    return feed.late_extract_report(_feed(spark, base_dir), _files(spark, base_dir))
+    return feed.late_extract_report(read_feed_lines(spark, base_dir), _files(spark, base_dir))
 
 
 def unseen_level_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extract categorical values the trained vocabulary has never seen."""
-    return feed.unseen_levels(_feed(spark, base_dir), read_table(spark, base_dir, "policy_years")).select(
+    return feed.unseen_levels(read_feed_lines(spark, base_dir), read_table(spark, base_dir, "policy_years")).select(
         "column_name", "level", "lines", "max_chars"
     )
 
@@ -307,13 +307,13 @@ def merge_into_master(spark: SparkSession, root: str, typed: DataFrame, files: D
 def upsert_policy_master(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the extracts into the current policy master (newest snapshot per policy)."""
     root = out_dir or job_dir(spark, "policy_master", _key(base_dir))
-    typed = feed.ingest(_feed(spark, base_dir))
+    typed = feed.ingest(read_feed_lines(spark, base_dir))
     return merge_into_master(spark, root, typed, _files(spark, base_dir)).select(*MASTER_OUTPUT)
 
 
 def policy_master_as_of(spark: SparkSession, base_dir: str, moment: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The policy master as it stood at ``moment``, from files delivered by then."""
-    typed = feed.ingest(_feed(spark, base_dir))
+    typed = feed.ingest(read_feed_lines(spark, base_dir))
     return feed.master_as_of(typed, _files(spark, base_dir), moment)
 
 
@@ -325,7 +325,7 @@ def policy_history_scd(spark: SparkSession, base_dir: str, out_dir: str | None =
     root = out_dir or job_dir(spark, "policy_history", _key(base_dir))
     version = latest_version(spark, root)
     history = read_version(spark, root, version, "history") if version else None
-    typed = feed.ingest(_feed(spark, base_dir))
+    typed = feed.ingest(read_feed_lines(spark, base_dir))
     merged = feed.merge_history(history, typed, _files(spark, base_dir))
     commit_version(spark, root, version + 1, {"history": merged})
     return read_version(spark, root, version + 1, "history").select(*feed.HISTORY_COLUMNS)
