@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.runtime import job_dir
@@ -54,6 +55,22 @@ def read_score_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Deduplication state holds every line key ever seen; RocksDB keeps it on
+    local disk with checkpointed snapshots instead of on the JVM heap.  A
+    restarted query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def run_available(
     stream: DataFrame,
     root: str,
@@ -66,6 +83,7 @@ def run_available(
     idempotent per batch id, as a batch is replayed if a run stops before
     recording it.
     """
+    use_disk_backed_state(stream.sparkSession)
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
@@ -83,3 +101,31 @@ def overwrite_result(path: str) -> Callable[[DataFrame, int], None]:
         batch.write.mode("overwrite").parquet(path)
 
     return handle
+
+
+def write_updates(path: str) -> Callable[[DataFrame, int], None]:
+    """A batch handler for update mode: the batch's changed rows go to their own folder.
+
+    A replayed batch rewrites the same folder, so replays change nothing.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return handle
+
+
+def latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest version of every key across all update folders under ``path``."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        updates = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    return (
+        updates.groupBy(*keys)
+        .agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+        .select(*keys, "v.*")
+    )

@@ -18,11 +18,13 @@ from claimlens.plans.feed_jobs import FIELDS, bad_field_sql, number_sql
 from claimlens.sources import read_table
 from claimlens.sources.versioned import commit_version, latest_version, read_version
 from claimlens.streaming.common import (
+    latest_updates,
     overwrite_result,
     read_feed_stream,
     run_available,
     source_glob,
     stream_dir,
+    write_updates,
 )
 
 
@@ -86,7 +88,11 @@ def class_counts_stream(
 def feed_quality_stream(
     spark: SparkSession, base_dir: str, source: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Per extract file: distinct lines, bad lines and good lines, kept current as files arrive."""
+    """Per extract file: distinct lines, bad lines and good lines, kept current as files arrive.
+
+    Runs in update mode: each batch writes only the files whose counts it
+    changed, and the result keeps each file's newest counts.
+    """
     src = source or source_glob(base_dir, "policy_feed")
     root = stream_dir(spark, "feed_quality_stream", src)
     per_file = (
@@ -96,8 +102,10 @@ def feed_quality_stream(
         .agg(F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("bad_lines"))
         .withColumn("good_lines", F.col("lines") - F.col("bad_lines"))
     )
-    run_available(per_file, root, overwrite_result(f"{root}/result"), "complete")
-    return _read_or_empty(spark, f"{root}/result", "file_name string, lines bigint, bad_lines bigint, good_lines bigint")
+    run_available(per_file, root, write_updates(f"{root}/updates"), "update")
+    return latest_updates(
+        spark, f"{root}/updates", ["file_name"], "file_name string, lines bigint, bad_lines bigint, good_lines bigint"
+    )
 
 
 def feed_lines_by_day_stream(

@@ -55,3 +55,31 @@ def test_streams_resume_and_match_batch(spark, small_dir):
     batch_counts = whole.dropDuplicates(feed.LINE_KEY).groupBy(feed.feed_class().alias("has_claim")).count()
     assert _sorted(counts) == _sorted(batch_counts) == _sorted(again)
     assert _sorted(ingested) == _sorted(feed.ingest(whole))
+
+
+def test_quality_stream_keeps_newest_counts_per_file(spark, small_dir):
+    staging = tempfile.mkdtemp(prefix="stream-staging-")
+    landing = tempfile.mkdtemp(prefix="stream-landing-")
+    parts = _stage_files(small_dir, staging)
+    source = os.path.join(landing, "policy_feed*.parquet")
+    for i, name in enumerate(["a", "b"]):
+        shutil.copy(parts[i], os.path.join(landing, f"policy_feed_{name}.parquet"))
+        feed_streams.feed_quality_stream(spark, small_dir, source=source)
+    shutil.copy(parts[2], os.path.join(landing, "policy_feed_c.parquet"))
+    shutil.copy(parts[0], os.path.join(landing, "policy_feed_d.parquet"))
+    got = feed_streams.feed_quality_stream(spark, small_dir, source=source, max_files=1)
+    lines = feed_jobs.read_feed_lines(spark, small_dir).dropDuplicates(feed.LINE_KEY)
+    want = (
+        lines.groupBy("file_name")
+        .agg({"*": "count"})
+        .withColumnRenamed("count(1)", "lines")
+        .join(
+            lines.filter(feed.line_is_bad()).groupBy("file_name").count().withColumnRenamed("count", "bad_lines"),
+            "file_name",
+            "left",
+        )
+        .fillna(0, ["bad_lines"])
+    )
+    assert sorted((r["file_name"], r["lines"], r["bad_lines"]) for r in got.collect()) == sorted(
+        (r["file_name"], r["lines"], r["bad_lines"]) for r in want.collect()
+    )
