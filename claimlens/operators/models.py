@@ -36,6 +36,11 @@ from claimlens.preset import ModelSpec
 GLM_TOL, GLM_MAX_ITER = 1e-10, 100
 LINEAR_TOL, LINEAR_MAX_ITER = 1e-12, 1000
 LOGISTIC_TOL, LOGISTIC_MAX_ITER = 1e-11, 1000
+# Fits run this many at a time.  Each fit is a chain of short distributed
+# passes with driver-side steps between them, so overlapping fits keeps the
+# executors busy; measured on 8 cores, 12 at a time halves a 25-fit sweep
+# against 4.
+FIT_CONCURRENCY = 12
 
 
 def estimator(spec: ModelSpec, reg_param: float, features: str = "features"):
@@ -119,7 +124,7 @@ def fit_models(
     design: DataFrame,
     jobs: Sequence[tuple[ModelSpec, float]],
     encoder: FeatureEncoder,
-    parallelism: int = 4,
+    parallelism: int = FIT_CONCURRENCY,
 ) -> list[FittedModel]:
     """Fit several (model, penalty) pairs on the same cached design table.
 

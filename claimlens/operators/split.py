@@ -124,10 +124,12 @@ def stratified_split(
     decided: list[tuple[str, Column]] = []
     tmp_cols = [cls]
 
+    sizes: dict = {}
     for i, stage in enumerate(stages):
         hcol, bcol, held = f"_split_hash{i}", f"_split_bucket{i}", f"_split_held{i}"
-        pool = cur.filter(remaining)
-        sizes = _class_sizes(pool, cls)
+        # Each stage holds out exactly its quotas, so later pools are known
+        # without counting them again.
+        sizes = _class_sizes(cur, cls) if i == 0 else {c: sizes[c] - quota[c] for c in sizes}
         quota = quotas(sizes, stage.fraction)
         digits = _bucket_digits(max(sizes.values(), default=0))
         cur = cur.withColumn(hcol, rank_hash(key, seed, stage.name)).withColumn(

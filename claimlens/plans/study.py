@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlens import preset
 from claimlens.operators.features import FeatureEncoder, fit_encoders, fit_scalers, fit_vocabulary
-from claimlens.operators.models import FittedModel, coefficients_frame, design_table, fit_models
+from claimlens.operators.models import FIT_CONCURRENCY, FittedModel, coefficients_frame, design_table, fit_models
 from claimlens.operators.prepare import with_targets
 from claimlens.operators.split import holdout_split, validation_split
 from claimlens.operators.tuning import SWEEP_SCHEMA, choose_best, evaluate
@@ -49,7 +49,11 @@ def prepare_study(policies: DataFrame, seed: int = preset.SEED) -> PreparedStudy
 
 
 def fit_on(
-    prep: PreparedStudy, splits: Sequence[str], stage: str, jobs: Sequence[tuple[ModelSpec, float]], parallelism: int = 4
+    prep: PreparedStudy,
+    splits: Sequence[str],
+    stage: str,
+    jobs: Sequence[tuple[ModelSpec, float]],
+    parallelism: int = FIT_CONCURRENCY,
 ) -> list[FittedModel]:
     """Fit each (model, penalty) on the rows of ``splits`` with the ``stage`` encoder."""
     encoder = prep.encoders[stage]
@@ -62,7 +66,7 @@ def fit_on(
 
 
 def fit_final(
-    prep: PreparedStudy, jobs: Sequence[tuple[ModelSpec, float]], parallelism: int = 4
+    prep: PreparedStudy, jobs: Sequence[tuple[ModelSpec, float]], parallelism: int = FIT_CONCURRENCY
 ) -> list[FittedModel]:
     """Fit on train rows (fit plus validation) with train-row scaling."""
     return fit_on(prep, TRAIN, "final", jobs, parallelism)
@@ -72,7 +76,7 @@ def reg_sweep(
     prep: PreparedStudy,
     specs: Sequence[ModelSpec] = preset.MODELS,
     grid: Sequence[float] = preset.GRID,
-    parallelism: int = 4,
+    parallelism: int = FIT_CONCURRENCY,
 ) -> tuple[DataFrame, list[tuple[int, FittedModel]]]:
     """Fit every model at every penalty on fit rows; score fit and validation rows.
 
@@ -103,7 +107,7 @@ def run_study(
     prep: PreparedStudy,
     specs: Sequence[ModelSpec] = preset.MODELS,
     grid: Sequence[float] = preset.GRID,
-    parallelism: int = 4,
+    parallelism: int = FIT_CONCURRENCY,
 ) -> StudyResult:
     """Tune each model over ``grid``, choose on validation rows, refit on train
     rows and measure test rows once."""
