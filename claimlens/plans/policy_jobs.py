@@ -18,6 +18,72 @@ from claimlens.sources import read_table
 # Reference SQL (tables as views under their names) stating what each profile
 # returns; the tests compare the Spark jobs with it.
 
+_CATEGORICAL = ("area", "veh_brand", "veh_gas", "region_code")
+_PROFILED = ("claim_nb", "exposure", "veh_power", "veh_age", "driv_age", "bonus_malus", "density")
+
+_WITH_TARGETS_SQL = """
+SELECT *, floored AS claim_nb_floored,
+       CASE WHEN floored > 0 THEN ln(floored) END AS log_claim_nb,
+       CASE WHEN floored > 0.001 THEN 1 ELSE 0 END AS has_claim
+FROM (SELECT *, (CASE WHEN claim_nb = 0 THEN 0.001 ELSE claim_nb END)::DOUBLE AS floored FROM policy_years)
+"""
+
+PREPARE_TARGETS_SQL = f"""
+SELECT policy_id, claim_nb, claim_nb_floored, log_claim_nb, has_claim FROM ({_WITH_TARGETS_SQL})
+"""
+
+PREVIEW_POLICIES_SQL = f"""
+SELECT policy_id, claim_nb, exposure, area, veh_power, veh_age, driv_age, bonus_malus, veh_brand, veh_gas,
+       density, region_code, claim_nb_floored, log_claim_nb, has_claim
+FROM ({_WITH_TARGETS_SQL})
+ORDER BY policy_id
+LIMIT 20
+"""
+
+STRING_INDEX_LEVELS_SQL = f"""
+WITH counts AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level, count(*) AS rows FROM policy_years GROUP BY {c}"
+    for c in _CATEGORICAL)}),
+indexed AS (
+  SELECT *, (row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, level) - 1)::INT AS level_index,
+         (count(*) OVER (PARTITION BY column_name))::INT AS levels
+  FROM counts)
+SELECT column_name, level, rows, level_index, levels,
+       CASE WHEN level_index < levels - 1 THEN level_index END AS onehot_pos
+FROM indexed
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH idx AS ({STRING_INDEX_LEVELS_SQL}),
+stacked AS ({" UNION ALL ".join(
+    f"SELECT policy_id, '{c}' AS column_name, {c} AS level FROM policy_years" for c in _CATEGORICAL)})
+SELECT s.policy_id, s.column_name, s.level, idx.level_index, (idx.levels - 1)::INT AS width, idx.onehot_pos AS hot_pos
+FROM stacked s JOIN idx USING (column_name, level)
+"""
+
+FEATURE_WIDTH_CHECK_SQL = f"""
+WITH blocks AS (
+  SELECT 'numeric' AS block, NULL::INT AS levels, 6 AS width, 0 AS ord
+  {" ".join(
+      f"UNION ALL SELECT '{c}', count(DISTINCT {c})::INT, (count(DISTINCT {c}) - 1)::INT, {i + 1} FROM policy_years"
+      for i, c in enumerate(_CATEGORICAL))})
+SELECT block, levels, width::INT AS width,
+       coalesce(sum(width) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::INT
+         AS first_position,
+       (sum(width) OVER ())::INT AS total_width,
+       sum(width) OVER () <= 4096 AS within_limit
+FROM blocks
+"""
+
+FEATURE_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n,
+       CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN {"1.0" if a == b else f"corr({a}, {b})"} END::DOUBLE
+         AS corr
+FROM policy_years"""
+    for a in _PROFILED
+    for b in _PROFILED
+)
+
 CLASS_COUNTS_SQL = """
 SELECT CASE WHEN (CASE WHEN claim_nb = 0 THEN 0.001 ELSE claim_nb END) > 0.001 THEN 1 ELSE 0 END AS has_claim,
        count(*) AS rows

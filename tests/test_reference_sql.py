@@ -27,6 +27,12 @@ CASES = {
     "tuning_completeness": (log_jobs.tuning_completeness, log_jobs.TUNING_COMPLETENESS_SQL),
     "tuning_metric_trend": (log_jobs.tuning_metric_trend, log_jobs.TUNING_METRIC_TREND_SQL),
     "class_counts": (policy_jobs.class_counts, policy_jobs.CLASS_COUNTS_SQL),
+    "prepare_targets": (policy_jobs.prepare_targets, policy_jobs.PREPARE_TARGETS_SQL),
+    "preview_policies": (policy_jobs.preview_policies, policy_jobs.PREVIEW_POLICIES_SQL),
+    "string_index_levels": (policy_jobs.string_index_levels, policy_jobs.STRING_INDEX_LEVELS_SQL),
+    "one_hot_encode": (policy_jobs.one_hot_encode, policy_jobs.ONE_HOT_ENCODE_SQL),
+    "feature_width_check": (policy_jobs.feature_width_check, policy_jobs.FEATURE_WIDTH_CHECK_SQL),
+    "feature_correlation": (policy_jobs.feature_correlation, policy_jobs.FEATURE_CORRELATION_SQL),
     "claim_count_distribution": (policy_jobs.claim_count_distribution, policy_jobs.CLAIM_COUNT_DISTRIBUTION_SQL),
     "claim_counts_by_level": (policy_jobs.claim_counts_by_level, policy_jobs.CLAIM_COUNTS_BY_LEVEL_SQL),
     "numeric_feature_profile": (policy_jobs.numeric_feature_profile, policy_jobs.NUMERIC_FEATURE_PROFILE_SQL),
