@@ -84,6 +84,93 @@ FROM policy_years"""
     for b in _PROFILED
 )
 
+_NUMERIC = ("exposure", "veh_power", "veh_age", "driv_age", "bonus_malus", "density")
+
+
+def _stage_sql(pool: str, stage: str, num: int, den: int, out: str) -> str:
+    """CTEs holding out ceil(num/den) of ``pool`` by class quota; ``out`` gets (policy_id, c, held)."""
+    return f"""
+{out}_classes AS (SELECT c, count(*) AS m FROM {pool} GROUP BY c),
+{out}_total AS (SELECT sum(m) AS total, ({num} * sum(m) + {den} - 1) // {den} AS take FROM {out}_classes),
+{out}_base AS (
+  SELECT c, (m * take) // total AS base, (m * take) % total AS rem, take FROM {out}_classes, {out}_total),
+{out}_quota AS (
+  SELECT c, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, c) <= take - sum(base) OVER () THEN 1 ELSE 0 END
+         AS quota
+  FROM {out}_base),
+{out} AS (
+  SELECT p.policy_id, p.c,
+         row_number() OVER (PARTITION BY p.c ORDER BY md5('{preset.SEED}:{stage}:' || p.policy_id::VARCHAR), p.policy_id)
+           <= q.quota AS held
+  FROM {pool} p JOIN {out}_quota q USING (c))"""
+
+
+_CLASSED_SQL = "pol AS (SELECT policy_id, CASE WHEN claim_nb > 0 THEN 1 ELSE 0 END AS c FROM policy_years)"
+
+STRATIFIED_TEST_SPLIT_SQL = f"""
+WITH {_CLASSED_SQL},{_stage_sql("pol", "test", 3, 10, "first")}
+SELECT policy_id, c AS has_claim, CASE WHEN held THEN 'test' ELSE 'train' END AS split FROM first
+"""
+
+VALIDATION_SPLIT_SQL = f"""
+WITH {_CLASSED_SQL},{_stage_sql("pol", "test", 3, 10, "first")},
+rest AS (SELECT policy_id, c FROM first WHERE NOT held),{_stage_sql("rest", "validation", 1, 10, "second")}
+SELECT f.policy_id, f.c AS has_claim,
+       CASE WHEN f.held THEN 'test' WHEN s.held THEN 'validation' ELSE 'fit' END AS split
+FROM first f LEFT JOIN second s USING (policy_id)
+"""
+
+SPLIT_BALANCE_SQL = f"""
+SELECT split, has_claim, count(*) AS rows, count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM ({VALIDATION_SPLIT_SQL})
+GROUP BY split, has_claim
+"""
+
+_SPLIT_POLICIES_SQL = f"SELECT p.*, v.split FROM policy_years p JOIN ({VALIDATION_SPLIT_SQL}) v USING (policy_id)"
+
+SCALER_STATISTICS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{stage}' AS stage, {j} AS position, '{c}' AS feature_name, count({c}) AS rows,
+       avg({c}) AS mean, stddev_samp({c}) AS std
+FROM ({_SPLIT_POLICIES_SQL}) WHERE split IN ({splits})"""
+    for stage, splits in (("tuning", "'fit'"), ("final", "'fit', 'validation'"))
+    for j, c in enumerate(_NUMERIC)
+)
+
+_SCALED_SQL = f"""
+WITH s AS ({_SPLIT_POLICIES_SQL}),
+st AS (
+  SELECT {", ".join(f"avg({c}) AS m_{c}, coalesce(stddev_samp({c}), 0) AS s_{c}" for c in _NUMERIC)}
+  FROM s WHERE split IN ('fit', 'validation'))
+{" UNION ALL ".join(
+    f"SELECT policy_id, split, {j} AS position, '{c}' AS feature_name, "
+    f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END::DOUBLE AS value FROM s, st"
+    for j, c in enumerate(_NUMERIC))}
+"""
+
+SCALE_NUMERIC_FEATURES_SQL = f"SELECT policy_id, split, feature_name, value FROM ({_SCALED_SQL})"
+
+ASSEMBLE_FEATURE_VECTOR_SQL = f"""
+WITH idx AS ({STRING_INDEX_LEVELS_SQL}),
+blocks AS (
+  SELECT column_name, max(levels) - 1 AS width,
+         CASE column_name {" ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(_CATEGORICAL))} END AS ord
+  FROM idx GROUP BY column_name),
+offsets AS (
+  SELECT column_name,
+         6 + coalesce(sum(width) OVER (ORDER BY ord ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS first
+  FROM blocks),
+positions AS (
+  SELECT i.column_name, i.level, (o.first + i.level_index)::INT AS position, i.column_name || '_' || i.level AS name
+  FROM idx i JOIN offsets o USING (column_name)
+  WHERE i.onehot_pos IS NOT NULL),
+stacked AS ({" UNION ALL ".join(
+    f"SELECT policy_id, '{c}' AS column_name, {c} AS level FROM policy_years" for c in _CATEGORICAL)})
+SELECT policy_id, position::INT AS position, feature_name, value FROM ({_SCALED_SQL})
+UNION ALL
+SELECT s.policy_id, p.position, p.name AS feature_name, CASE WHEN s.level = p.level THEN 1.0 ELSE 0.0 END::DOUBLE AS value
+FROM stacked s JOIN positions p USING (column_name)
+"""
+
 CLASS_COUNTS_SQL = """
 SELECT CASE WHEN (CASE WHEN claim_nb = 0 THEN 0.001 ELSE claim_nb END) > 0.001 THEN 1 ELSE 0 END AS has_claim,
        count(*) AS rows

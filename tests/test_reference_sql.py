@@ -33,6 +33,12 @@ CASES = {
     "one_hot_encode": (policy_jobs.one_hot_encode, policy_jobs.ONE_HOT_ENCODE_SQL),
     "feature_width_check": (policy_jobs.feature_width_check, policy_jobs.FEATURE_WIDTH_CHECK_SQL),
     "feature_correlation": (policy_jobs.feature_correlation, policy_jobs.FEATURE_CORRELATION_SQL),
+    "stratified_test_split": (policy_jobs.stratified_test_split, policy_jobs.STRATIFIED_TEST_SPLIT_SQL),
+    "validation_split": (policy_jobs.validation_split, policy_jobs.VALIDATION_SPLIT_SQL),
+    "split_balance": (policy_jobs.split_balance, policy_jobs.SPLIT_BALANCE_SQL),
+    "scaler_statistics": (policy_jobs.scaler_statistics, policy_jobs.SCALER_STATISTICS_SQL),
+    "scale_numeric_features": (policy_jobs.scale_numeric_features, policy_jobs.SCALE_NUMERIC_FEATURES_SQL),
+    "assemble_feature_vector": (policy_jobs.assemble_feature_vector, policy_jobs.ASSEMBLE_FEATURE_VECTOR_SQL),
     "claim_count_distribution": (policy_jobs.claim_count_distribution, policy_jobs.CLAIM_COUNT_DISTRIBUTION_SQL),
     "claim_counts_by_level": (policy_jobs.claim_counts_by_level, policy_jobs.CLAIM_COUNTS_BY_LEVEL_SQL),
     "numeric_feature_profile": (policy_jobs.numeric_feature_profile, policy_jobs.NUMERIC_FEATURE_PROFILE_SQL),
