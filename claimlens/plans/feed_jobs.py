@@ -86,6 +86,23 @@ GROUP BY policy_id
 HAVING count(*) >= 2
 """
 
+# Unicode white space as Python's str.strip() removes it (no-break space included).
+_UNICODE_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CATEGORICAL_TEXT_VARIANTS_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM policy_feed),
+stacked AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM lines" for c in ("Area", "VehBrand", "VehGas", "Region"))}),
+normed AS (
+  SELECT column_name, value,
+         lower(strip_accents(regexp_replace(value, '^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$', '', 'g'))) AS normal_form
+  FROM stacked WHERE value IS NOT NULL)
+SELECT column_name, normal_form, list_sort(list(DISTINCT value)) AS variants, count(*) AS lines
+FROM normed
+GROUP BY column_name, normal_form
+HAVING count(DISTINCT value) >= 2
+"""
+
 FEED_FILE_AUDIT_SQL = f"""
 WITH r AS (
   SELECT file_name, count(*) AS received_lines, count(DISTINCT line_no) AS distinct_lines,

@@ -46,6 +46,8 @@ CASES = {
     "column_quality_profile": (feed_jobs.column_quality_profile, feed_jobs.COLUMN_QUALITY_PROFILE_SQL),
     "duplicate_policy_report": (feed_jobs.duplicate_policy_report, feed_jobs.DUPLICATE_POLICY_REPORT_SQL),
     "feed_file_audit": (feed_jobs.feed_file_audit, feed_jobs.FEED_FILE_AUDIT_SQL),
+    "categorical_text_variants": (feed_jobs.categorical_text_variants, feed_jobs.CATEGORICAL_TEXT_VARIANTS_SQL),
+    "export_tuning_summary": (log_jobs.export_tuning_summary, log_jobs.BEST_PARAM_SQL),
     "ingest_policy_feed": (feed_jobs.ingest_policy_feed, feed_jobs.INGEST_POLICY_FEED_SQL),
     "upsert_policy_master": (feed_jobs.upsert_policy_master, feed_jobs.UPSERT_POLICY_MASTER_SQL),
     "policy_master_as_of": (feed_jobs.policy_master_as_of, feed_jobs.POLICY_MASTER_AS_OF_SQL),
