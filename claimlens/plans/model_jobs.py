@@ -22,6 +22,7 @@ from claimlens.operators.models import (
     save_models,
 )
 from claimlens.operators.optimality import optimality_report
+from claimlens.plans.feed_jobs import read_feed_lines
 from claimlens.plans.study import (
     PreparedStudy,
     fit_final,
@@ -222,8 +223,11 @@ def export_model_coefficients(
 def optimality_check(spark: SparkSession, base_dir: str, reg_param: float = preset.DEFAULT_REG) -> DataFrame:
     """First-order optimality of each full-width model over all its training rows."""
     prep = _prep(spark, base_dir)
-    models = fit_final(prep, [(m, reg_param) for m in preset.MODELS])
-    return optimality_report(prep.rows(("fit", "validation")), models)
+    try:
+        models = fit_final(prep, [(m, reg_param) for m in preset.MODELS])
+        return optimality_report(prep.rows(("fit", "validation")), models)
+    finally:
+        prep.release()
 
 
 def tuned_models(spark: SparkSession, base_dir: str) -> list[FittedModel]:
@@ -257,7 +261,7 @@ def score_policies(master: DataFrame, models: Sequence[FittedModel]) -> DataFram
 def score_new_policies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the current policy book from the extracts with the five tuned models."""
     models = tuned_models(spark, base_dir)
-    typed = feed.ingest(read_table(spark, base_dir, "policy_feed"))
+    typed = feed.ingest(read_feed_lines(spark, base_dir))
     master = feed.master_from_lines(feed.listed_lines(typed, read_table(spark, base_dir, "feed_files")))
     out = out_dir or job_dir(spark, "scored_policies", _run_key(base_dir))
     return write_and_read_back(score_policies(master, models), out)
