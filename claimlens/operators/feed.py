@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from claimlens import preset
 from claimlens.functions import is_malformed_number, parse_number, parse_whole
+from claimlens.operators.ranking import rank_within_groups
 from claimlens.sources.tables import FEED_COLUMNS, FEED_NUMERIC_COLUMNS, FEED_TEXT_COLUMNS
 
 LINE_KEY = ["file_name", "line_no"]
@@ -449,13 +450,24 @@ HISTORY_COLUMNS = [
 
 
 def number_versions(versions: DataFrame) -> DataFrame:
-    """Number each policy's versions by recency and give each its validity period."""
-    w = Window.partitionBy("policy_id").orderBy("as_of", "sent_at", "line_no", "file_name")
+    """Number each policy's versions by recency and give each its validity period.
+
+    A policy restated on many lines is spread over several range partitions
+    (see :func:`rank_within_groups`) instead of one window task.  The next
+    version's ``as_of`` comes from a join on (policy_id, version_no), which
+    hashes on both keys and so also spreads a long history.
+    """
+    ranked = rank_within_groups(
+        versions, ["policy_id"], ["as_of", "sent_at", "line_no", "file_name"], "version_no", "_versions"
+    ).withColumn("version_no", F.col("version_no").cast("int"))
+    following = ranked.select(
+        "policy_id", (F.col("version_no") - 1).alias("version_no"), F.col("as_of").alias("valid_to")
+    )
     return (
-        versions.withColumn("version_no", F.row_number().over(w).cast("int"))
+        ranked.join(following, ["policy_id", "version_no"], "left")
         .withColumn("valid_from", F.col("as_of"))
-        .withColumn("valid_to", F.lead("as_of").over(w))
-        .withColumn("is_current", F.lead("line_no").over(w).isNull())
+        .withColumn("is_current", F.col("version_no") == F.col("_versions"))
+        .drop("_versions")
     )
 
 

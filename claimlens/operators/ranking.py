@@ -7,7 +7,9 @@ one core.  :func:`rank_within_groups` instead range-partitions the rows on
 each partition, and turns partition-local positions into group ranks with a
 small table of per-(group, partition) counts.  That table has at most
 partitions x groups-per-partition rows; its size is checked before it is
-broadcast.
+broadcast.  The placed rows are checkpointed to the shared folder, so the
+counts and the ranks always see the same partitioning, even after a lost
+executor.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.runtime import cut_lineage
+
 
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -38,9 +42,11 @@ def rank_within_groups(
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    # Positions are reproducible: the sort order is total, so re-reading the
-    # same range partition always yields the same sequence of rows.
-    placed = (
+    # The range bounds are sampled from the input, whose row order after a
+    # shuffle varies between evaluations, so the placed rows are stored once
+    # and both the counts and the ranks read that copy.  The sort order is
+    # total, so positions inside a partition are fixed.
+    placed = cut_lineage(
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())

@@ -120,3 +120,38 @@ def test_prior_as_of_matches_brute_force(spark):
         for name, sent, _ in rows:
             earlier = [a for _, s, a in rows if s < sent]
             assert got[name] == (max(earlier) if earlier else None), (buckets, name)
+
+
+def test_history_numbers_hot_policy_like_a_window(spark):
+    # Made-up feed: policy 7 is restated on most lines of forty files, several
+    # files share an as_of, and a few other policies appear once or twice.
+    files = [(f"f{i:02d}", datetime(2024, 1, 1 + i % 28, i % 24), datetime(2023, 1 + i % 12, 1)) for i in range(40)]
+    lines = []
+    for i, (name, _, _) in enumerate(files):
+        for no in range(1, 6):
+            lines.append(_line("7", claim=str(no % 3), file=name, no=no))
+        lines.append(_line(str(100 + i % 3), file=name, no=6))
+    feed_lines = spark.createDataFrame(lines, FEED_SCHEMA)
+    file_df = spark.createDataFrame(files, "file_name string, sent_at timestamp, as_of timestamp")
+    typed = feed.ingest(feed_lines)
+
+    whole = feed.merge_history(None, typed, file_df)
+    got = {(r["policy_id"], r["version_no"]): r for r in whole.collect()}
+
+    sent = {n: s for n, s, _ in files}
+    as_of = {n: a for n, _, a in files}
+    expected = {}
+    for pid in {int(r[0]) for r in lines}:
+        mine = sorted({(as_of[r[12]], sent[r[12]], r[13], r[12]) for r in lines if int(r[0]) == pid})
+        for k, (a, _, no, name) in enumerate(mine, start=1):
+            nxt = mine[k][0] if k < len(mine) else None
+            expected[(pid, k)] = (name, no, a, nxt, k == len(mine))
+    assert {k: (r["file_name"], r["line_no"], r["valid_from"], r["valid_to"], r["is_current"]) for k, r in got.items()} == expected
+
+    # Merging the files in reverse halves gives the same history.
+    late = typed.filter("file_name >= 'f20'")
+    early = typed.filter("file_name < 'f20'")
+    step = feed.merge_history(None, late, file_df)
+    merged = feed.merge_history(step, early, file_df)
+    again = {(r["policy_id"], r["version_no"]): (r["file_name"], r["line_no"], r["valid_to"]) for r in merged.collect()}
+    assert again == {k: (v[0], v[1], v[3]) for k, v in expected.items()}
