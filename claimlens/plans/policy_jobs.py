@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimlens import preset
 from claimlens.operators import features, prepare, profile, split
 from claimlens.plans.study import STUDY_COLUMNS
-from claimlens.runtime import keep
+from claimlens.runtime import keep, spread
 from claimlens.sources import read_table
 
 # Reference SQL (tables as views under their names) stating what each profile
@@ -285,8 +285,9 @@ def approx_stratified_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 STAGES = {"tuning": ["fit"], "final": ["fit", "validation"]}
 
 
-def _split_policies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return split.validation_split(policies(spark, base_dir).select(*STUDY_COLUMNS))
+def _split_policies(spark: SparkSession, base_dir: str, spread_first: bool = False) -> DataFrame:
+    rows = policies(spark, base_dir).select(*STUDY_COLUMNS)
+    return split.validation_split(spread(rows, preset.KEY) if spread_first else rows)
 
 
 def scaler_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,7 +297,7 @@ def scaler_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scale_numeric_features(spark: SparkSession, base_dir: str, stage: str = "final") -> DataFrame:
     """Every policy's six numerics standardised with training-row statistics."""
-    data = keep(_split_policies(spark, base_dir))
+    data = keep(_split_policies(spark, base_dir, spread_first=True))
     stats = features.fit_scalers(data, preset.NUMERIC_FEATURES, "split", {stage: STAGES[stage]})[stage]
     entries = [
         F.struct(F.lit(f).alias("feature_name"), stats.scaled(j).alias("value"))
@@ -309,7 +310,7 @@ def scale_numeric_features(spark: SparkSession, base_dir: str, stage: str = "fin
 
 def assemble_feature_vector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every policy's model input, one row per named vector position."""
-    data = keep(_split_policies(spark, base_dir))
+    data = keep(_split_policies(spark, base_dir, spread_first=True))
     encoder = features.fit_encoders(data)["final"]
     return features.feature_long_format(data, encoder)
 

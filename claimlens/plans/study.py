@@ -21,7 +21,7 @@ from claimlens.operators.prepare import with_targets
 from claimlens.operators.split import holdout_split, validation_split
 from claimlens.operators.tuning import SWEEP_SCHEMA, choose_best, evaluate
 from claimlens.preset import ModelSpec
-from claimlens.runtime import keep
+from claimlens.runtime import keep, spread
 
 STUDY_COLUMNS = [preset.KEY, preset.CLAIM_COUNT, *preset.NUMERIC_FEATURES, *preset.CATEGORICAL_FEATURES]
 TARGETS = [preset.FLOORED, preset.LOG_COUNT, preset.HAS_CLAIM]
@@ -44,7 +44,7 @@ class PreparedStudy:
 
 def prepare_study(policies: DataFrame, seed: int = preset.SEED) -> PreparedStudy:
     """Targets, the 63/7/30 split and the tuning and final encoders."""
-    data = keep(validation_split(with_targets(policies.select(*STUDY_COLUMNS)), seed=seed))
+    data = keep(validation_split(with_targets(spread(policies.select(*STUDY_COLUMNS), preset.KEY)), seed=seed))
     return PreparedStudy(data, fit_encoders(data))
 
 
@@ -144,7 +144,7 @@ def minimum_slice(policies: DataFrame, reg_param: float = preset.DEFAULT_REG, se
     vocabulary over all rows; Poisson at ``reg_param`` on train rows.
     Returns (split, n_rows, rmse) for train and test.
     """
-    data = keep(holdout_split(with_targets(policies.select(*STUDY_COLUMNS)), seed=seed))
+    data = keep(holdout_split(with_targets(spread(policies.select(*STUDY_COLUMNS), preset.KEY)), seed=seed))
     try:
         vocab = fit_vocabulary(data, preset.CATEGORICAL_FEATURES)
         scaler = fit_scalers(data, preset.NUMERIC_FEATURES, "split", {"train": ["train"]})["train"]
