@@ -122,6 +122,69 @@ def prediction_decile_lift(score_log: DataFrame, deciles: int = 10) -> DataFrame
     )
 
 
+def _lorenz_area(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per run, n, claims and the area under the ordered Lorenz curve.
+
+    Rows are sorted by ``order`` (its first column is the score); rows tied
+    on the score form one step of the curve, so tie order never matters.
+    With tie groups g holding n_g rows and L_g claims, R_g rows at or below
+    the group's score, N rows and L claims in all, the area is
+    (sum L_g (N - R_g) + sum n_g L_g / 2) / (N L).  R_g is the largest rank
+    in the group, so no running sum over a whole run is needed.
+    """
+    score = order[0]
+    ranked = rank_within_groups(rows, ["run_id"], list(order), "rank", "run_rows")
+    steps = ranked.groupBy("run_id", score).agg(
+        F.count(F.lit(1)).alias("n_g"),
+        F.sum("label").alias("l_g"),
+        F.max("rank").alias("r_g"),
+        F.first("run_rows").alias("run_rows"),
+    )
+    return steps.groupBy("run_id").agg(
+        F.sum("n_g").alias("n"),
+        F.sum("l_g").alias("claims"),
+        F.try_divide(
+            F.sum(F.col("l_g") * (F.col("run_rows") - F.col("r_g"))) + F.sum(F.col("n_g") * F.col("l_g")) / 2,
+            F.sum("n_g") * F.sum("l_g"),
+        ).alias("area"),
+    )
+
+
+def gini_by_run(score_log: DataFrame) -> DataFrame:
+    """Gini index of each Poisson run's test predictions, raw and normalised.
+
+    Policies are ordered by predicted claims, lowest first; the ordered
+    Lorenz curve plots the share of policies against the share of claims
+    they hold, and the Gini index is 1 - 2 x the area under it: 0 for a
+    ranking no better than chance, larger when low predictions hold few
+    claims.  ``perfect_gini`` orders by the claims themselves, the best any
+    model could do, and ``normalized_gini`` is the ratio.  Exact repeats
+    count once, as in the decile lift; runs without claims get NULL.
+    """
+    rows = (
+        score_log.filter(
+            (F.col("model") == "poisson") & (F.col("split") == "test") & F.col("prediction").isNotNull()
+        )
+        .select("run_id", "model", "policy_id", "split", "label", "prediction")
+        .distinct()
+    )
+    model = _lorenz_area(rows, ["prediction", "policy_id", "label"])
+    perfect = _lorenz_area(rows, ["label", "policy_id", "prediction"]).select(
+        "run_id", F.col("area").alias("perfect_area")
+    )
+    gini = F.lit(1.0) - F.lit(2.0) * F.col("area")
+    best = F.lit(1.0) - F.lit(2.0) * F.col("perfect_area")
+    return model.join(perfect, "run_id").select(
+        "run_id",
+        F.lit("poisson").alias("model"),
+        "n",
+        "claims",
+        gini.alias("gini"),
+        best.alias("perfect_gini"),
+        F.when(best != 0, gini / best).alias("normalized_gini"),
+    )
+
+
 def residual_quantiles(
     score_log: DataFrame, probabilities: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000
 ) -> DataFrame:

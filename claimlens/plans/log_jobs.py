@@ -95,6 +95,33 @@ FROM ranked
 GROUP BY run_id, decile
 """
 
+GINI_BY_RUN_SQL = """
+WITH rows AS (
+  SELECT DISTINCT * FROM score_log
+  WHERE model = 'poisson' AND split = 'test' AND prediction IS NOT NULL),
+by_pred AS (
+  SELECT run_id, prediction AS s, count(*) AS n_g, sum(label) AS l_g FROM rows GROUP BY run_id, prediction),
+by_label AS (
+  SELECT run_id, label AS s, count(*) AS n_g, sum(label) AS l_g FROM rows GROUP BY run_id, label),
+curve AS (
+  SELECT 'model' AS kind, run_id, n_g, l_g,
+         sum(n_g) OVER (PARTITION BY run_id ORDER BY s ROWS UNBOUNDED PRECEDING) AS r_g,
+         sum(n_g) OVER (PARTITION BY run_id) AS run_rows
+  FROM by_pred
+  UNION ALL
+  SELECT 'perfect', run_id, n_g, l_g,
+         sum(n_g) OVER (PARTITION BY run_id ORDER BY s ROWS UNBOUNDED PRECEDING),
+         sum(n_g) OVER (PARTITION BY run_id)
+  FROM by_label),
+area AS (
+  SELECT kind, run_id, sum(n_g) AS n, sum(l_g) AS claims,
+         (sum(l_g * (run_rows - r_g)) + sum(n_g * l_g) / 2) / (sum(n_g) * sum(l_g)) AS a
+  FROM curve GROUP BY kind, run_id)
+SELECT m.run_id, 'poisson' AS model, m.n, m.claims, 1 - 2 * m.a AS gini, 1 - 2 * p.a AS perfect_gini,
+       CASE WHEN 1 - 2 * p.a <> 0 THEN (1 - 2 * m.a) / (1 - 2 * p.a) END AS normalized_gini
+FROM area m JOIN area p ON m.run_id = p.run_id AND m.kind = 'model' AND p.kind = 'perfect'
+"""
+
 MODEL_RANKING_BY_TARGET_SQL = """
 WITH scored AS (
   SELECT run_id, model,
@@ -214,6 +241,11 @@ def prediction_decile_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     return logs.prediction_decile_lift(_score_log(spark, base_dir))
 
 
+def gini_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gini index of each Poisson run's test ranking, and its share of the best possible."""
+    return logs.gini_by_run(_score_log(spark, base_dir))
+
+
 def residual_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quantiles of absolute errors per regression model and split."""
     return logs.residual_quantiles(_score_log(spark, base_dir))

@@ -20,6 +20,7 @@ CASES = {
     "rmse_by_segment": (log_jobs.rmse_by_segment, log_jobs.RMSE_BY_SEGMENT_SQL),
     "actual_vs_expected_by_level": (log_jobs.actual_vs_expected_by_level, log_jobs.ACTUAL_VS_EXPECTED_BY_LEVEL_SQL),
     "prediction_decile_lift": (log_jobs.prediction_decile_lift, log_jobs.PREDICTION_DECILE_LIFT_SQL),
+    "gini_by_run": (log_jobs.gini_by_run, log_jobs.GINI_BY_RUN_SQL),
     "model_ranking_by_target": (log_jobs.model_ranking_by_target, log_jobs.MODEL_RANKING_BY_TARGET_SQL),
     "best_param": (log_jobs.best_param, log_jobs.BEST_PARAM_SQL),
     "best_param_stability": (log_jobs.best_param_stability, log_jobs.BEST_PARAM_STABILITY_SQL),
