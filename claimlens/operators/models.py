@@ -113,10 +113,16 @@ def check_width(encoder: FeatureEncoder) -> None:
         )
 
 
-def fit_model(design: DataFrame, spec: ModelSpec, reg_param: float, encoder: FeatureEncoder) -> FittedModel:
-    """Fit one model on ``design`` (which carries ``features`` and the target)."""
+def fit_model(
+    design: DataFrame, spec: ModelSpec, reg_param: float, encoder: FeatureEncoder, weight: str | None = None
+) -> FittedModel:
+    """Fit one model on ``design`` (which carries ``features`` and the target),
+    each row weighted by the ``weight`` column when one is named."""
     check_width(encoder)
-    m = estimator(spec, reg_param).fit(design)
+    est = estimator(spec, reg_param)
+    if weight is not None:
+        est = est.setWeightCol(weight)
+    m = est.fit(design)
     return FittedModel(spec, reg_param, float(m.intercept), tuple(float(v) for v in m.coefficients.toArray()), encoder)
 
 

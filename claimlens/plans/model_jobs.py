@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import preset
-from claimlens.operators import feed
+from claimlens.operators import feed, resample
 from claimlens.operators.models import (
     FittedModel,
     coefficients_frame,
@@ -24,6 +24,7 @@ from claimlens.operators.models import (
 from claimlens.operators.optimality import optimality_report
 from claimlens.plans.feed_jobs import read_feed_lines
 from claimlens.plans.study import (
+    TRAIN,
     PreparedStudy,
     fit_final,
     fit_on,
@@ -31,10 +32,12 @@ from claimlens.plans.study import (
     prepare_study,
     run_study,
 )
-from claimlens.runtime import job_dir
+from claimlens.runtime import job_dir, keep
 from claimlens.sources import read_table, write_and_read_back, write_results
 
 COEFFICIENT_COLUMNS = ["position", "feature_name", "coefficient"]
+# Poisson-bootstrap resamples behind each coefficient interval.
+BOOTSTRAP_RESAMPLES = 40
 
 
 def _prep(spark: SparkSession, base_dir: str) -> PreparedStudy:
@@ -220,6 +223,32 @@ def export_model_coefficients(
     return write_and_read_back(coefficients_frame(spark, models), out)
 
 
+def coefficient_stability(
+    spark: SparkSession,
+    base_dir: str,
+    model: str = "poisson",
+    reg_param: float = preset.DEFAULT_REG,
+    resamples: int = BOOTSTRAP_RESAMPLES,
+    seed: int = preset.SEED,
+) -> DataFrame:
+    """Spread of each named coefficient over Poisson-bootstrap resamples of the train rows.
+
+    Tells stable effects (narrow interval, sign never flips) from noise.  The
+    estimate is the model fitted on all train rows with train-row scaling, as
+    in the refit; every resample reuses that encoder and the cached rows.
+    """
+    spec = preset.MODELS_BY_NAME[model]
+    prep = _prep(spark, base_dir)
+    encoder = prep.encoders["final"]
+    design = keep(resample.weighted_design(prep.rows(TRAIN), encoder, spec.target, preset.KEY, seed, resamples))
+    try:
+        estimate, draws = resample.bootstrap_fits(design, spec, reg_param, encoder, resamples)
+    finally:
+        design.unpersist()
+        prep.release()
+    return resample.coefficient_stability(resample.coefficient_draws(spark, estimate, draws))
+
+
 def optimality_check(spark: SparkSession, base_dir: str, reg_param: float = preset.DEFAULT_REG) -> DataFrame:
     """First-order optimality of each full-width model over all its training rows."""
     prep = _prep(spark, base_dir)
