@@ -59,9 +59,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = FILES_BROADCAST_LIMIT) ->
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); repeated deliveries collapse."""
-    return feed.dropDuplicates(LINE_KEY)
+def distinct_lines(feed: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per (file_name, line_no); repeated deliveries collapse.
+
+    Lines equal in (file_name, line_no) are whole copies, so a distinct over
+    the key and any other columns keeps the same rows as a dedup on the key.
+    It runs as a hash aggregate with a map-side partial step, where keeping
+    the first of each key's columns needs a sort-based aggregate; an input
+    already hash partitioned on the key satisfies its distribution without
+    another shuffle.  ``cols`` names the only fields a caller reads, so the
+    scan prunes the rest; by default every column is kept.
+    """
+    if cols is None:
+        return feed.distinct()
+    return feed.select(*LINE_KEY, *[c for c in cols if c not in LINE_KEY]).distinct()
 
 
 def typed_columns() -> dict[str, Column]:
@@ -252,7 +263,7 @@ def categorical_text_variants(feed: DataFrame, cols: Sequence[str] = FEED_TEXT_C
     over distinct spellings only, never over lines.
     """
     spellings = (
-        _stacked_raw(distinct_lines(feed), cols)
+        _stacked_raw(distinct_lines(feed, cols), cols)
         .filter(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -352,7 +363,7 @@ def late_extract_report(feed: DataFrame, files: DataFrame) -> DataFrame:
 
     listed = with_prior_as_of(files)
     late = listed.filter(F.col("prior_as_of") > F.col("as_of"))
-    lines = distinct_lines(feed).select("file_name", "line_no", parse_whole("IDpol").alias("policy_id"))
+    lines = distinct_lines(feed, ["IDpol"]).select("file_name", "line_no", parse_whole("IDpol").alias("policy_id"))
     lines = lines.join(broadcast_if_small(files.select("file_name", "as_of")), "file_name", "inner")
     newest = lines.filter(F.col("policy_id").isNotNull()).groupBy("policy_id").agg(F.max("as_of").alias("newest_as_of"))
     late_lines = lines.join(broadcast_if_small(late.select("file_name")), "file_name", "left_semi")
@@ -495,7 +506,7 @@ def unseen_levels(feed: DataFrame, policies: DataFrame) -> DataFrame:
     """Categorical values in extract lines that the trained vocabulary lacks (exact match)."""
     pairs = [(raw, TYPED_NAME[raw]) for raw in FEED_TEXT_COLUMNS]
     fed = (
-        distinct_lines(feed)
+        distinct_lines(feed, FEED_TEXT_COLUMNS)
         .select(F.explode(F.array(*[F.struct(F.lit(t).alias("column_name"), F.col(r).alias("level")) for r, t in pairs])).alias("p"))
         .select("p.*")
         .filter(F.col("level").isNotNull())

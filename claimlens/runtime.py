@@ -60,16 +60,17 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` over every core when it has fewer partitions.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over every core when it has fewer partitions.
 
     A table read from one small file arrives as a single partition, and a
     table cached from it keeps that, so every pass of an iterative fit would
     run as one task.  Inputs already split at least as wide as the cluster's
     cores are returned unchanged, without a shuffle, which is the case for
-    any large table.
+    any large table.  A following aggregate on the same keys reuses this
+    partitioning instead of shuffling again.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores, *keys)
