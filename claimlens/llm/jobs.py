@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, exact_dedup, language_id, main_text, pieces, quality, simhash, toxicity, url_rules
+from claimlens.llm import decontamination, exact_dedup, language_id, main_text, pieces, quality, repeats, simhash, toxicity, url_rules
 from claimlens.llm.sampling import remainder
 from claimlens.llm.url_rules import Rule
 from claimlens.sources.tables import read_table
@@ -97,3 +97,8 @@ def main_text_of_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page's article without what stands around it."""
     pages = read_table(spark, base_dir, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document loses when strings of 50 bytes stay only where the smallest id has them."""
+    return repeats.remove_repeats(read_table(spark, base_dir, "documents"), length=50)
