@@ -9,7 +9,8 @@ where it stopped: no file is read twice and no state is lost.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,19 +57,28 @@ def read_score_stream(spark: SparkSession, source: str, max_files_per_trigger: i
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider.
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB, unless the session names a provider.
 
     Deduplication state holds every line key ever seen; RocksDB keeps it on
-    local disk with checkpointed snapshots instead of on the JVM heap.  A
-    restarted query keeps the provider recorded in its checkpoint.
+    local disk with checkpointed snapshots instead of on the JVM heap.  Its
+    files aren't preallocated, which would take megabytes for each of many
+    small partitions.  A stream copies the session's settings when it starts,
+    so the session gets its own back afterwards.
     """
-    if spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    wanted = {STATE_STORE_KEY: ROCKSDB_STATE_STORE, "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+    unset = [k for k in wanted if k not in spark.conf.getAll]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def run_available(
@@ -83,14 +93,14 @@ def run_available(
     idempotent per batch id, as a batch is replayed if a run stops before
     recording it.
     """
-    use_disk_backed_state(stream.sparkSession)
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    with disk_backed_state(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
 
 
