@@ -176,12 +176,13 @@ def fit(
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(keys), pa.string()), "gram": keys, "n": n})
 
     counts = (
-        rows.where("not aside").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+        rows.where("not aside").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     )
-    if counts.empty:
+    languages = sorted(pc.unique(counts["lang"]).to_pylist())
+    if not languages:
         return LanguageModel([], order, [], [], [], [])
-    by_language = {lang: (g["gram"].to_numpy(), g["n"].to_numpy()) for lang, g in counts.groupby("lang")}
-    model = build_model(sorted(by_language), [by_language[k] for k in sorted(by_language)], order)
+    own = (counts.filter(pc.equal(counts["lang"], lang)) for lang in languages)
+    model = build_model(languages, [(t["gram"].to_numpy(), t["n"].to_numpy()) for t in own], order)
     aside = rows.where("aside").select(identify(model, F.col("text")).alias("r")).select("r.*").where("n_letters > 0").toPandas()
     if len(aside):
         model.usual = float(aside["cross_entropy"].median())
@@ -223,7 +224,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
                 ["lang", "score", "cross_entropy", "n_letters", "rejected"],
             )
 
-    return predicted(text)
+    return predicted.asNondeterministic()(text)  # else a filter on the result would compute it once more
 
 
 def _context():
