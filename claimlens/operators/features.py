@@ -26,9 +26,6 @@ from pyspark.sql import types as T
 
 from claimlens import preset
 
-# The vocabulary reaches the driver only below this many levels in total.
-MAX_VOCABULARY = 100_000
-
 
 def stacked_levels(df: DataFrame, cols: Sequence[str], key: str | None = None) -> DataFrame:
     """One row per input row and column: (key?, column_name, level)."""
@@ -75,13 +72,11 @@ def fit_vocabulary(df: DataFrame, cols: Sequence[str], allow_single_level: bool
     """Learn the vocabulary of ``cols`` from every row of ``df``.
 
     Raises when a column holds NULL, or has a single level (its one-hot block
-    would be empty).  Only the distinct levels reach the driver, after their
-    number has been checked.
+    would be empty).  Only the distinct levels reach the driver, which the
+    model vector's layout needs; ``one_hot_long_format`` does without.
     """
     table = index_levels(level_counts(df, cols))
-    rows = table.select("column_name", "level", "level_index").limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} categorical levels; not a categorical feature")
+    rows = table.select("column_name", "level", "level_index").collect()
     levels: dict[str, list] = {c: [] for c in cols}
     for r in sorted(rows, key=lambda r: (r["column_name"], r["level_index"])):
         levels[r["column_name"]].append(r["level"])

@@ -189,42 +189,26 @@ def column_quality_profile(feed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_raw_values(feed: DataFrame, exact_below: int = 1_000, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raw_values(feed: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct texts per CSV column, the table taken as it is.
 
-    One pass computes a HyperLogLog sketch per column (relative standard
-    error ``rsd``) with exact row and NULL counts; columns estimated below
-    ``exact_below`` values are then counted exactly, which is cheap for them.
+    One pass keeps a HyperLogLog sketch of ``2**log_size`` counters per column
+    (relative standard error 0.65 %), with exact row and NULL counts.  A sketch
+    of few values holds them all, so small counts come out exact.
     """
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in FEED_COLUMNS:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.approx_count_distinct(c, rsd).alias(f"d_{c}")]
-    one = feed.agg(*aggs)
-    est = one.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("rows"),
-                             F.col(f"n_{c}").alias("nulls"), F.col(f"d_{c}").alias("approx"))
-                    for c in FEED_COLUMNS
-                ]
-            )
-        ).alias("e")
-    ).select("e.*")
-    small = [r["column_name"] for r in est.filter(F.col("approx") < exact_below).select("column_name").collect()]
-    if small:
-        exact = (
-            _stacked_raw(feed, small)
-            .filter(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.lit(1).alias("one"))
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("exact"))
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"), F.hll_sketch_agg(c, log_size).alias(f"d_{c}")]
+    columns = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            "rows",
+            F.col(f"n_{c}").alias("nulls"),
+            F.coalesce(F.hll_sketch_estimate(f"d_{c}"), F.lit(0)).cast("double").alias("approx_distinct"),
         )
-        est = est.join(exact, "column_name", "left")
-    else:
-        est = est.withColumn("exact", F.lit(None).cast("long"))
-    return est.select("column_name", "rows", "nulls", F.coalesce("exact", "approx").cast("double").alias("approx_distinct"))
+        for c in FEED_COLUMNS
+    ]
+    return feed.agg(*aggs).select(F.explode(F.array(*columns)).alias("e")).select("e.*")
 
 
 def normal_form_text(s: str | None) -> str | None:

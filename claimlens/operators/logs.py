@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from claimlens import preset
 from claimlens.functions import utc_month
+from claimlens.functions.targets import DEFAULT_FLOOR as CLAIM_FLOOR
 from claimlens.operators.metrics import confusion
 from claimlens.operators.ranking import rank_within_groups
+from claimlens.operators.resample import poisson_one
 from claimlens.operators.tuning import choose_best, curve
 
 # Each logged model's target, in the order reports list them.
@@ -122,6 +124,11 @@ def prediction_decile_lift(score_log: DataFrame, deciles: int = 10) -> DataFrame
     )
 
 
+def logged_claims(label: str) -> Column:
+    """The claim count behind a logged Poisson label: no claim is logged as the floor."""
+    return F.when(F.col(label) == CLAIM_FLOOR, F.lit(0.0)).otherwise(F.col(label))
+
+
 def _lorenz_area(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per run, n, claims and the area under the ordered Lorenz curve.
 
@@ -165,7 +172,7 @@ def gini_by_run(score_log: DataFrame) -> DataFrame:
         score_log.filter(
             (F.col("model") == "poisson") & (F.col("split") == "test") & F.col("prediction").isNotNull()
         )
-        .select("run_id", "model", "policy_id", "split", "label", "prediction")
+        .select("run_id", "model", "policy_id", "split", logged_claims("label").alias("label"), "prediction")
         .distinct()
     )
     model = _lorenz_area(rows, ["prediction", "policy_id", "label"])
@@ -205,24 +212,15 @@ def residual_quantiles(
     ).select("model", "split", "z.p", "n", "z.value")
 
 
-def approx_distinct_policies(score_log: DataFrame, exact_below: int = 1_000, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_policies(score_log: DataFrame, log_size: int = 14) -> DataFrame:
     """Estimated distinct policies per run and model, plus exact row counts.
 
-    A HyperLogLog sketch per group (relative standard error ``rsd``) gives the
-    estimate; groups whose estimate is below ``exact_below`` are recounted
-    exactly, which is cheap because they are small.
+    One pass keeps a HyperLogLog sketch of ``2**log_size`` counters per group;
+    small counts come out exact.
     """
-    est = score_log.groupBy("run_id", "model").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("policy_id", rsd).alias("approx")
-    )
-    small = est.filter(F.col("approx") < exact_below).select("run_id", "model")
-    exact = (
-        score_log.join(small, ["run_id", "model"], "left_semi")
-        .groupBy("run_id", "model")
-        .agg(F.count_distinct("policy_id").alias("exact"))
-    )
-    return est.join(exact, ["run_id", "model"], "left").select(
-        "run_id", "model", "rows", F.coalesce("exact", "approx").cast("double").alias("approx_policies")
+    return score_log.groupBy("run_id", "model").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("policy_id", log_size)), F.lit(0)).cast("double").alias("approx_policies"),
     )
 
 
@@ -271,7 +269,7 @@ def bootstrap_test_rmse(
         F.xxhash64(F.lit(seed), F.col("b"), F.col("run_id"), F.col("model"), F.col("policy_id"), F.col("label"), F.col("prediction")),
         F.lit(1 << 53),
     ) / F.lit(float(1 << 53))
-    weight = _poisson_one(u)
+    weight = poisson_one(u)
     per_rep = draws.withColumn("w", weight).groupBy("run_id", "model", "b").agg(
         F.sum(F.col("w") * F.col("se")).alias("sse"), F.sum("w").alias("n")
     )
@@ -287,18 +285,6 @@ def bootstrap_test_rmse(
     return point.join(ci, ["run_id", "model"], "left").withColumn("level", F.lit(level))
 
 
-def _poisson_one(u: Column) -> Column:
-    """Inverse CDF of Poisson(1) at a uniform ``u`` (upper tail beyond 9 folded into 9)."""
-    import math
-
-    cdf, p, expr = 0.0, math.exp(-1.0), None
-    for k in range(9):
-        cdf += p
-        expr = F.when(u < F.lit(cdf), F.lit(k)) if expr is None else expr.when(u < F.lit(cdf), F.lit(k))
-        p /= k + 1
-    return expr.otherwise(F.lit(9))
-
-
 def _lookup(c: Column, mapping: dict) -> Column:
     expr = None
     for k, v in mapping.items():
@@ -371,7 +357,7 @@ def poisson_deviance_by_split(score_log: DataFrame) -> DataFrame:
     model predicts the group's mean label ȳ; its deviance needs only Σy·ln y,
     Σy and n (as Σy = n·ȳ), so both come from one aggregate pass.
     """
-    y, mu = F.col("label"), F.col("prediction")
+    y, mu = logged_claims("label"), F.col("prediction")
     rows = _scored(score_log, ["poisson"]).filter((mu > 0) & (y >= 0))
     ylny = F.when(y > 0, y * F.log(y)).otherwise(F.lit(0.0))
     ylog_ratio = F.when(y > 0, y * F.log(y / mu)).otherwise(F.lit(0.0))

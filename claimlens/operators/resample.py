@@ -38,6 +38,14 @@ def _poisson_one_cdf() -> list[float]:
 POISSON_ONE_CDF = _poisson_one_cdf()
 
 
+def poisson_one(u: Column) -> Column:
+    """The Poisson(1) draw at a uniform ``u`` in [0, 1), by inverse CDF."""
+    expr = None
+    for k, p in enumerate(POISSON_ONE_CDF):
+        expr = F.when(u < F.lit(p), F.lit(float(k))) if expr is None else expr.when(u < F.lit(p), F.lit(float(k)))
+    return expr.otherwise(F.lit(float(len(POISSON_ONE_CDF))))
+
+
 def poisson_weight(key: str, seed: int, resample: int) -> Column:
     """A Poisson(1) draw per row of resample ``resample``, by inverse CDF.
 
@@ -48,10 +56,7 @@ def poisson_weight(key: str, seed: int, resample: int) -> Column:
     u = F.pmod(F.xxhash64(F.lit(seed), F.lit("bootstrap"), F.lit(resample), F.col(key)), F.lit(1 << 53)) / F.lit(
         float(1 << 53)
     )
-    expr = None
-    for k, p in enumerate(POISSON_ONE_CDF):
-        expr = F.when(u < F.lit(p), F.lit(float(k))) if expr is None else expr.when(u < F.lit(p), F.lit(float(k)))
-    return expr.otherwise(F.lit(float(len(POISSON_ONE_CDF))))
+    return poisson_one(u)
 
 
 def weighted_design(

@@ -39,8 +39,6 @@ from claimlens.functions import nonzero_flag
 
 # Largest boundary table (rows) that is broadcast; above it a shuffle join is used.
 BROADCAST_ROW_LIMIT = 2_000_000
-# A stratified split with more classes than this is almost surely a mistake.
-MAX_CLASSES = 10_000
 
 
 @dataclass(frozen=True)
@@ -95,10 +93,7 @@ def _lookup(cls: Column, mapping: dict, default) -> Column:
 
 
 def _class_sizes(df: DataFrame, cls: str) -> dict:
-    rows = df.groupBy(cls).count().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"stratified split over more than {MAX_CLASSES} classes")
-    sizes = {r[0]: r[1] for r in rows}
+    sizes = {r[0]: r[1] for r in df.groupBy(cls).count().collect()}
     if None in sizes:
         raise ValueError("stratified split: the class label is NULL on some rows")
     return sizes

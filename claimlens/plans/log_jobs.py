@@ -29,8 +29,9 @@ WITH r AS (
                     - (label - prediction))) AS deviance,
          sum(CASE WHEN label > 0 THEN label * ln(label) ELSE 0.0 END) AS sum_ylny,
          sum(label) AS sum_y
-  FROM score_log
-  WHERE model = 'poisson' AND prediction IS NOT NULL AND prediction > 0 AND label >= 0
+  FROM (SELECT run_id, split, prediction, CASE WHEN label = 0.001 THEN 0.0 ELSE label END AS label
+        FROM score_log WHERE model = 'poisson' AND prediction > 0)
+  WHERE label >= 0
   GROUP BY run_id, split),
 d AS (
   SELECT *, 2.0 * (sum_ylny - CASE WHEN sum_y / n > 0 THEN sum_y * ln(sum_y / n) ELSE 0.0 END) AS null_dev
@@ -97,7 +98,7 @@ GROUP BY run_id, decile
 
 GINI_BY_RUN_SQL = """
 WITH rows AS (
-  SELECT DISTINCT * FROM score_log
+  SELECT DISTINCT run_id, policy_id, CASE WHEN label = 0.001 THEN 0.0 ELSE label END AS label, prediction FROM score_log
   WHERE model = 'poisson' AND split = 'test' AND prediction IS NOT NULL),
 by_pred AS (
   SELECT run_id, prediction AS s, count(*) AS n_g, sum(label) AS l_g FROM rows GROUP BY run_id, prediction),
@@ -115,7 +116,7 @@ curve AS (
   FROM by_label),
 area AS (
   SELECT kind, run_id, sum(n_g) AS n, sum(l_g) AS claims,
-         (sum(l_g * (run_rows - r_g)) + sum(n_g * l_g) / 2) / (sum(n_g) * sum(l_g)) AS a
+         (sum(l_g * (run_rows - r_g)) + sum(n_g * l_g) / 2) / nullif(sum(n_g) * sum(l_g), 0) AS a
   FROM curve GROUP BY kind, run_id)
 SELECT m.run_id, 'poisson' AS model, m.n, m.claims, 1 - 2 * m.a AS gini, 1 - 2 * p.a AS perfect_gini,
        CASE WHEN 1 - 2 * p.a <> 0 THEN (1 - 2 * m.a) / (1 - 2 * p.a) END AS normalized_gini

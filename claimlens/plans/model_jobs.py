@@ -260,8 +260,10 @@ def optimality_check(spark: SparkSession, base_dir: str, reg_param: float = pres
 
 
 def tuned_models(spark: SparkSession, base_dir: str) -> list[FittedModel]:
-    """The five tuned and refitted models, trained once per input and stored."""
-    path = f"{job_dir(spark, 'tuned_models', _run_key(base_dir))}"
+    """The five tuned and refitted models, trained once for each content of ``policy_years`` and stored."""
+    policies = read_table(spark, base_dir, "policy_years")
+    rows, digest = policies.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(policies.columns)).cast("decimal(38,0)"))).first()
+    path = job_dir(spark, "tuned_models", f"{_run_key(base_dir)}-{rows}-{digest}")
     try:
         return load_models(spark, path)
     except AnalysisException:

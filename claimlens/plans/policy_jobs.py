@@ -240,10 +240,11 @@ def string_index_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each policy's four categorical values with their one-hot block positions."""
     pol = policies(spark, base_dir)
-    vocab = features.fit_vocabulary(pol, preset.CATEGORICAL_FEATURES)
+    features.check_no_null_levels(pol, preset.CATEGORICAL_FEATURES)
     index = features.index_levels(features.level_counts(pol, preset.CATEGORICAL_FEATURES))
-    if sum(len(v) for v in vocab.levels.values()) > features.MAX_VOCABULARY:
-        raise ValueError("vocabulary too large to broadcast")
+    single = [r[0] for r in index.groupBy("column_name").count().where("count < 2").collect()]
+    if single:
+        raise ValueError(f"categorical column {single[0]} has 1 level(s); one-hot needs two or more")
     return features.one_hot_long_format(pol, index, preset.CATEGORICAL_FEATURES).select(
         preset.KEY, "column_name", "level", "level_index", "width", "hot_pos"
     )

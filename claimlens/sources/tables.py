@@ -7,7 +7,10 @@ column order inside a file never matters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The twelve CSV fields of a claim-frequency extract, in the documented order.
@@ -38,9 +41,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered extract CSV with every field a string; empty fields are NULL.
+    """Read headered extract CSVs by column name, every field a string; empty fields are NULL.
 
-    No schema is inferred: typing is a separate, explicit step so malformed
-    text is seen and counted instead of being guessed away.
+    Files may list their columns in any order: those with the same header are
+    read together and all are united by name.  A column that some files lack is
+    NULL there.  No schema is inferred: typing is a separate, explicit step so
+    malformed text is seen and counted instead of being guessed away.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    start = F.decode(F.substring("content", 1, 1 << 16), "UTF-8")
+    headers = (
+        spark.read.format("binaryFile").load(path)
+        .select("path", F.regexp_replace(F.substring_index(start, "\n", 1), "^\ufeff|\r$", "").alias("header"))
+        .groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect()
+    )
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    parts = [reader.csv(r["paths"]) for r in headers if r["header"]]
+    if not parts:
+        return reader.csv(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
