@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlens.llm.text_arrays import in_slices, joined_bytes, prefix_sums, span_hashes
+from claimlens.llm.text_arrays import SLICE_BYTES, in_slices, joined_bytes, prefix_sums, span_hashes
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -34,7 +34,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 _START, _UNKNOWN = -2, -1
 
 #: Words and piece pairs that a task remembers between batches.
-_REMEMBERED = 500_000
+_REMEMBERED = 400_000
 
 
 @dataclass
@@ -207,7 +207,7 @@ def encode(vocabulary: Vocabulary, text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [shared.value.encode(texts) for texts in in_slices(batch)]
+            parts = [shared.value.encode(texts) for texts in in_slices(batch, SLICE_BYTES // 2)]
             found = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
             yield pc.if_else(batch.is_valid(), found, None)
 
