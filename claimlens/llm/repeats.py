@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,17 +73,17 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, places: np.
         for a, b in zip(bounds, bounds[1:]):
             yield {
                 "shard": int(shard[a]),
-                "content": content[ends[a] : ends[b]].tobytes(),
-                "sizes": sizes[a:b].astype(np.int32).tobytes(),
-                "keys": keys[text[a:b]].tobytes(),
-                "places": at[a:b].tobytes(),
+                "content": zstandard.compress(content[ends[a] : ends[b]].tobytes()),
+                "sizes": zstandard.compress(sizes[a:b].astype(np.int32).tobytes()),
+                "keys": zstandard.compress(keys[text[a:b]].tobytes()),
+                "places": zstandard.compress(at[a:b].tobytes()),
             }
 
 
 def _seen_before(shard: pa.Table, length: int) -> pa.Table:
     """Runs of strings that a smaller key has as well: key, first byte's place and bytes covered."""
     content, sizes, keys, places = (
-        np.frombuffer(b"".join(shard[name].to_pylist()), kind)
+        np.frombuffer(b"".join(map(zstandard.decompress, shard[name].to_pylist())), kind)
         for name, kind in (("content", np.uint8), ("sizes", np.int32), ("keys", np.int64), ("places", np.int64))
     )
     starts = np.cumsum(sizes + length - 1) - (sizes + length - 1)
