@@ -111,7 +111,7 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, rank: int =
     return FactorisationMachine(full, float(machine.bias))
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows_per_class: int = 3000) -> FactorisationMachine:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", rows_per_class: int = 2000) -> FactorisationMachine:
     """Learn from at most ``rows_per_class`` labelled documents of each class, chosen by hashed key.
 
     Classes are weighted by their numbers among all labels.  With no label of a class every score is that

@@ -97,7 +97,7 @@ def train(texts: list[str], labels: np.ndarray, weights: np.ndarray, rounds: int
     return SentenceModel(full, float(values[-1]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_class: int = 3000) -> SentenceModel:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows_per_class: int = 2000) -> SentenceModel:
     """Learn from at most ``rows_per_class`` labelled documents of each class, chosen by hashed key.
 
     Classes are weighted by their numbers among all labels.  With no label of a class every score is that
