@@ -5,7 +5,8 @@ strings of the corpus have to meet their equals, but a table of them would be ma
 neighbouring strings travel together: each is led by the smallest hash among the shorter strings inside
 it, which equal strings share wherever they stand, and runs of strings with one leader are sent as a
 single piece of text to that leader's shard.  A shard sorts the strings of its pieces, which finds equal
-ones and the smallest key that has each.  Shards grow in number with the corpus, not in size.
+ones and the smallest key that has each.  Strings are compared by 64-bit hashes.  Shards grow in number
+with the corpus; all pieces of one very common passage meet in one of them.
 """
 
 from __future__ import annotations
