@@ -256,6 +256,7 @@ def test_repeated_bytes_go_where_a_smaller_key_has_them(spark):
         gone = [any(first[text[i : i + 50]] < key for i in range(max(0, at - 49), min(at, len(text) - 50) + 1)) for at in range(len(text))]
         kept = bytes(b for b, g in zip(text, gone) if not g)
         want.append((key, len(text), sum(gone), sum(k for k, _ in itertools.groupby(gone)), hashlib.sha256(kept).hexdigest()))
-    got = [(10**9 if r[0] is None else r[0], *r[1:]) for r in repeats.remove_repeats(_docs(spark, texts, ids)).collect()]
-    assert sorted(got) == sorted(want)
+    for common in (250_000, 3):  # with 3, nearly every leader of a copied passage is a common one
+        found = repeats.remove_repeats(_docs(spark, texts, ids), common=common)
+        assert sorted((10**9 if r[0] is None else r[0], *r[1:]) for r in found.collect()) == sorted(want)
     assert repeats.remove_repeats(_docs(spark, texts).limit(0)).count() == 0
