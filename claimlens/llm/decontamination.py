@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from claimlens.llm.text_arrays import MARKS, SortedTable, in_slices, joined_bytes, mix, prefix_sums, span_hashes, words_of
 
 _ODD = np.uint64(0xA24BAED4963EE407)
-#: Windows embedded at a time.
-_WINDOWS = 20_000
+#: Windows filtered at a time, and words of windows embedded at a time.
+_WINDOWS, _WORDS = 20_000, 1_200_000
+#: Edited copies on which the walks needed are counted.
+_COPIES = 1000
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,21 +94,32 @@ def _padded(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int)
     return np.where(at < ends[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(0))
 
 
+def _runs_by_size(lengths: np.ndarray) -> Iterator[slice]:
+    """Runs of windows, given from short to long, that have at most ``_WORDS`` words when padded to their longest."""
+    begin = 0
+    while begin < len(lengths):
+        size = np.arange(1, min(_WORDS, len(lengths) - begin) + 1) * lengths[begin : begin + _WORDS]
+        end = begin + max(1, int(np.searchsorted(size, _WORDS, "right")))
+        yield slice(begin, end)
+        begin = end
+
+
 @dataclass
 class ItemIndex:
     items: list[np.ndarray]
     edits: float
-    walks: int
+    walks: np.ndarray  # by length
     bands: int
     places: int
 
     def __post_init__(self):
         self.lengths = np.array([len(w) for w in self.items])
         words, ends = np.concatenate(self.items), np.cumsum(self.lengths)
-        windows = _padded(words, ends - self.lengths, ends, int(self.lengths.max()))
-        keys = np.stack([sampled_keys(windows, self.lengths, w, self.bands, self.places) for w in range(self.walks)], axis=1).reshape(len(self.items), -1)
-        order = np.argsort(keys, axis=None)
-        self.keys, self.owner = keys.ravel()[order], order // keys.shape[1]
+        rising = np.argsort(self.lengths, kind="stable")
+        owners, keys = zip(*self.keys_of(words, (ends - self.lengths)[rising], ends[rising], self.lengths[rising]))
+        keys, owners = np.concatenate(keys).ravel(), np.repeat(rising[np.concatenate(owners)], self.bands)
+        order = np.argsort(keys)
+        self.keys, self.owner = keys[order], owners[order]
         pairs = [_pairs(w) for w in self.items]
         distinct, row = np.unique(np.concatenate(pairs), return_inverse=True)
         self.pairs = SortedTable(distinct)
@@ -149,19 +162,22 @@ class ItemIndex:
         inside = np.sort(np.where((inside >= 0) & has[inside], inside, -1), axis=1)
         return (inside[:, 0] >= 0) + ((inside[:, 1:] != inside[:, :-1]) & (inside[:, 1:] >= 0)).sum(axis=1)
 
+    def keys_of(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of windows, given from short to long, and their keys from one of the walks that their length needs."""
+        for part in _runs_by_size(lengths):
+            windows, walks = _padded(words, starts[part], ends[part], int(lengths[part].max())), self.walks[lengths[part]]
+            for walk in range(int(walks.max())):
+                left = np.flatnonzero(walks > walk)
+                yield left + part.start, sampled_keys(windows[left], lengths[part][left], walk, self.bands, self.places)
+
     def candidates(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of windows and items that share a key."""
         shared = [np.zeros(0, np.int64)]
-        for begin in range(0, len(starts), _WINDOWS):
-            part = slice(begin, begin + _WINDOWS)
-            windows = _padded(words, starts[part], ends[part], int(lengths[part].max()))
-            for walk in range(self.walks):
-                keys = sampled_keys(windows, lengths[part], walk, self.bands, self.places)
-                low = np.searchsorted(self.keys, keys.ravel())
-                hits = np.searchsorted(self.keys, keys.ravel(), "right") - low
-                at = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-                window = np.repeat(np.arange(keys.size) // self.bands, hits) + begin
-                shared.append(np.unique(window * len(self.items) + self.owner[at]))
+        for number, keys in self.keys_of(words, starts, ends, lengths):
+            low = np.searchsorted(self.keys, keys.ravel())
+            hits = np.searchsorted(self.keys, keys.ravel(), "right") - low
+            at = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+            shared.append(np.unique(np.repeat(np.repeat(number, self.bands), hits) * len(self.items) + self.owner[at]))
         return np.divmod(np.unique(np.concatenate(shared)), len(self.items))
 
     def search(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[list[dict]]:
@@ -205,17 +221,18 @@ class ItemIndex:
 
 
 def _walks_needed(items: list[np.ndarray], edits: float, recall: float, bands: int, places: int) -> int:
-    """Walks after which an item edited as much as allowed is found with probability ``recall``.
+    """Walks after which items of about one length, edited as much as allowed, are found with probability ``recall``.
 
-    Measured on copies of up to 200 of the items, each with random replacements, removals and insertions.
+    Counted on ``_COPIES`` copies, each with replacements, removals and insertions spread evenly,
+    as edits side by side do less harm.  Two standard deviations of the count are allowed for.
     """
     rng = np.random.default_rng(7)
-    originals = items[:: max(1, len(items) // 200)]
+    originals = [items[i * len(items) // _COPIES] for i in range(_COPIES)]
     copies = []
     for item in originals:
-        copy = list(item)
-        for _ in range(math.floor(edits * len(item) + 1e-9)):
-            at, other = int(rng.integers(len(copy))), np.uint64(rng.integers(1 << 62))
+        copy, n = list(item), math.floor(edits * len(item) + 1e-9)
+        for at in ((np.arange(n) + rng.random()) * len(item) / max(1, n)).astype(int)[::-1].tolist():
+            other = np.uint64(rng.integers(1 << 62))
             copy[at : at + 1] = [[other], [], [copy[at], other]][int(rng.integers(3))]
         copies.append(np.array(copy, np.uint64))
     lengths = np.array([len(w) for w in originals])
@@ -225,11 +242,23 @@ def _walks_needed(items: list[np.ndarray], edits: float, recall: float, bands: i
         starts = ends - [len(w) for w in texts]
         return _padded(np.concatenate(texts), starts, np.minimum(ends, starts + lengths), int(lengths.max()))
 
-    both = rows(originals), rows(copies)
-    tries = [sampled_keys(both[0], lengths, w, bands, places) == sampled_keys(both[1], lengths, w, bands, places) for w in range(12)]
-    missed = np.mean([~t.any(axis=1) for t in tries], axis=0)
-    worst = min(0.9, float(np.quantile(missed, 0.9)))
-    return max(1, math.ceil(math.log(1 - recall) / math.log(max(worst, 1e-3))))
+    both, missed, walks = np.stack([rows(originals), rows(copies)]), np.arange(_COPIES), 0
+    while walks == 0 or len(missed) + 2 * math.sqrt(len(missed)) > (1 - recall) * _COPIES:
+        keys = [sampled_keys(windows[missed], lengths[missed], walks, bands, places) for windows in both]
+        missed = missed[~(keys[0] == keys[1]).any(axis=1)]
+        walks += 1
+    return walks
+
+
+def _walks_by_length(items: list[np.ndarray], *options) -> np.ndarray:
+    """The walks needed for each length up to the longest; lengths within a factor of 1.2 are measured together."""
+    lengths = np.array([len(w) for w in items])
+    kinds = np.floor(np.log(lengths) / math.log(1.2)).astype(np.int64)
+    walks = np.zeros(lengths.max() + 1, np.int64)
+    for kind in np.unique(kinds):
+        alike = np.flatnonzero(kinds == kind)
+        walks[lengths[alike]] = _walks_needed([items[i] for i in alike], *options)
+    return walks
 
 
 def build_index(texts: list[str], edits: float = 0.2, recall: float = 0.99, min_words: int = 5, bands: int = 8, places: int = 2) -> tuple[ItemIndex | None, list[int]]:
@@ -239,7 +268,7 @@ def build_index(texts: list[str], edits: float = 0.2, recall: float = 0.99, min_
     items = [words[bounds[i] : bounds[i + 1]] for i in long_enough]
     if not items:
         return None, []
-    return ItemIndex(items, edits, _walks_needed(items, edits, recall, bands, places), bands, places), long_enough
+    return ItemIndex(items, edits, _walks_by_length(items, edits, recall, bands, places), bands, places), long_enough
 
 
 def _held_items(index: ItemIndex, text: Column) -> Column:

@@ -117,6 +117,16 @@ def test_edited_items_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_found_as_surely_as_short_ones():
+    rng = random.Random(12)
+    vocabulary = [f"{a}{b}" for a in WORDS for b in WORDS]
+    items = [_prose(rng, vocabulary, rng.randint(15, 30)) for _ in range(1000)] + [_prose(rng, vocabulary, 600 + i) for i in range(50)]
+    copies = [" ".join(rng.choice(vocabulary) if at % 5 == 4 else word for at, word in enumerate(item.split())) for item in items[1000:]]
+    index, _ = decontamination.build_index(items)
+    found = index.search([decontamination.word_hashes(pa.array(copies))])
+    assert sum(1000 + i in [h["item"] for h in held] for i, held in enumerate(found)) >= 49
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     rng = random.Random(5)
     other = [w[::-1] + "ø" for w in WORDS]
