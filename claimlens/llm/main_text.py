@@ -26,8 +26,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements, and words in classes, ids and roles, around what is not the article.
-BOILERPLATE = frozenset("nav footer aside form dialog menu search fieldset".split())
+#: Elements around what is not the article.
+BOILERPLATE = frozenset("nav footer aside dialog menu".split())
+#: Elements, and words in classes, ids and roles, that often are around what is not the article, but also around whole pages.
+FORMS = frozenset("form search fieldset".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs sidebar"
     " footer masthead contentinfo complementary cookie cookies consent gdpr notice alert newsletter subscribe subscription signup login social"
@@ -38,17 +40,33 @@ _NAME = re.compile(r"[a-z]+")
 _CUT_OFF = re.compile(r"<[a-zA-Z/][^<>]*\Z")
 
 #: The classifier's weights, in log odds for content.
-IN_ARTICLE, BESIDE_ARTICLE, IN_BOILERPLATE, LINKS, PER_DOUBLING = 4.0, -3.0, -8.0, -4.0, 0.3
+IN_ARTICLE, BESIDE_ARTICLE, IN_BOILERPLATE, IN_NAMED, LINKS, PER_DOUBLING = 4.0, -3.0, -8.0, -4.0, -4.0, 0.3
 #: What it costs to part neighbours, and siblings on top.
 NEIGHBOURS, SIBLINGS = 0.4, 0.6
 
 
+#: The share of the page's unlinked text from which an element named for readers' comments is taken for the page's frame.
+FRAME = 0.9
+
+
 class Block(NamedTuple):
     text: str
     parent: int
     in_article: bool
     boilerplate: bool
     linked: int
+    named: float  # how much a form or a name around it counts, from 0 to 1
+
+
+class _Open(NamedTuple):
+    """An open element, with the numbers of the innermost elements around its text that are forms or have a telling name."""
+
+    tag: str = ""
+    number: int = 0
+    article: bool = False
+    boilerplate: bool = False
+    named: int = 0
+    readers: int = 0
 
 
 class _Blocks(HTMLParser):
@@ -56,18 +74,37 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self.open = [("", 0, False, False, False)]  # tag, number, in article, in boilerplate, among readers' comments
+        self.blocks: list[tuple[str, int, _Open]] = []
+        self.open = [_Open()]
+        self.unlinked = 0
+        self.held = {0: 0}  # unlinked text before each element, and once it is closed, inside
         self.count = self.silent = self.links = self.linked = 0
         self.parts: list[str] = []
 
     def end_block(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            _, parent, article, boilerplate, readers = self.open[-1]
-            self.blocks.append(Block(text, parent, article, boilerplate or readers, self.linked))
+            self.blocks.append((text, self.linked, self.open[-1]))
+            self.unlinked += max(0, len(text) - self.linked)
         self.parts, self.linked = [], 0
 
+    def close_elements(self, depth):
+        for element in self.open[depth:]:
+            self.held[element.number] = self.unlinked - self.held[element.number]
+        del self.open[depth:]
+
+    def rated_blocks(self) -> list[Block]:
+        """The blocks of a page that has been read to its end."""
+        self.end_block()
+        self.close_elements(0)
+        share = {number: held / max(1, self.unlinked) for number, held in self.held.items()}
+        found = []
+        for text, linked, around in self.blocks:
+            readers = around.readers > 0 and share[around.readers] < FRAME
+            named = max(0.0, 1 - 2 * share[around.named]) if around.named else 0.0
+            found.append(Block(text, around.number, around.article and not readers, around.boilerplate or readers, linked, named))
+        return found
+
     def handle_starttag(self, tag, attrs):
         if tag in SILENT:
             self.silent += 1
@@ -81,18 +118,22 @@ class _Blocks(HTMLParser):
             self.end_block()
             if tag == "hr":
                 return
-            if tag == "p" and self.open[-1][0] == "p":
-                self.open.pop()
-            _, _, article, boilerplate, readers = self.open[-1]
+            if tag == "p" and self.open[-1].tag == "p":
+                self.close_elements(-1)
+            _, _, article, boilerplate, named, readers = self.open[-1]
+            self.count += 1
+            self.held[self.count] = self.unlinked
             given = {k: v or "" for k, v in attrs}
             names = set(_NAME.findall(" ".join(given.get(k, "") for k in ("class", "id", "role")).lower()))
-            readers = readers or bool(names & READERS)
-            if tag in ("article", "main") and not readers:
-                article, boilerplate = True, False
+            if names & READERS:
+                readers = self.count
+            if tag in ("article", "main"):
+                article, boilerplate, named = True, False, 0
+            if tag in FORMS or names & BOILERPLATE_NAMES:
+                named = self.count
             hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
-            boilerplate = boilerplate or hidden or tag in BOILERPLATE or (tag == "header" and not article) or bool(names & BOILERPLATE_NAMES)
-            self.count += 1
-            self.open.append((tag, self.count, article, boilerplate, readers))
+            boilerplate = boilerplate or hidden or tag in BOILERPLATE or (tag == "header" and not article)
+            self.open.append(_Open(tag, self.count, article, boilerplate, named, readers))
 
     def handle_startendtag(self, tag, attrs):
         if tag not in SILENT:
@@ -106,8 +147,8 @@ class _Blocks(HTMLParser):
         elif tag in BLOCKS:
             self.end_block()
             for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth][0] == tag:
-                    del self.open[depth:]
+                if self.open[depth].tag == tag:
+                    self.close_elements(depth)
                     break
 
     def handle_data(self, data):
@@ -122,15 +163,15 @@ def blocks_of(html: str) -> list[Block]:
     parser = _Blocks()
     parser.feed(_CUT_OFF.sub("", html))
     parser.close()
-    parser.end_block()
-    return parser.blocks
+    return parser.rated_blocks()
 
 
 def rating(block: Block, page_has_article: bool) -> float:
     """The classifier's log odds that the block is content."""
     words = block.text.count(" ") + 1
-    place = IN_ARTICLE if block.in_article else BESIDE_ARTICLE if page_has_article else 0.0
-    return place + IN_BOILERPLATE * block.boilerplate + LINKS * min(1.0, block.linked / len(block.text)) + PER_DOUBLING * (words.bit_length() - 3)
+    beside = BESIDE_ARTICLE if page_has_article else 0.0
+    place = beside + (IN_ARTICLE - beside) * (1 - block.named) if block.in_article else beside
+    return place + IN_BOILERPLATE * block.boilerplate + IN_NAMED * block.named + LINKS * min(1.0, block.linked / len(block.text)) + PER_DOUBLING * (words.bit_length() - 3)
 
 
 def minimum_cut(gains: list[float], ties: list[dict[int, float]]) -> list[bool]:
@@ -180,7 +221,7 @@ def minimum_cut(gains: list[float], ties: list[dict[int, float]]) -> list[bool]:
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for null and for pages without any."""
     blocks = blocks_of(html or "")
-    has_article = any(b.in_article and not b.boilerplate for b in blocks)
+    has_article = any(b.in_article and not b.boilerplate and b.named < 0.5 for b in blocks)
     ties: list[dict[int, float]] = [{} for _ in blocks]
     last_child: dict[int, int] = {}
     for i, block in enumerate(blocks):

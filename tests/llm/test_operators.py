@@ -235,6 +235,13 @@ def test_article_is_cut_out_of_a_page():
     assert main_text.main_text("<p>Plain words without any article element around them</p>").startswith("Plain")
 
 
+@pytest.mark.parametrize("frame", ["<form action=x>{}</form>", "<div class=has-sidebar>{}</div>", "<div class=comments-open><div id=no-search>{}</div></div>"])
+def test_names_and_forms_around_the_whole_page_drop_nothing(frame):
+    story = [_prose(random.Random(13 + i), WORDS, n) for i, n in enumerate((60, 40, 5, 35))]
+    page = "<body><nav><a href=x>Home</a></nav>" + frame.format("".join(f"<p>{p}</p>" for p in story) + "<div class=newsletter>Get our letter</div>")
+    assert main_text.main_text(page) == "\n".join(story)
+
+
 def test_cheapest_cut_matches_trying_every_labelling():
     rng = random.Random(10)
     for _ in range(200):
