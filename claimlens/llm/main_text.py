@@ -20,7 +20,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as such.
-SILENT = frozenset("head script style noscript template textarea select button svg math iframe object canvas audio video".split())
+SILENT = frozenset("head title script style noscript template textarea select button svg annotation annotation-xml iframe object canvas audio video".split())
+#: Silent elements that hold running text only, and the elements that end them where their end tag is missing.
+SILENT_RUNS = frozenset("title textarea select button".split())
+ENDS_RUN = frozenset("article aside blockquote dl footer form h1 h2 h3 h4 h5 h6 header main nav ol p pre section table ul".split())
+#: What a head holds; anything else ends it.
+IN_HEAD = frozenset("title meta link base basefont bgsound script style noscript template".split())
 #: Elements that end a block; all others are part of the running text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -67,6 +72,7 @@ class _Open(NamedTuple):
     boilerplate: bool = False
     named: int = 0
     readers: int = 0
+    silent: bool = False
 
 
 class _Blocks(HTMLParser):
@@ -78,7 +84,7 @@ class _Blocks(HTMLParser):
         self.open = [_Open()]
         self.unlinked = 0
         self.held = {0: 0}  # unlinked text before each element, and once it is closed, inside
-        self.count = self.silent = self.links = self.linked = 0
+        self.count = self.links = self.linked = 0
         self.parts: list[str] = []
 
     def end_block(self):
@@ -90,6 +96,8 @@ class _Blocks(HTMLParser):
 
     def close_elements(self, depth):
         for element in self.open[depth:]:
+            if element.tag in SILENT:
+                continue
             self.held[element.number] = self.unlinked - self.held[element.number]
         del self.open[depth:]
 
@@ -106,11 +114,13 @@ class _Blocks(HTMLParser):
         return found
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self.close_elements(next((i for i, element in enumerate(self.open) if element.silent), len(self.open)))
+        while self.open[-1].tag in SILENT_RUNS and tag in ENDS_RUN or self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_elements(-1)
         if tag in SILENT:
-            self.silent += 1
-        elif self.silent and tag == "body":
-            self.silent = 0
-        if tag == "a":
+            self.open.append(self.open[-1]._replace(tag=tag, silent=True))
+        elif tag == "a":
             self.links = 1
         elif tag in ("br", "img", "hr", "wbr") and tag not in BLOCKS:
             self.parts.append(" ")
@@ -120,7 +130,7 @@ class _Blocks(HTMLParser):
                 return
             if tag == "p" and self.open[-1].tag == "p":
                 self.close_elements(-1)
-            _, _, article, boilerplate, named, readers = self.open[-1]
+            _, _, article, boilerplate, named, readers, silent = self.open[-1]
             self.count += 1
             self.held[self.count] = self.unlinked
             given = {k: v or "" for k, v in attrs}
@@ -133,26 +143,27 @@ class _Blocks(HTMLParser):
                 named = self.count
             hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
             boilerplate = boilerplate or hidden or tag in BOILERPLATE or (tag == "header" and not article)
-            self.open.append(_Open(tag, self.count, article, boilerplate, named, readers))
+            self.open.append(_Open(tag, self.count, article, boilerplate, named, readers, silent))
 
     def handle_startendtag(self, tag, attrs):
         if tag not in SILENT:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
-        elif tag == "a":
+        if tag == "a":
             self.links = 0
-        elif tag in BLOCKS:
-            self.end_block()
+        elif tag in BLOCKS or tag in SILENT:
+            if tag in BLOCKS:
+                self.end_block()
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth].tag == tag:
                     self.close_elements(depth)
                     break
 
     def handle_data(self, data):
-        if not self.silent:
+        if self.open[-1].tag == "head" and data.strip():
+            self.close_elements(-1)
+        if not self.open[-1].silent:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)

@@ -242,6 +242,23 @@ def test_names_and_forms_around_the_whole_page_drop_nothing(frame):
     assert main_text.main_text(page) == "\n".join(story)
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><title>T</title><meta charset=utf-8>",
+        "<title>T</title>",
+        "<head><title>T</title></head><body><button>Menu",
+        "<body><div><select><option>One<option>Two</div>",
+        "<body><div><object data=x><canvas></div>",
+        "<head><noscript><body>",
+    ],
+)
+def test_unclosed_silent_elements_end_where_their_surroundings_do(start):
+    story = [_prose(random.Random(17 + i), WORDS, 40) for i in range(3)]
+    page = start + "".join(f"<p>{p} <math><mi>x</mi></math><svg><text>Logo</text></svg>" for p in story)
+    assert main_text.main_text(page) == "\n".join(f"{p} x" for p in story)
+
+
 def test_cheapest_cut_matches_trying_every_labelling():
     rng = random.Random(10)
     for _ in range(200):
