@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The twelve CSV fields of a claim-frequency extract, in the documented order.
@@ -48,14 +47,11 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     NULL there.  No schema is inferred: typing is a separate, explicit step so
     malformed text is seen and counted instead of being guessed away.
     """
-    start = F.decode(F.substring("content", 1, 1 << 16), "UTF-8")
-    headers = (
-        spark.read.format("binaryFile").load(path)
-        .select("path", F.regexp_replace(F.substring_index(start, "\n", 1), "^\ufeff|\r$", "").alias("header"))
-        .groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header").collect()
-    )
     reader = spark.read.option("header", True).option("inferSchema", False)
-    parts = [reader.csv(r["paths"]) for r in headers if r["header"]]
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(path).select("path").orderBy("path").collect():
+        files.setdefault(tuple(reader.csv(row["path"]).columns), []).append(row["path"])
+    parts = [reader.csv(paths) for columns, paths in sorted(files.items()) if columns]
     if not parts:
         return reader.csv(path)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -13,6 +13,19 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert got == {("1", "0", "R9"), ("2", None, "R1"), ("3", "1", "R4")}
 
 
+def test_csv_files_of_any_size_and_with_a_blank_first_line_are_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("IDpol,ClaimNb\n1,0\n")
+    (tmp_path / "b.csv").write_text("\nClaimNb,IDpol\n1,2\n")
+    (tmp_path / "c.csv").write_text("")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, 10)  # files longer than this can't be loaded as one value
+    try:
+        got = {tuple(r) for r in csv_scan(spark, str(tmp_path)).select("IDpol", "ClaimNb").collect()}
+    finally:
+        spark.conf.unset(limit)
+    assert got == {("1", "0"), ("2", "1")}
+
+
 def test_distinct_estimates_are_exact_when_small_and_close_when_large(spark):
     rows = spark.range(40_000).selectExpr(*[f"cast(id % {100 if c != 'IDpol' else 40_000} as string) AS {c}" for c in FEED_COLUMNS])
     got = {r["column_name"]: r["approx_distinct"] for r in feed.approx_distinct_raw_values(rows).collect()}
