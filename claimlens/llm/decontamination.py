@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.text_arrays import MARKS, SortedTable, in_slices, joined_bytes, mix, prefix_sums, span_hashes, words_of
+from claimlens.llm.text_arrays import MARKS, SPACES, SortedTable, in_slices, joined_bytes, mix, prefix_sums, span_hashes, words_of
 
 _ODD = np.uint64(0xA24BAED4963EE407)
 #: Windows filtered at a time, and words of windows embedded at a time.
@@ -35,16 +35,55 @@ _WINDOWS, _WORDS = 20_000, 1_200_000
 _COPIES = 1000
 
 
+#: First and last letters of scripts written without spaces: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3041, 0x30FA), (0x30FC, 0x30FF)]
+_UNSPACED += [(0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+#: First and last of their spaces and punctuation marks.
+_WIDE_MARKS = [(0x3000, 0x3004), (0x3008, 0x3020), (0x3030, 0x3030), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+
+
+def _within(points: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
+    """Whether each code point is in one of the rising ``ranges``."""
+    edges = np.array(ranges) + [0, 1]
+    return np.searchsorted(edges.ravel(), points, "right") % 2 == 1
+
+
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words; in scripts without spaces every character is one."""
+    lead = np.flatnonzero(data >= 0xE0)
+    size = 3 + (data[lead] >= 0xF0)
+    points = data[lead].astype(np.int64) & np.where(size == 3, 0x0F, 0x07)
+    for step in range(1, 4):
+        points = np.where(step < size, points << 6 | data[np.minimum(lead + step, len(data) - 1)] & 0x3F, points)
+    letters, marks = _within(points, _UNSPACED), lead[_within(points, _WIDE_MARKS)]
+    if not letters.any() and not len(marks):
+        return words_of(data)
+    inside, cut = np.concatenate([[False], ~SPACES[data], [False]]), np.zeros(len(data) + 1, bool)
+    for step in range(1, 4):
+        inside[marks + step] = False
+    cut[lead[letters]] = cut[(lead + size)[letters]] = True
+    return np.flatnonzero(inside[1:] & (cut | ~inside[:-1])), np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words, lower-cased and without punctuation, and where each text's begin."""
     data, offsets = joined_bytes(pc.utf8_lower(texts))
     kept = ~MARKS[data]
     bounds = np.concatenate([[0], np.cumsum(kept)])[offsets]
     data = data[kept]
-    starts, ends = words_of(data)
+    starts, ends = _words(data)
     return span_hashes(prefix_sums(data), starts, ends), np.searchsorted(starts, bounds)
 
 
+def _run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` words."""
+    n = max(0, len(words) - length + 1)
+    keys = np.full(n, length, np.uint64)
+    for step in range(length):
+        keys = mix(keys * _ODD + words[step : step + n])
+    return keys
+
+
 def _pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1]) + words[1:]
 
@@ -111,8 +150,17 @@ class ItemIndex:
     walks: np.ndarray  # by length
     bands: int
     places: int
+    phrases: list[np.ndarray]  # numbered after the items, and only found word for word
 
     def __post_init__(self):
+        self.phrases_by_length = {}
+        for n in {len(p) for p in self.phrases}:
+            owners = np.array([i for i, p in enumerate(self.phrases) if len(p) == n])
+            keys = np.concatenate([_run_keys(self.phrases[i], n) for i in owners])
+            order = np.argsort(keys)
+            self.phrases_by_length[n] = keys[order], owners[order] + len(self.items)
+        if not self.items:
+            return
         self.lengths = np.array([len(w) for w in self.items])
         words, ends = np.concatenate(self.items), np.cumsum(self.lengths)
         rising = np.argsort(self.lengths, kind="stable")
@@ -185,9 +233,21 @@ class ItemIndex:
         words = np.concatenate([np.zeros(0, np.uint64), *(w for w, _ in texts)])
         bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *(np.diff(b) for _, b in texts)]))])
         best: list[dict[int, int]] = [{} for _ in range(len(bounds) - 1)]
-        if len(words) > 1:
+        if self.items and len(words) > 1:
             self._search(words, bounds, best)
-        return [[{"item": i, "edits": e, "similarity": 1 - e / len(self.items[i])} for i, e in sorted(b.items())] for b in best]
+        self._search_phrases(words, bounds, best)
+        return [[{"item": i, "edits": e, "similarity": 1 - e / len(self.items[i]) if e else 1.0} for i, e in sorted(b.items())] for b in best]
+
+    def _search_phrases(self, words: np.ndarray, bounds: np.ndarray, best: list[dict[int, int]]) -> None:
+        for length, (known, owners) in self.phrases_by_length.items():
+            keys = _run_keys(words, length)
+            low = np.searchsorted(known, keys)
+            start = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == keys)
+            text = np.searchsorted(bounds, start, "right") - 1
+            whole = start + length <= bounds[text + 1]
+            for t, first in np.unique(np.stack([text[whole], low[start[whole]]], axis=1), axis=0).tolist():
+                for item in owners[first : np.searchsorted(known, known[first], "right")].tolist():
+                    best[t][item] = 0
 
     def _search(self, words: np.ndarray, bounds: np.ndarray, best: list[dict[int, int]]) -> None:
         pair = self.pairs.find(_pairs(words)).astype(np.int64)
@@ -262,13 +322,15 @@ def _walks_by_length(items: list[np.ndarray], *options) -> np.ndarray:
 
 
 def build_index(texts: list[str], edits: float = 0.2, recall: float = 0.99, min_words: int = 5, bands: int = 8, places: int = 2) -> tuple[ItemIndex | None, list[int]]:
-    """An index of the texts that have at least ``min_words`` words, and which these are."""
+    """An index of the texts that have any words, and which these are; below ``min_words``, only exact copies are found."""
     words, bounds = word_hashes(pa.array(texts, pa.string()))
-    long_enough = [i for i in range(len(texts)) if bounds[i + 1] - bounds[i] >= min_words]
-    items = [words[bounds[i] : bounds[i + 1]] for i in long_enough]
-    if not items:
+    counts = np.diff(bounds)
+    long_enough, short = np.flatnonzero(counts >= max(2, min_words)).tolist(), np.flatnonzero((counts > 0) & (counts < max(2, min_words))).tolist()
+    items, phrases = ([words[bounds[i] : bounds[i + 1]] for i in which] for which in (long_enough, short))
+    if not items and not phrases:
         return None, []
-    return ItemIndex(items, edits, _walks_by_length(items, edits, recall, bands, places), bands, places), long_enough
+    walks = _walks_by_length(items, edits, recall, bands, places) if items else np.zeros(0, np.int64)
+    return ItemIndex(items, edits, walks, bands, places, phrases), long_enough + short
 
 
 def _held_items(index: ItemIndex, text: Column) -> Column:
@@ -307,8 +369,8 @@ def find_leaks(
     """One row for each document and benchmark item that it holds: both keys, ``edits``, ``similarity``.
 
     An item is held if some run of the document's words is within ``edits`` (0.2) times the item's
-    length in word edits; case and punctuation don't count.  Items of fewer than ``min_words`` (5) words
-    are not searched for, as any text may hold them by chance.  ``recall`` (0.99) is the probability to
+    length in word edits; case and punctuation don't count, and in scripts without spaces every character
+    is a word.  Items of fewer than ``min_words`` (5) words are held only word for word.  ``recall`` (0.99) is the probability to
     find an item edited as much as allowed; exact copies are always found.
 
     The benchmark is read in blocks of ``items_per_block``, and the documents once for each block.

@@ -127,6 +127,16 @@ def test_long_items_are_found_as_surely_as_short_ones():
     assert sum(1000 + i in [h["item"] for h in held] for i, held in enumerate(found)) >= 49
 
 
+def test_short_items_and_scripts_without_spaces_are_searched():
+    items = ["Who wrote it?", "光合作用是植物利用光能制造养分的过程吗？", "水是什么？", "ประเทศไทยมีกี่จังหวัด", "it", "", "WHO wrote it"]
+    texts = ["Tell me: who wrote it, and when", "who wrote", "it", "答：光合作用是植物利用光制造养分的过程。水，是什么", "เขาถามว่าประเทศไทยมีกี่จังหวัดในปีนี้", None, "𠀀 wrote it who"]
+    index, which = decontamination.build_index(items)
+    found = index.search([decontamination.word_hashes(pa.array(texts))])
+    assert [sorted((which[h["item"]], h["edits"]) for h in held) for held in found] == [[(0, 0), (4, 0), (6, 0)], [], [(4, 0)], [(1, 2), (2, 0)], [(3, 0)], [], [(4, 0)]]
+    only_short, _ = decontamination.build_index(["水"])
+    assert [len(held) for held in only_short.search([decontamination.word_hashes(pa.array(["", "a水b", "a"]))])] == [0, 1, 0]
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     rng = random.Random(5)
     other = [w[::-1] + "ø" for w in WORDS]
