@@ -9,11 +9,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Parts in which the rows of one value are ranked before the best of each are ranked together.
+_PARTS = 32
+
+
 def remainder(key: str, folds: int) -> Column:
     """The row's fold: the CRC-32 of the key as text, modulo ``folds``; null keys have none."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def _last_hashes(ranked: DataFrame, limit: int) -> DataFrame:
+    """For each ``v`` the greatest of its ``limit`` smallest ``h``; no task sorts all rows of a common value."""
+    ranked = ranked.withColumn("part", F.pmod("h", F.lit(_PARTS)))
+    for groups in (["v", "part"], ["v"]):
+        ranked = ranked.withColumn("n", F.row_number().over(Window.partitionBy(*groups).orderBy("h"))).where(F.col("n") <= limit)
+    return ranked.groupBy("v").agg(F.max("h").alias("h"))
+
+
 def bounded_sample(rows: DataFrame, key: str, by: str, limit: int) -> DataFrame:
     """The ``limit`` rows of each value of ``by`` whose hashed ``key`` is smallest, with whole texts.
 
@@ -22,13 +34,7 @@ def bounded_sample(rows: DataFrame, key: str, by: str, limit: int) -> DataFrame:
     """
     order = F.xxhash64(F.lit("sample"), F.col(key))
     ranked = rows.where(F.col(key).isNotNull() & F.col(by).isNotNull()).select(F.col(by).alias("v"), order.alias("h"))
-    last = (
-        ranked.withColumn("n", F.row_number().over(Window.partitionBy("v").orderBy("h")))
-        .where(F.col("n") <= limit)
-        .groupBy("v")
-        .agg(F.max("h").alias("h"))
-        .collect()
-    )
+    last = _last_hashes(ranked, limit).collect()
     chosen = [(F.col(by) == F.lit(r["v"])) & (order <= F.lit(r["h"])) for r in last]
     return rows.where(reduce(lambda a, b: a | b, chosen, F.lit(False)))
 

@@ -17,7 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, exact_dedup, language_id, main_text, pieces, quality, repeats, simhash, toxicity, url_rules
+from claimlens.llm import decontamination, exact_dedup, language_id, main_text, pieces, quality, repeats, sampling, simhash, toxicity, url_rules
 from claimlens.llm.components import components
 from claimlens.llm.url_rules import Rule
 
@@ -137,6 +137,15 @@ def test_short_items_and_scripts_without_spaces_are_searched():
     assert [len(held) for held in only_short.search([decontamination.word_hashes(pa.array(["", "a水b", "a"]))])] == [0, 1, 0]
 
 
+def test_smallest_hashes_are_found_without_sorting_a_value_in_one_task(spark):
+    rng = random.Random(19)
+    rows = [(rng.choice("aaaaab"), rng.randint(-(10**6), 10**6)) for _ in range(5000)] + [("c", 1)]
+    last = sampling._last_hashes(spark.createDataFrame(rows, "v string, h long"), 1500)
+    assert {r["v"]: r["h"] for r in last.collect()} == {v: sorted(h for w, h in rows if w == v)[:1500][-1] for v in "abc"}
+    first_exchange = re.findall(r"hashpartitioning\((.*?), \d+\)", last._jdf.queryExecution().executedPlan().toString())[-1]
+    assert "part#" in first_exchange
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     rng = random.Random(5)
     other = [w[::-1] + "ø" for w in WORDS]
