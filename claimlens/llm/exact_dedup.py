@@ -8,6 +8,7 @@ compared with everything seen before.
 
 A digest alone doesn't decide.  Where it was seen before, the whole texts are compared: the smallest
 and the largest text of a digest must be the same bytes, else its rows are grouped by their texts.
+Texts of earlier runs are not read again; with them the digest decides.
 """
 
 from __future__ import annotations
