@@ -1,11 +1,11 @@
 """Reading policy tables and raw extracts, and writing results."""
 
+from claimlens.sources.extracts import MissingColumnError, csv_scan
 from claimlens.sources.tables import (
     FEED_COLUMNS,
     FEED_NUMERIC_COLUMNS,
     FEED_SCHEMA,
     FEED_TEXT_COLUMNS,
-    csv_scan,
     read_table,
 )
 from claimlens.sources.sinks import write_results, write_and_read_back
@@ -15,6 +15,7 @@ __all__ = [
     "FEED_NUMERIC_COLUMNS",
     "FEED_SCHEMA",
     "FEED_TEXT_COLUMNS",
+    "MissingColumnError",
     "csv_scan",
     "read_table",
     "write_and_read_back",

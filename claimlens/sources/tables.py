@@ -7,8 +7,6 @@ column order inside a file never matters.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,21 +35,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet table by name from ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered extract CSVs by column name, every field a string; empty fields are NULL.
-
-    Files may list their columns in any order: those with the same header are
-    read together and all are united by name.  A column that some files lack is
-    NULL there.  No schema is inferred: typing is a separate, explicit step so
-    malformed text is seen and counted instead of being guessed away.
-    """
-    reader = spark.read.option("header", True).option("inferSchema", False)
-    files: dict[tuple[str, ...], list[str]] = {}
-    for row in spark.read.format("binaryFile").load(path).select("path").orderBy("path").collect():
-        files.setdefault(tuple(reader.csv(row["path"]).columns), []).append(row["path"])
-    parts = [reader.csv(paths) for columns, paths in sorted(files.items()) if columns]
-    if not parts:
-        return reader.csv(path)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
