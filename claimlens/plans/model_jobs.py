@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import preset
-from claimlens.operators import feed, resample
+from claimlens.operators import feed, resample, tariff
 from claimlens.operators.models import (
     FittedModel,
     coefficients_frame,
@@ -259,6 +259,16 @@ def optimality_check(spark: SparkSession, base_dir: str, reg_param: float = pres
         prep.release()
 
 
+def tariff_relativities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tariff: a base claim rate per year insured and one multiplier per rating factor level."""
+    return tariff.relativities(read_table(spark, base_dir, "policy_years"))
+
+
+def feature_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much worse claim frequency is explained without each rating factor, and whether chance explains it."""
+    return tariff.significance(read_table(spark, base_dir, "policy_years"))
+
+
 def tuned_models(spark: SparkSession, base_dir: str) -> list[FittedModel]:
     """The five tuned and refitted models, trained once for each content of ``policy_years`` and stored."""
     policies = read_table(spark, base_dir, "policy_years")
