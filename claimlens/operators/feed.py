@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens import preset
-from claimlens.functions import is_malformed_number, parse_number, parse_whole
+from claimlens.functions import is_malformed_number, parse_number, parse_whole, utc_date
 from claimlens.operators.ranking import rank_within_groups
 from claimlens.sources.tables import FEED_COLUMNS, FEED_NUMERIC_COLUMNS, FEED_TEXT_COLUMNS
 
@@ -521,3 +521,79 @@ def line_is_bad() -> Column:
     for c in FEED_COLUMNS:
         bad = flags[c] if bad is None else bad | flags[c]
     return bad
+
+
+def ultimate_claims(lines: DataFrame) -> DataFrame:
+    """Per month of first appearance: policies, claims so far, and the claims that they will end up with.
+
+    ``lines`` are those of :func:`listed_lines`; lines without a valid claim count are left out.  A
+    policy's count at some age is that of its newest line so far.  The growth from one age to the next
+    is that of all months old enough to show it, and a month's factor chains the growth still ahead.
+
+    Each policy is first reduced to the changes of its count by month, so what follows has one row for
+    each pair of months.
+    """
+    month = F.year(utc_date("as_of")) * 12 + F.month(utc_date("as_of")) - 1
+    counts = (
+        lines.where("claim_nb >= 0")
+        .groupBy("policy_id", month.alias("month"))
+        .agg(F.max_by("claim_nb", recency()).alias("claims"))
+    )
+    own = Window.partitionBy("policy_id").orderBy("month")
+    changes = counts.select(
+        F.first("month").over(own).alias("origin"), "month",
+        (F.col("claims") - F.coalesce(F.lag("claims").over(own), F.lit(0.0))).alias("change"),
+    )
+    cells = changes.groupBy("origin", "month").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("month") == F.col("origin")).alias("policies")
+    )
+    months = cells.groupBy("origin").agg(F.sum("policies").alias("policies"), F.max("month").alias("last"))
+    months = months.withColumn("last", F.max("last").over(Window.partitionBy(F.lit(1))))
+    months = months.select("origin", "policies", F.explode(F.sequence("origin", "last")).alias("month"))
+    so_far = Window.partitionBy("origin").orderBy("month")
+    triangle = months.join(cells.drop("policies"), ["origin", "month"], "left").select(
+        "origin", "policies", (F.col("month") - F.col("origin")).alias("age"), F.sum("change").over(so_far).alias("claims")
+    )
+    triangle = triangle.withColumn("following", F.lead("claims").over(Window.partitionBy("origin").orderBy("age")))
+    growth = triangle.where("following IS NOT NULL").groupBy("age").agg(
+        F.when(F.sum("claims") == 0, 1.0).otherwise(F.sum("following") / F.nullif(F.sum("claims"), F.lit(0.0))).alias("growth")
+    )
+    ahead = growth.select("age", F.product("growth").over(Window.orderBy(F.desc("age"))).alias("ahead"))
+    factor = F.coalesce("ahead", F.lit(1.0))
+    return triangle.where("following IS NULL").join(ahead, "age", "left").select(
+        F.make_date((F.col("origin") / 12).cast("int"), F.col("origin") % 12 + 1, F.lit(1)).alias("origin_month"),
+        F.col("age").cast("int").alias("age"), "policies", F.col("claims").alias("reported_claims"),
+        factor.alias("factor"), (F.col("claims") * factor).alias("ultimate_claims"),
+    )
+
+
+def reconcile(master: DataFrame, table: DataFrame) -> DataFrame:
+    """Every policy and field in which ``master`` and the typed ``table`` differ; no rows if they agree.
+
+    NULL differs from a value but not from NULL.  A policy on one side only gives one row, named
+    ``policy_id``.
+    """
+    m, t = master.select(F.struct("*").alias("m")), table.select(F.struct(*TYPED_COLUMNS).alias("t"))
+    both = m.join(t, F.col("m.policy_id") == F.col("t.policy_id"), "full")
+    number, text = F.lit(None).cast("double"), F.lit(None).cast("string")
+
+    def entry(name: str, status: str, is_text: bool = False, valued: bool = True) -> Column:
+        values = [F.col(f"{side}.{name}").cast("string" if is_text else "double") if valued else None for side in "mt"]
+        numbers = [number, number] if is_text or not valued else values
+        texts = values if is_text and valued else [text, text]
+        named = zip(("master_number", "table_number", "master_text", "table_text"), numbers + texts, strict=True)
+        return F.struct(F.lit(name).alias("field_name"), F.lit(status).alias("status"), *[v.alias(n) for n, v in named])
+
+    texts = {TYPED_NAME[c] for c in FEED_TEXT_COLUMNS}
+    fields = [
+        F.when(~F.col(f"m.{c}").eqNullSafe(F.col(f"t.{c}")), entry(c, "different", c in texts))
+        for c in TYPED_COLUMNS if c != "policy_id"
+    ]
+    found = (
+        F.when(F.col("m").isNull(), F.array(entry("policy_id", "not_in_master", valued=False)))
+        .when(F.col("t").isNull(), F.array(entry("policy_id", "not_in_table", valued=False)))
+        .otherwise(F.array_compact(F.array(*fields)))
+    )
+    return both.select(F.coalesce("m.policy_id", "t.policy_id").alias("policy_id"), "m.file_name", "m.line_no", F.explode(found).alias("e")).select(
+        "policy_id", "e.*", "file_name", "line_no"
+    )

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.distributions import area_under_curve
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -27,18 +29,6 @@ def accuracy_expr(label: Column | str, prediction: Column | str) -> Column:
     return F.avg((_col(label) == _col(prediction)).cast("double"))
 
 
-def rmse(scored: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
-    """(by..., n, rmse) over rows with a non-NULL prediction."""
-    rows = scored.filter(F.col(prediction).isNotNull())
-    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), rmse_expr(label, prediction).alias("rmse"))
-
-
-def accuracy(scored: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
-    """(by..., n, accuracy) over rows with a non-NULL prediction."""
-    rows = scored.filter(F.col(prediction).isNotNull())
-    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), accuracy_expr(label, prediction).alias("accuracy"))
-
-
 def confusion(scored: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """tp, fp, tn, fn and the predicted-positive rate; positive means 1.0."""
     rows = scored.filter(F.col(prediction).isNotNull())
@@ -53,3 +43,21 @@ def confusion(scored: DataFrame, label: str, prediction: str, by: Sequence[str]
     )
     total = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
     return counts.withColumn("predicted_positive_rate", (F.col("tp") + F.col("fp")) / total)
+
+
+def discrimination(scored: DataFrame) -> DataFrame:
+    """How well probabilities tell two classes apart, per model and split.
+
+    ``scored`` has ``model``, ``split`` ('train' or 'test'), the class ``claim`` and its probability
+    ``p``.  The base loss is that of the train rows' share of claims as everyone's probability.
+    """
+    group = ["model", "split"]
+    base = scored.where("split = 'train'").groupBy("model").agg(F.avg(F.col("claim").cast("int")).alias("base"))
+    sums = scored.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("claim").alias("positives"),
+        F.avg(-F.log(F.when(F.col("claim"), F.col("p")).otherwise(1 - F.col("p")))).alias("log_loss"),
+    )
+    share = F.col("positives") / F.col("n")
+    base_loss = -(F.when(share > 0, share * F.log("base")).otherwise(0.0) + F.when(share < 1, (1 - share) * F.log(1 - F.col("base"))).otherwise(0.0))
+    auc = area_under_curve(scored, group, "p", F.col("claim"))
+    return sums.join(auc, group).join(base, "model", "left").select(*group, "n", "positives", "auc", "log_loss", base_loss.alias("base_log_loss"))

@@ -8,7 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators import feed
+from claimlens import preset
+from claimlens.operators import drift, feed
 from claimlens.runtime import job_dir, spread
 from claimlens.sources import FEED_SCHEMA, read_table, write_and_read_back, write_results
 from claimlens.sources.versioned import commit_version, latest_version, read_version
@@ -178,6 +179,70 @@ FROM ({_LISTED_LINES_SQL})
 WINDOW w AS (PARTITION BY policy_id ORDER BY as_of, sent_at, line_no, file_name)
 """
 
+ULTIMATE_CLAIMS_PROJECTION_SQL = f"""
+WITH lines AS (
+  SELECT *, datediff('month', DATE '1970-01-01', as_of::DATE) AS m FROM ({_LISTED_LINES_SQL}) WHERE claim_nb >= 0),
+aged AS (SELECT *, min(m) OVER (PARTITION BY policy_id) AS o, max(m) OVER () AS v FROM lines),
+cells AS (
+  SELECT o, a, sum(newest) AS c, count(*) AS policies
+  FROM (
+    SELECT o, a, policy_id, arg_max(claim_nb, (as_of, sent_at, line_no, file_name)) AS newest
+    FROM (SELECT *, unnest(range(m - o, v - o + 1)) AS a FROM aged) GROUP BY o, a, policy_id)
+  GROUP BY o, a),
+growth AS (
+  SELECT x.a, CASE WHEN sum(x.c) = 0 THEN 1 ELSE sum(y.c) / sum(x.c) END AS f
+  FROM cells x JOIN cells y ON x.o = y.o AND y.a = x.a + 1 GROUP BY x.a),
+latest AS (SELECT * FROM cells QUALIFY a = max(a) OVER (PARTITION BY o)),
+chained AS (SELECT l.*, coalesce((SELECT product(f) FROM growth g WHERE g.a >= l.a), 1) AS factor FROM latest l)
+SELECT (DATE '1970-01-01' + to_months(o::INT))::DATE AS origin_month, a::INT AS age, policies, c AS reported_claims,
+       factor, c * factor AS ultimate_claims
+FROM chained
+"""
+
+_NUMERIC_COLUMNS = ("claim_nb", "exposure", "veh_power", "veh_age", "driv_age", "bonus_malus", "density")
+
+
+def _difference_sql(field: str) -> str:
+    """Policies on both sides whose ``field`` differs."""
+    numbers = f"m.{field}, t.{field}, NULL, NULL" if field in _NUMERIC_COLUMNS else f"NULL, NULL, m.{field}, t.{field}"
+    return f"""SELECT policy_id, '{field}', 'different', {numbers}, file_name, line_no
+FROM m JOIN policy_years t USING (policy_id) WHERE m.{field} IS DISTINCT FROM t.{field}"""
+
+
+MASTER_RECONCILIATION_SQL = f"""
+WITH m AS ({UPSERT_POLICY_MASTER_SQL.replace("policy_feed", "book_feed").replace("feed_files", "book_files")})
+SELECT policy_id, 'policy_id' AS field_name, 'not_in_master' AS status, NULL::DOUBLE AS master_number,
+       NULL::DOUBLE AS table_number, NULL::VARCHAR AS master_text, NULL::VARCHAR AS table_text,
+       NULL::VARCHAR AS file_name, NULL::BIGINT AS line_no
+FROM policy_years t WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.policy_id = t.policy_id)
+UNION ALL
+SELECT policy_id, 'policy_id', 'not_in_table', NULL, NULL, NULL, NULL, file_name, line_no
+FROM m WHERE NOT EXISTS (SELECT 1 FROM policy_years t WHERE m.policy_id = t.policy_id)
+UNION ALL {" UNION ALL ".join(_difference_sql(c) for c in _TYPED_COLUMNS if c != "policy_id")}
+"""
+
+
+def _drift_sql(feature: str) -> str:
+    """One feature's drift between policy_years and the master ``book``."""
+    gap = "max(abs(olds - news))" if feature in preset.NUMERIC_FEATURES else "sum(abs(old_share - new_share)) / 2"
+    return f"""
+SELECT '{feature}' AS feature_name, (SELECT count({feature}) FROM policy_years) AS training_rows,
+       (SELECT count({feature}) FROM book) AS book_rows,
+       (SELECT 1 - count({feature}) / count(*) FROM book) AS book_missing, {gap} AS drift
+FROM (
+  SELECT *, sum(old_share) OVER (ORDER BY v) AS olds, sum(new_share) OVER (ORDER BY v) AS news
+  FROM (
+    SELECT v, count(*) FILTER (WHERE NOT new) / sum(count(*) FILTER (WHERE NOT new)) OVER () AS old_share,
+           count(*) FILTER (WHERE new) / sum(count(*) FILTER (WHERE new)) OVER () AS new_share
+    FROM (SELECT {feature} AS v, false AS new FROM policy_years UNION ALL SELECT {feature}, true FROM book)
+    WHERE v IS NOT NULL GROUP BY v))"""
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH book AS ({UPSERT_POLICY_MASTER_SQL})
+{" UNION ALL ".join(map(_drift_sql, (*preset.NUMERIC_FEATURES, *preset.CATEGORICAL_FEATURES)))}
+"""
+
 LATE_EXTRACT_REPORT_SQL = f"""
 WITH late AS (
   SELECT * FROM (
@@ -221,14 +286,14 @@ GROUP BY column_name, level
 """
 
 
-def read_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_feed_lines(spark: SparkSession, base_dir: str, table: str = "policy_feed") -> DataFrame:
     """Extract lines with the explicit all-string schema, columns taken by name.
 
     A feed read as fewer partitions than cores is spread on the line key,
     which is also the key copies are collapsed on, so that aggregate needs no
     shuffle of its own.
     """
-    raw = read_table(spark, base_dir, "policy_feed")
+    raw = read_table(spark, base_dir, table)
     return spread(raw.select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields]), *feed.LINE_KEY)
 
 
@@ -333,6 +398,32 @@ def upsert_policy_master(spark: SparkSession, base_dir: str, out_dir: str | None
     return merge_into_master(spark, root, typed, _files(spark, base_dir)).select(*MASTER_OUTPUT)
 
 
+def _listed(spark: SparkSession, base_dir: str, lines: str = "policy_feed", files: str = "feed_files") -> DataFrame:
+    """Typed lines of the listed extract files."""
+    return feed.listed_lines(feed.ingest(read_feed_lines(spark, base_dir, lines)), read_table(spark, base_dir, files))
+
+
+def policy_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current policy book: each policy's newest extract line, not stored."""
+    return feed.master_from_lines(_listed(spark, base_dir))
+
+
+def ultimate_claims_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many claims each month's new policies will end up with, from how earlier counts grew."""
+    return feed.ultimate_claims(_listed(spark, base_dir))
+
+
+def master_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the typed policy table differs from the master built from its own extracts."""
+    master = feed.master_from_lines(_listed(spark, base_dir, "book_feed", "book_files"))
+    return feed.reconcile(master, read_table(spark, base_dir, "policy_years"))
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the current policy book has moved from the training table in each model feature."""
+    return drift.feature_drift(read_table(spark, base_dir, "policy_years"), policy_book(spark, base_dir))
+
+
 def policy_master_as_of(spark: SparkSession, base_dir: str, moment: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The policy master as it stood at ``moment``, from files delivered by then."""
     typed = feed.ingest(read_feed_lines(spark, base_dir))

@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators import logs
+from claimlens.operators import drift, logs
 from claimlens.operators.tuning import choose_best
 from claimlens.runtime import job_dir
 from claimlens.sources import read_table, write_and_read_back, write_results
@@ -193,6 +193,29 @@ GROUP BY 1, model, reg_param
 """
 
 
+SCORE_DRIFT_BY_MONTH_SQL = """
+WITH months AS (SELECT run_id, date_trunc('month', max(logged_at))::DATE AS month FROM tuning_log GROUP BY run_id),
+scored AS (
+  SELECT * FROM (SELECT DISTINCT * FROM score_log) JOIN months USING (run_id)
+  WHERE split = 'test' AND prediction IS NOT NULL),
+by_month AS (
+  SELECT model, month, count(DISTINCT run_id) AS runs, count(*) AS n, avg(label) AS mean_label,
+         avg(prediction) AS mean_prediction, lag(month) OVER (PARTITION BY model ORDER BY month) AS earlier
+  FROM scored GROUP BY model, month),
+points AS (
+  SELECT b.model, b.month, s.prediction AS v, s.month = b.month AS later
+  FROM by_month b JOIN scored s ON s.model = b.model AND s.month IN (b.month, b.earlier)
+  WHERE b.earlier IS NOT NULL),
+shares AS (
+  SELECT model, month, count(*) FILTER (WHERE later) OVER upto / count(*) FILTER (WHERE later) OVER whole AS late,
+         count(*) FILTER (WHERE NOT later) OVER upto / count(*) FILTER (WHERE NOT later) OVER whole AS early
+  FROM points WINDOW whole AS (PARTITION BY model, month), upto AS (PARTITION BY model, month ORDER BY v)),
+shifts AS (SELECT model, month, max(abs(late - early)) AS shift FROM shares GROUP BY model, month)
+SELECT model, month, runs, n, mean_label, mean_prediction, mean_prediction - mean_label AS bias, shift
+FROM by_month LEFT JOIN shifts USING (model, month)
+"""
+
+
 def _score_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "score_log")
 
@@ -294,6 +317,11 @@ def tuning_metric_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def score_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each model's test predictions shift from month to month or lose touch with the labels."""
+    return drift.score_drift_by_month(_score_log(spark, base_dir), _tuning_log(spark, base_dir))
+
+
 def export_tuning_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write validation curves and chosen penalties as Parquet folders; return the chosen table as stored.
 

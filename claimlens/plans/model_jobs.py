@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import preset
-from claimlens.operators import feed, resample, tariff
+from claimlens.operators import feed, metrics, resample, tariff
 from claimlens.operators.models import (
     FittedModel,
     coefficients_frame,
@@ -259,6 +259,26 @@ def optimality_check(spark: SparkSession, base_dir: str, reg_param: float = pres
         prep.release()
 
 
+def classifier_discrimination(spark: SparkSession, base_dir: str, reg_param: float = preset.GRID[0]) -> DataFrame:
+    """How well both classifiers tell policies with a claim from the others, on train and test rows.
+
+    ``auc`` is the share of pairs of one policy with and one without a claim that the model puts in the
+    right order; NULL without such pairs.  ``base_log_loss`` is what the train rows' share of claims
+    would score as everyone's probability.
+    """
+    prep = _prep(spark, base_dir)
+    try:
+        models = fit_final(prep, [(preset.MODELS_BY_NAME[n], reg_param) for n in preset.CLASSIFIER_MODELS])
+        entries = F.array(*[F.struct(F.lit(m.name).alias("model"), m.probability().alias("p")) for m in models])
+        split = F.when(F.col("split") == "test", "test").otherwise("train").alias("split")
+        claim = (F.col(preset.HAS_CLAIM) == 1).alias("claim")
+        scored = prep.data.select(split, claim, F.explode(entries).alias("e")).select("e.*", "split", "claim")
+        measured = metrics.discrimination(scored)
+        return spark.createDataFrame(measured.collect(), measured.schema)  # a row for each model and split
+    finally:
+        prep.release()
+
+
 def tariff_relativities(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tariff: a base claim rate per year insured and one multiplier per rating factor level."""
     return tariff.relativities(read_table(spark, base_dir, "policy_years"))

@@ -49,6 +49,10 @@ CASES = {
     "feed_file_audit": (feed_jobs.feed_file_audit, feed_jobs.FEED_FILE_AUDIT_SQL),
     "categorical_text_variants": (feed_jobs.categorical_text_variants, feed_jobs.CATEGORICAL_TEXT_VARIANTS_SQL),
     "export_tuning_summary": (log_jobs.export_tuning_summary, log_jobs.BEST_PARAM_SQL),
+    "score_drift_by_month": (log_jobs.score_drift_by_month, log_jobs.SCORE_DRIFT_BY_MONTH_SQL),
+    "feature_drift_report": (feed_jobs.feature_drift_report, feed_jobs.FEATURE_DRIFT_REPORT_SQL),
+    "ultimate_claims_projection": (feed_jobs.ultimate_claims_projection, feed_jobs.ULTIMATE_CLAIMS_PROJECTION_SQL),
+    "master_reconciliation": (feed_jobs.master_reconciliation, feed_jobs.MASTER_RECONCILIATION_SQL),
     "ingest_policy_feed": (feed_jobs.ingest_policy_feed, feed_jobs.INGEST_POLICY_FEED_SQL),
     "upsert_policy_master": (feed_jobs.upsert_policy_master, feed_jobs.UPSERT_POLICY_MASTER_SQL),
     "policy_master_as_of": (feed_jobs.policy_master_as_of, feed_jobs.POLICY_MASTER_AS_OF_SQL),
@@ -63,7 +67,7 @@ CASES = {
     "rmse_by_split_stream": (score_streams.rmse_by_split_stream, log_jobs.RMSE_BY_SPLIT_SQL),
 }
 
-TABLES = ("policy_years", "policy_feed", "feed_files", "tuning_log", "score_log")
+TABLES = ("policy_years", "policy_feed", "feed_files", "book_feed", "book_files", "tuning_log", "score_log")
 
 
 def _norm(v):
