@@ -15,7 +15,6 @@ or twice, gives the same master.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 
 from claimlens import preset
 from claimlens.functions import is_malformed_number, parse_number, parse_whole, utc_date
+from claimlens.operators.features import stacked_levels
 from claimlens.operators.ranking import rank_within_groups
 from claimlens.sources.tables import FEED_COLUMNS, FEED_NUMERIC_COLUMNS, FEED_TEXT_COLUMNS
 
@@ -211,16 +211,8 @@ def approx_distinct_raw_values(feed: DataFrame, log_size: int = 14) -> DataFrame
     return feed.agg(*aggs).select(F.explode(F.array(*columns)).alias("e")).select("e.*")
 
 
-def normal_form_text(s: str | None) -> str | None:
-    """Trim Unicode white space, decompose, drop combining marks, lower-case."""
-    if s is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", s.strip())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
-
-
 def normal_form_udf():
-    """Vectorised :func:`normal_form_text`, built per call.
+    """Trim Unicode white space, drop accents and lower-case, vectorised and built per call.
 
     The function is nested so that it ships to the Python workers by value:
     they run it without importing this package.
@@ -597,3 +589,28 @@ def reconcile(master: DataFrame, table: DataFrame) -> DataFrame:
     return both.select(F.coalesce("m.policy_id", "t.policy_id").alias("policy_id"), "m.file_name", "m.line_no", F.explode(found).alias("e")).select(
         "policy_id", "e.*", "file_name", "line_no"
     )
+
+
+def known_levels(book: DataFrame, policies: DataFrame, cols: Sequence[str] = preset.CATEGORICAL_FEATURES) -> DataFrame:
+    """``book`` with each category text replaced by the level of ``policies`` that it stands for.
+
+    That is the level itself, else the smallest level that differs only in outer white space, case or
+    accents, else NULL.  Spellings are matched once each; rows only look them up.
+    """
+    levels = stacked_levels(policies, cols).distinct().withColumn("normal", normal_form_udf()("level"))
+    by_form = levels.groupBy("column_name", "normal").agg(F.min("level").alias("smallest"))
+    spellings = stacked_levels(book, cols).where("level IS NOT NULL").distinct()
+    others = spellings.join(levels, ["column_name", "level"], "left_anti").withColumn("normal", normal_form_udf()("level"))
+    found = others.join(by_form, ["column_name", "normal"]).select("column_name", F.col("level").alias("_spelling"), F.col("smallest").alias("_level"))
+    found = found.union(levels.select("column_name", "level", "level"))
+    for c in cols:
+        mine = found.where(F.col("column_name") == c).drop("column_name")
+        book = book.join(mine, book[c] == mine["_spelling"], "left").withColumn(c, F.col("_level")).drop("_spelling", "_level")
+    return book
+
+
+def unusable_field() -> Column:
+    """The first field that is NULL, or a negative claim count or exposure; NULL for usable policies."""
+    fields = [c for c in TYPED_COLUMNS if c != "policy_id"]
+    bad = {c: F.col(c).isNull() | (F.col(c) < 0) if c in ("claim_nb", "exposure") else F.col(c).isNull() for c in fields}
+    return F.coalesce(*[F.when(bad[c], F.lit(c)) for c in fields])

@@ -22,7 +22,7 @@ from claimlens.operators.models import (
     save_models,
 )
 from claimlens.operators.optimality import optimality_report
-from claimlens.plans.feed_jobs import read_feed_lines
+from claimlens.plans.feed_jobs import policy_book, read_feed_lines
 from claimlens.plans.study import (
     TRAIN,
     PreparedStudy,
@@ -30,6 +30,7 @@ from claimlens.plans.study import (
     fit_on,
     minimum_slice,
     prepare_study,
+    retrain,
     run_study,
 )
 from claimlens.runtime import job_dir, keep
@@ -326,3 +327,22 @@ def score_new_policies(spark: SparkSession, base_dir: str, out_dir: str | None =
     master = feed.master_from_lines(feed.listed_lines(typed, read_table(spark, base_dir, "feed_files")))
     out = out_dir or job_dir(spark, "scored_policies", _run_key(base_dir))
     return write_and_read_back(score_policies(master, models), out)
+
+
+def retrain_on_extracts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain the claim-count model on the latest extracts and compare it with the current one.
+
+    Writes the cleaned book (``book``), the policies left out with the field to blame
+    (``quarantine``) and the retrained model with its vocabulary and scaling (``model``).  A category
+    field to blame shows its text as the extract has it.
+    """
+    out = out_dir or job_dir(spark, "retrained", _run_key(base_dir))
+    policies = read_table(spark, base_dir, "policy_years")
+    raw = policy_book(spark, base_dir).select(*feed.TYPED_COLUMNS, *feed.LINE_KEY, F.struct(*preset.CATEGORICAL_FEATURES).alias("as_sent"))
+    cleaned = feed.known_levels(raw, policies).withColumn("bad_field", feed.unusable_field())
+    cleaned = write_and_read_back(cleaned, f"{out}/cleaned")
+    write_results(cleaned.where("bad_field IS NOT NULL"), f"{out}/quarantine")
+    book = write_and_read_back(cleaned.where("bad_field IS NULL").select(*feed.TYPED_COLUMNS), f"{out}/book")
+    comparison, model = retrain(policies, book)
+    save_models([model], f"{out}/model")
+    return comparison

@@ -137,30 +137,66 @@ def _chosen_lookup(chosen: dict):
     return expr if expr is not None else F.lit(None)
 
 
-def minimum_slice(policies: DataFrame, reg_param: float = preset.DEFAULT_REG, seed: int = preset.SEED) -> DataFrame:
-    """How well one Poisson model predicts claims on held-out policies.
+@dataclass
+class HoldoutFit:
+    """Policies split 70/30 and the Poisson model fitted on the train rows."""
+
+    data: DataFrame  # cached
+    model: FittedModel
+
+    def rows(self, split: str) -> DataFrame:
+        return self.data.filter(F.col("split") == split)
+
+
+def fit_holdout(policies: DataFrame, reg_param: float = preset.DEFAULT_REG, seed: int = preset.SEED) -> HoldoutFit:
+    """Fit one Poisson model on the train rows of the 70/30 stratified split.
 
-    70/30 stratified split; numerics scaled with train statistics; one-hot
-    vocabulary over all rows; Poisson at ``reg_param`` on train rows.
-    Returns (split, n_rows, rmse) for train and test.
+    Numerics are scaled with train statistics; the vocabulary is that of all rows.
     """
     data = keep(holdout_split(with_targets(spread(policies.select(*STUDY_COLUMNS), preset.KEY)), seed=seed))
+    vocab = fit_vocabulary(data, preset.CATEGORICAL_FEATURES)
+    scaler = fit_scalers(data, preset.NUMERIC_FEATURES, "split", {"train": ["train"]})["train"]
+    encoder = FeatureEncoder(tuple(preset.NUMERIC_FEATURES), tuple(preset.CATEGORICAL_FEATURES), vocab, scaler)
+    spec = preset.MODELS_BY_NAME["poisson"]
+    design = keep(design_table(data.filter(F.col("split") == "train"), encoder, [spec.target]))
     try:
-        vocab = fit_vocabulary(data, preset.CATEGORICAL_FEATURES)
-        scaler = fit_scalers(data, preset.NUMERIC_FEATURES, "split", {"train": ["train"]})["train"]
-        encoder = FeatureEncoder(tuple(preset.NUMERIC_FEATURES), tuple(preset.CATEGORICAL_FEATURES), vocab, scaler)
-        spec = preset.MODELS_BY_NAME["poisson"]
-        design = keep(design_table(data.filter(F.col("split") == "train"), encoder, [spec.target]))
-        (model,) = fit_models(design, [(spec, reg_param)], encoder)
-        design.unpersist()
-        err = F.col(spec.target) - model.prediction()
-        rows = (
-            data.groupBy("split")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
-            .collect()
-        )
-        return data.sparkSession.createDataFrame(
-            [(r["split"], r["n_rows"], r["rmse"]) for r in rows], "split string, n_rows bigint, rmse double"
-        )
+        return HoldoutFit(data, fit_models(design, [(spec, reg_param)], encoder)[0])
     finally:
-        data.unpersist()
+        design.unpersist()
+
+
+def minimum_slice(policies: DataFrame, reg_param: float = preset.DEFAULT_REG, seed: int = preset.SEED) -> DataFrame:
+    """How well one Poisson model predicts claims on held-out policies: (split, n_rows, rmse) for train and test."""
+    fit = fit_holdout(policies, reg_param, seed)
+    err = F.col(preset.FLOORED) - fit.model.prediction()
+    measured = fit.data.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    rows = measured.collect()
+    fit.data.unpersist()
+    return policies.sparkSession.createDataFrame([tuple(r) for r in rows], "split string, n_rows bigint, rmse double")
+
+
+def retrain(
+    current: DataFrame, book: DataFrame, reg_param: float = preset.DEFAULT_REG, seed: int = preset.SEED
+) -> tuple[DataFrame, FittedModel]:
+    """Train the Poisson model on either table and compare both on the book's held-out policies.
+
+    Returns (model, train_rows, test_rows, mean_label, mean_prediction, rmse) for the models 'current'
+    and 'retrained', and the retrained model.  Each keeps its own vocabulary and scaling.
+    """
+    spark = book.sparkSession
+    old, new = fit_holdout(current, reg_param, seed), fit_holdout(book, reg_param, seed)
+    fits = {"current": old, "retrained": new}
+    label = F.col(preset.FLOORED)
+    measures = [F.count(F.lit(1)), F.avg(label)]
+    for fit in fits.values():
+        predicted = fit.model.prediction()
+        measures += [F.avg(predicted), F.sqrt(F.avg((label - predicted) * (label - predicted)))]
+    n, mean_label, *scores = new.rows("test").agg(*measures).first()
+    rows = [
+        (name, fit.rows("train").count(), n, mean_label, scores[2 * i], scores[2 * i + 1])
+        for i, (name, fit) in enumerate(fits.items())
+    ]
+    for fit in fits.values():
+        fit.data.unpersist()
+    schema = "model string, train_rows bigint, test_rows bigint, mean_label double, mean_prediction double, rmse double"
+    return spark.createDataFrame(rows, schema), new.model

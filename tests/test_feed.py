@@ -155,3 +155,40 @@ def test_history_numbers_hot_policy_like_a_window(spark):
     merged = feed.merge_history(step, early, file_df)
     again = {(r["policy_id"], r["version_no"]): (r["file_name"], r["line_no"], r["valid_to"]) for r in merged.collect()}
     assert again == {k: (v[0], v[1], v[3]) for k, v in expected.items()}
+
+
+def test_ultimate_claims_of_a_small_triangle(spark):
+    # policy, claims, as_of month of 2024; the second restatement of policy 1 takes a claim back.
+    sent = [(1, 1, 1), (1, 3, 2), (1, 2, 3), (2, 0, 1), (2, 2, 3), (3, 2, 2), (3, 3, 3), (4, 1, 3), (5, None, 1), (5, -1, 1), (5, 1, 2)]
+    rows = [(p, None if c is None else float(c), datetime(2024, m, 5), datetime(2024, m, 6), i, "f") for i, (p, c, m) in enumerate(sent)]
+    schema = "policy_id long, claim_nb double, as_of timestamp, sent_at timestamp, line_no int, file_name string"
+    for ordered in (rows, rows[::-1]):
+        got = {r["origin_month"].month: r for r in feed.ultimate_claims(spark.createDataFrame(ordered, schema)).collect()}
+        # January holds 1, 3, 4 claims; February (policies 3 and 5) 3, 4; March 1.
+        grown = [(3 + 4) / (1 + 3), 4 / 3]
+        assert [(got[m]["age"], got[m]["policies"], got[m]["reported_claims"]) for m in (1, 2, 3)] == [(2, 2, 4.0), (1, 2, 4.0), (0, 1, 1.0)]
+        assert [got[m]["factor"] for m in (1, 2, 3)] == pytest.approx([1.0, grown[1], grown[0] * grown[1]])
+        assert got[3]["ultimate_claims"] == pytest.approx(grown[0] * grown[1])
+
+
+def test_reconciliation_names_what_differs(spark):
+    columns = ", ".join(f"{c} {'long' if c == 'policy_id' else 'string' if c in ('area', 'veh_brand', 'veh_gas', 'region_code') else 'double'}" for c in feed.TYPED_COLUMNS)
+    row = [1, 0.0, 0.5, "A", 6.0, 2.0, 40.0, 50.0, "B1", "Diesel", 100.0, "R1"]
+    other = [2, None, 0.5, None, 6.0, 2.0, 40.0, 50.0, "B1", "diesel", 100.0, "R1"]
+    table = spark.createDataFrame([row, [2, 0.0, *other[2:9], "Diesel", *other[10:]], [4, *row[1:]]], columns)
+    master = spark.createDataFrame([[*row, "f", 7], [*other, "f", 8], [3, *row[1:], "f", 9]], columns + ", file_name string, line_no long")
+    assert sorted(tuple(r) for r in feed.reconcile(master, table).collect()) == [
+        (2, "claim_nb", "different", None, 0.0, None, None, "f", 8),
+        (2, "veh_gas", "different", None, None, "diesel", "Diesel", "f", 8),
+        (3, "policy_id", "not_in_table", None, None, None, None, "f", 9),
+        (4, "policy_id", "not_in_master", None, None, None, None, None, None),
+    ]
+    assert feed.reconcile(master.limit(1), table.where("policy_id = 1")).count() == 0
+
+
+def test_spellings_become_known_levels(spark):
+    levels = spark.createDataFrame([("Diesel",), ("DIESEL",), ("Regular",)], "gas string")
+    texts = ["Diesel", "DIESEL", " diesel", "Diésel ", "regular", "Gas", "", None]
+    book = spark.createDataFrame(list(enumerate(texts)), "id int, gas string")
+    got = {r["id"]: r["gas"] for r in feed.known_levels(book, levels, ["gas"]).collect()}
+    assert [got[i] for i in range(len(texts))] == ["Diesel", "DIESEL", "DIESEL", "DIESEL", "Regular", None, None, None]
