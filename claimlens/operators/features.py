@@ -286,13 +286,12 @@ def feature_long_format(df: DataFrame, encoder: FeatureEncoder, key: str = prese
 def one_hot_long_format(df: DataFrame, index: DataFrame, cols: Sequence[str], key: str = preset.KEY) -> DataFrame:
     """One row per row of ``df`` and categorical column with its one-hot position.
 
-    ``index`` is the small :func:`index_levels` table; it is broadcast, as the
-    vocabulary has been size-checked before this is called.
+    ``index`` is the :func:`index_levels` table, however large.
     """
     lookup = index.select(
         "column_name", "level", "level_index", (F.col("levels") - 1).alias("width"), F.col("onehot_pos").alias("hot_pos")
     )
-    return stacked_levels(df, cols, key).join(F.broadcast(lookup), ["column_name", "level"], "left")
+    return stacked_levels(df, cols, key).join(lookup, ["column_name", "level"], "left")
 
 
 def width_report(vocab_levels: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:

@@ -91,6 +91,7 @@ def predict_poisson(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected claims per test policy from the Poisson model at λ = 0.01."""
     prep = _prep(spark, base_dir)
     (m,) = fit_final(prep, [(preset.MODELS_BY_NAME["poisson"], preset.DEFAULT_REG)])
+    prep.release()
     return prep.rows(["test"]).select(
         preset.KEY, F.col(preset.FLOORED).alias("label"), m.eta().alias("eta"), m.prediction().alias("prediction")
     )
@@ -100,6 +101,7 @@ def predict_linear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-count predictions per test policy from the lasso and ridge models."""
     prep = _prep(spark, base_dir)
     models = fit_final(prep, [(preset.MODELS_BY_NAME[n], preset.DEFAULT_REG) for n in ("linear_l1", "linear_l2")])
+    prep.release()
     entries = [
         F.struct(F.lit(m.name).alias("model"), F.col(preset.LOG_COUNT).alias("label"), m.prediction().alias("prediction"))
         for m in models
@@ -111,6 +113,7 @@ def predict_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claim / no-claim classes and probabilities per test policy from both logistic models."""
     prep = _prep(spark, base_dir)
     models = fit_final(prep, [(preset.MODELS_BY_NAME[n], preset.DEFAULT_REG) for n in ("logistic_l1", "logistic_l2")])
+    prep.release()
     entries = [
         F.struct(
             F.lit(m.name).alias("model"),
@@ -164,7 +167,9 @@ def reg_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
     prep = _prep(spark, base_dir)
     table, _ = sweep(prep)
-    return table
+    rows = table.collect()  # a few for each model and penalty
+    prep.release()
+    return spark.createDataFrame(rows, table.schema)
 
 
 def refit_and_compare(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

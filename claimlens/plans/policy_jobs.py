@@ -300,6 +300,7 @@ def scale_numeric_features(spark: SparkSession, base_dir: str, stage: str = "fin
     """Every policy's six numerics standardised with training-row statistics."""
     data = keep(_split_policies(spark, base_dir, spread_first=True))
     stats = features.fit_scalers(data, preset.NUMERIC_FEATURES, "split", {stage: STAGES[stage]})[stage]
+    data.unpersist()  # what was learned is small; the rows are read once more
     entries = [
         F.struct(F.lit(f).alias("feature_name"), stats.scaled(j).alias("value"))
         for j, f in enumerate(preset.NUMERIC_FEATURES)
@@ -313,6 +314,7 @@ def assemble_feature_vector(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every policy's model input, one row per named vector position."""
     data = keep(_split_policies(spark, base_dir, spread_first=True))
     encoder = features.fit_encoders(data)["final"]
+    data.unpersist()
     return features.feature_long_format(data, encoder)
 
 
