@@ -5,10 +5,12 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, exact_dedup, language_id, main_text, pieces, quality, repeats, simhash, toxicity, url_rules
+from claimlens.llm import decontamination, exact_dedup, language_id, main_text, pieces, quality, repeats, simhash, toxicity, url_rules, vector_codes
 from claimlens.llm.sampling import remainder
 from claimlens.llm.url_rules import Rule
 from claimlens.sources.tables import read_table
@@ -102,3 +104,23 @@ def main_text_of_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """What every document loses when strings of 50 bytes stay only where the smallest id has them."""
     return repeats.remove_repeats(read_table(spark, base_dir, "documents"), length=50)
+
+
+def with_group_sum(rows: DataFrame, group: str, value: str, total: str, spread: int = 32) -> DataFrame:
+    """``rows`` with the sum of ``value`` over all rows of the same ``group``; null is a group.
+
+    A group's rows are dealt to ``spread`` keys, each of which gets a copy of the sum, so that even a
+    group of most rows is no single task's work.
+    """
+    sums = rows.groupBy(F.col(group).alias("_group")).agg(F.sum(value).alias(total))
+    sums = sums.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    dealt = rows.withColumn("_of", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
+    return dealt.join(sums, (F.col("_of") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group"))).drop("_group", "_part", "_of")
+
+
+def codes_of_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding in 16 bytes, with its error and that of all embeddings of its label."""
+    codes, codebooks = vector_codes.compress(read_table(spark, base_dir, "embeddings"), parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = codes.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error")
+    return with_group_sum(codes, "label", "error", "label_error").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

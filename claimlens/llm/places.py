@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.runtime import cut_lineage, job_dir
@@ -25,8 +25,19 @@ def placed(rows: DataFrame) -> DataFrame:
         return stored.select("*", F.struct(F.lit("").alias("file"), F.monotonically_increasing_id().alias("row")).alias(PLACE))
 
 
-def written(rows: DataFrame, job: str) -> DataFrame:
-    """``rows`` stored in a new folder of the cluster's shared one and read back, so they are made once."""
+def stored(rows: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """``rows`` stored in a new folder of the cluster's shared one and read back, so they are made once; and the folder."""
     path = job_dir(rows.sparkSession, job)
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return rows.sparkSession.read.parquet(path), path
+
+
+def written(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` as :func:`stored`, for tables that are kept."""
+    return stored(rows, job)[0]
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`stored` made in this run, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
