@@ -10,7 +10,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, exact_dedup, language_id, main_text, pieces, quality, repeats, simhash, toxicity, url_rules, vector_codes
+from claimlens.llm import decontamination, exact_dedup, language_id, main_text, mixing, pieces, quality, repeats, simhash, toxicity, url_rules, vector_codes
 from claimlens.llm.sampling import remainder
 from claimlens.llm.url_rules import Rule
 from claimlens.sources.tables import read_table
@@ -124,3 +124,9 @@ def codes_of_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     codes = codes.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error")
     return with_group_sum(codes, "label", "error", "label_error").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def mixture_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document go into a mixture whose sources weigh 1, 2 and 3 in turn."""
+    documents, _ = mixing.mix(read_table(spark, base_dir, "documents"), weights=[1, 2, 3], most=3)
+    return documents.select("doc_id", "size", "source_size", "target", "taken")
