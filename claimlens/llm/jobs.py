@@ -10,7 +10,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, exact_dedup, language_id, main_text, mixing, pieces, quality, repeats, simhash, toxicity, url_rules, vector_codes
+from claimlens.llm import decontamination, exact_dedup, language_id, main_text, manifest, mixing, pieces, quality, repeats, simhash, toxicity, url_rules, vector_codes
 from claimlens.llm.sampling import remainder
 from claimlens.llm.url_rules import Rule
 from claimlens.sources.tables import read_table
@@ -130,3 +130,18 @@ def mixture_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document go into a mixture whose sources weigh 1, 2 and 3 in turn."""
     documents, _ = mixing.mix(read_table(spark, base_dir, "documents"), weights=[1, 2, 3], most=3)
     return documents.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def manifest_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof in the table's manifest, and whether it still holds.
+
+    A seventh of the documents, by hashed id, is checked with one more character counted than it has.
+    """
+    tampered = {"n_chars": F.col("n_chars") + 1}
+    found = manifest.manifest(
+        read_table(spark, base_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], tampered, remainder("doc_id", 7) == 0
+    )
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", "").cast("binary"), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"), (F.col("version_root") == F.col("root")).alias("verified"),
+    )
