@@ -58,8 +58,7 @@ def pieces_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text that they decode to."""
     vocabulary = pieces.load_vocabulary()
     docs = read_table(spark, base_dir, "documents")
-    ids = docs.select("doc_id", "text", pieces.encode(vocabulary, F.col("text")).alias("piece_ids"))
-    ids = ids.withColumn("decoded", pieces.decode(vocabulary, F.col("piece_ids")))
+    ids = docs.select("doc_id", "text", pieces.encode(vocabulary, F.col("text")).alias("r")).select("doc_id", "text", "r.*")
     return ids.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
 
 

@@ -204,7 +204,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
         m = shared.value
         names = pa.array([*m.languages, UNKNOWN])
         for batch in batches:
-            parts = [m.entropies(t) for t in in_slices(batch, max(1 << 16, (8 << 20) // max(4, len(m.languages))))]
+            parts = [m.entropies(t) for t in in_slices(batch, max(1 << 16, (1 << 20) // max(4, len(m.languages))))]
             by_language = np.concatenate([p[0] for p in parts]) if parts else np.zeros((0, max(1, len(m.languages))))
             n = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.int64)
             best = by_language.argmin(axis=1) if len(n) else np.zeros(0, np.int64)

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlens.llm.text_arrays import SLICE_BYTES, in_slices, joined_bytes, prefix_sums, span_hashes
+from claimlens.llm.text_arrays import SLICE_BYTES, cut_at_spaces, in_slices, joined_bytes, prefix_sums, span_hashes, unlike
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -36,6 +36,9 @@ _START, _UNKNOWN = -2, -1
 #: Words and piece pairs that a task remembers between batches.
 _REMEMBERED = 400_000
 
+#: Bytes of text encoded at a time.
+_SLICE = SLICE_BYTES // 2
+
 
 @dataclass
 class Vocabulary:
@@ -55,7 +58,7 @@ class Vocabulary:
         self.names = {i: piece for piece, i in self.ids.items()}
         self.beginnings = dict.fromkeys((p[:n] for p in self.ids for n in range(1, len(p))), -1) | self.ids
         self.worst = min(self.scores.values(), default=0.0) - 10
-        self._known: dict[int, tuple[int, ...]] = {}
+        self._known: dict[bytes, tuple[int, ...]] = {}
         self._apart: dict[tuple[int, int], bool] = {}
         self._edges: dict[str, tuple[list[str], list[str]]] = {}
 
@@ -151,17 +154,20 @@ class Vocabulary:
         own = (ends < offsets[text + 1]) & (np.diff(offsets)[text] > 2)  # not the line end put after each text
         starts, ends, text = starts[own], ends[own], text[own]
 
-        hashes, first, which = np.unique(span_hashes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+        _, first, which = np.unique(span_hashes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+        other = unlike(data, starts, ends, first[which])  # words that share another one's hash
+        which[other] = len(first) + np.arange(len(other))
+        first = np.concatenate([first, other])
         if max(len(self._known), len(self._apart)) > _REMEMBERED:
             self._known.clear()
             self._apart.clear()
-        keys, raw = hashes.tolist(), data.tobytes()
-        spans = zip(keys, starts[first].tolist(), ends[first].tolist(), strict=True)
-        new = {key: raw[a:b].decode().replace(" ", MARK) for key, a, b in spans if key not in self._known}
+        raw = data.tobytes()
+        words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+        new = {word: word.decode().replace(" ", MARK) for word in words if word not in self._known}
         encoded = self.encode_words(set(new.values()))
-        self._known.update((key, encoded[word]) for key, word in new.items())
+        self._known.update((word, encoded[marked]) for word, marked in new.items())
 
-        ids = [self._known[key] for key in keys]
+        ids = [self._known[word] for word in words]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
         n, at = sizes[which], (np.cumsum(sizes) - sizes)[which]
@@ -169,6 +175,13 @@ class Vocabulary:
         ends = np.concatenate([[0], np.cumsum(np.bincount(text, n, minlength=len(texts)))]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, flat)
 
+    def encode_slice(self, texts: pa.Array) -> pa.ListArray:
+        """Piece ids of texts from :func:`in_slices`; a very long one is encoded part by part."""
+        if len(texts) > 1 or pc.binary_length(texts)[0].as_py() < 2 * _SLICE:
+            return self.encode(texts)
+        ids = pa.concat_arrays([self.encode(pa.array([part])).values for part in cut_at_spaces(texts[0].as_py(), _SLICE)])
+        return pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
+
     def piece_bytes(self) -> list[bytes]:
         """What each id stands for."""
         out = [b""] * (1 + max([self.unknown_id, *self.ids.values(), *self.byte_ids]))
@@ -201,40 +214,38 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def encode(vocabulary: Vocabulary, text: Column) -> Column:
-    """Each text's piece ids, an array of int.  Empty texts have none; null stays null."""
+    """Each text's ``piece_ids``, an array of int, and the ``decoded`` text that they stand for.
+
+    Empty texts have no ids; null has null for both.  One pass does both, so a task needs one Python
+    process and one copy of the vocabulary.
+    """
     shared = _broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("piece_ids array<int>, decoded string")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        stands_for = shared.value.piece_bytes()
         for batch in batches:
-            parts = [shared.value.encode(texts) for texts in in_slices(batch, SLICE_BYTES // 2)]
-            found = pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-            yield pc.if_else(batch.is_valid(), found, None)
+            parts = [pa.array([], pa.list_(pa.int32())), *map(shared.value.encode_slice, in_slices(batch, _SLICE))]
+            ids = pa.concat_arrays(parts)
+            null = batch.is_null()
+            yield pa.StructArray.from_arrays(
+                [pc.if_else(null, None, ids), pc.if_else(null, None, decode(stands_for, ids))], ["piece_ids", "decoded"]
+            )
 
     return encoded(text)
 
 
-def decode(vocabulary: Vocabulary, ids: Column) -> Column:
-    """The texts that piece ids stand for; null stays null."""
-    shared = _broadcast(vocabulary.piece_bytes())
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            stands_for = shared.value.__getitem__
-            yield pa.array(
-                (None if row is None else b"".join(map(stands_for, row.tolist())).decode(errors="replace").removeprefix(" ") for row in _rows(batch)),
-                pa.string(),
-            )
-
-    return decoded(ids)
+def decode(stands_for: list[bytes], ids: pa.ListArray) -> pa.Array:
+    """The texts that piece ids stand for."""
+    texts = (b"".join(map(stands_for.__getitem__, row.tolist())) for row in _rows(ids))
+    return pa.array((t.decode(errors="replace").removeprefix(" ") for t in texts), pa.string())
 
 
-def _rows(lists: pa.Array) -> Iterator[np.ndarray | None]:
+def _rows(lists: pa.Array) -> Iterator[np.ndarray]:
     """Each list as an array, one at a time."""
-    values, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-    for valid, start, end in zip(lists.is_valid().to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        yield values[start:end] if valid else None
+    values, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.tolist()
+    for start, end in pairwise(offsets):
+        yield values[start:end]
 
 
 def _broadcast(value):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,9 @@ import pyarrow.compute as pc
 #: Text handled at a time; the per-byte arrays built from it take some fifty times as much.
 SLICE_BYTES = 2 << 20
 
+# The first of the spaces after a word, if anything follows it.
+_WORD_END = re.compile("[^ ] (?=.)", re.DOTALL)
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so powers have inverses modulo 2**64
 _POWERS = np.ones(1, np.uint64)
 _INVERSES = np.ones(1, np.uint64)
@@ -96,6 +100,32 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def unlike(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which spans differ in their bytes from the span that ``others`` names for them.
+
+    Hashes of spans can be made to clash, so spans found equal by hash are compared here.
+    """
+    sizes = ends - starts
+    differ = sizes != sizes[others]
+    same = np.flatnonzero(~differ & (others != np.arange(len(others))))
+    n = sizes[same]
+    upto = np.cumsum(n)
+    place = np.arange(n.sum(), dtype=np.int32)
+    own, theirs = (np.repeat((starts[of] - upto + n).astype(np.int32), n) + place for of in (same, others[same]))
+    wrong = np.flatnonzero(data[own] != data[theirs])
+    differ[same[np.searchsorted(upto, wrong, "right")]] = True
+    return np.flatnonzero(differ)
+
+
+def cut_at_spaces(text: str, size: int) -> Iterator[str]:
+    """Parts of at least ``size`` characters, as far as spaces allow, without the one space between two."""
+    start = 0
+    while cut := _WORD_END.search(text, start + size):
+        yield text[start : cut.start() + 1]
+        start = cut.start() + 2
+    yield text[start:]
+
+
 def sums_by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` (rows) over ``[bounds[i], bounds[i + 1])``, zero where that is empty."""
     out = np.zeros((len(bounds) - 1, *values.shape[1:]), np.float64)

@@ -178,12 +178,31 @@ def test_pieces_match_the_library_and_decode_to_the_text(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     rng = random.Random(6)
     texts = ["", " ", "  two  spaces ", "line\n\n\tend\n", "naïve 😀 日本語", "<s>", *(_prose(rng, [*WORDS, "The", "nation's", "42"], 40) for _ in range(30)), None]
-    rows = _docs(spark, texts).select("doc_id", "text", pieces.encode(vocabulary, F.col("text")).alias("ids"))
-    rows = rows.select("doc_id", "text", "ids", pieces.decode(vocabulary, F.col("ids")).alias("decoded")).orderBy("doc_id").collect()
+    rows = _docs(spark, texts).select("doc_id", "text", pieces.encode(vocabulary, F.col("text")).alias("r"))
+    rows = rows.select("doc_id", "text", F.col("r.piece_ids").alias("ids"), "r.decoded").orderBy("doc_id").collect()
     assert [r["ids"] for r in rows[:-1]] == library.encode(texts[:-1]) and rows[-1]["ids"] is None
     assert [r["decoded"] for r in rows] == texts
 
 
+def test_words_that_share_a_hash_keep_their_own_pieces():
+    """Thue-Morse words clash under any polynomial hash modulo a power of two."""
+    swapped = str.maketrans("ab", "ba")
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(swapped)
+    vocabulary = pieces.Vocabulary({"a": 1, "b": 2, "▁": 3}, dict.fromkeys("ab▁", 0.0), merges=False)
+    texts = [word, word.translate(swapped), word]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [[3, *(" ab".index(c) for c in t)] for t in texts]
+
+
+def test_very_long_texts_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(pieces, "_SLICE", 4)
+    vocabulary = pieces.Vocabulary({"a": 1, "b": 2, "▁": 3, "▁▁": 4, "▁a": 5}, {"a": -1, "b": -1, "▁": -1, "▁▁": -1, "▁a": -1}, merges=False)
+    rng = random.Random(2)
+    for text in ["".join(rng.choice("ab  \n") for _ in range(40)) for _ in range(200)]:
+        assert vocabulary.encode_slice(pa.array([text])) == vocabulary.encode(pa.array([text]))
+
+
 def test_unigram_pieces_have_the_best_score():
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "▁a": -2.2, "ab": -2.1, "ba": -3.3, "▁ab": -4.4, "bab": -3.0}
     vocabulary = pieces.Vocabulary({p: i + 1 for i, p in enumerate(scores)}, scores, merges=False)
