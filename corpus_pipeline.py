@@ -42,9 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's piece ids and what they decode to."""
-    vocabulary = pieces.load_vocabulary()
-    ids = docs.withColumn("piece_ids", pieces.encode(vocabulary, F.col("text")))
-    return ids.withColumn("decoded", pieces.decode(vocabulary, F.col("piece_ids")))
+    found = pieces.encode(pieces.load_vocabulary(), F.col("text"))
+    return docs.withColumn("found", found).select(*docs.columns, "found.*")
 
 
 STAGES = [
