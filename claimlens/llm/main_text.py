@@ -5,12 +5,14 @@ its surroundings are called, how much of it is links.  These ratings are the cap
 to "content" or to "boilerplate".  Neighbouring blocks, and more so blocks with the same parent, are tied
 to each other, so that a doubtful block goes with those around it.  The cheapest cut between both ends
 labels the whole page at once.
+
+Inside an article nothing is dropped for its own sake: links and names speak only against whole
+containers there, never against a heading, a paragraph or a list.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -41,25 +43,26 @@ BOILERPLATE_NAMES = frozenset(
     " share sharing related recommended popular trending popup modal overlay widget toolbar pagination pager copyright disclaimer search".split()
 )
 READERS = frozenset("comment comments commentlist reply replies respond discussion disqus".split())
+#: Words that make a name say something about the page, as in ``no-sidebar`` or ``comments-open``.
+STATES = frozenset("no has with without open closed enabled disabled on off".split())
+#: Elements that group others, whose names count inside an article too.
+CONTAINERS = frozenset("div section aside nav form fieldset dialog search".split())
 _NAME = re.compile(r"[a-z]+")
 _CUT_OFF = re.compile(r"<[a-zA-Z/][^<>]*\Z")
 
 #: The classifier's weights, in log odds for content.
-IN_ARTICLE, BESIDE_ARTICLE, IN_BOILERPLATE, IN_NAMED, LINKS, PER_DOUBLING = 4.0, -3.0, -8.0, -4.0, -4.0, 0.3
+IN_ARTICLE, BESIDE_ARTICLE, NO_ARTICLE, IN_BOILERPLATE, IN_NAMED, PER_DOUBLING = 4.0, -3.0, 1.0, -8.0, -4.0, 0.3
+LINKS, LINKED_CONTAINER = -4.0, -2.0
 #: What it costs to part neighbours, and siblings on top.
 NEIGHBOURS, SIBLINGS = 0.4, 0.6
 
 
-#: The share of the page's unlinked text from which an element named for readers' comments is taken for the page's frame.
-FRAME = 0.9
-
-
 class Block(NamedTuple):
     text: str
     parent: int
     in_article: bool
     boilerplate: bool
-    linked: int
+    linked: float  # the share of links: of the block's text, or inside an article, of its container's
     named: float  # how much a form or a name around it counts, from 0 to 1
 
 
@@ -72,9 +75,23 @@ class _Open(NamedTuple):
     boilerplate: bool = False
     named: int = 0
     readers: int = 0
+    container: int = 0  # the innermost one inside the article
     silent: bool = False
 
 
+def _names(given: dict[str, str], tag: str, in_article: bool) -> set[str]:
+    """Words of an element's class, id and role that may say what it holds.
+
+    Inside an article only containers are judged by name, and sections not by their ids, which mostly
+    repeat a heading.
+    """
+    if in_article and tag not in CONTAINERS:
+        return set()
+    used = ("class", "role") if in_article and tag == "section" else ("class", "id", "role")
+    words = (set(_NAME.findall(name)) for k in used for name in given.get(k, "").lower().split())
+    return {word for name in words if not name & STATES for word in name}
+
+
 class _Blocks(HTMLParser):
     """Collects a page's text blocks with what stands around them."""
 
@@ -82,8 +99,10 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, _Open]] = []
         self.open = [_Open()]
-        self.unlinked = 0
-        self.held = {0: 0}  # unlinked text before each element, and once it is closed, inside
+        self.unlinked = self.in_links = 0
+        self.held = {0: (0, 0)}  # text outside and inside of links before each element, and once it is closed, in it
+        self.frames: set[int] = set()  # elements with a name for comments that hold the page's article
+        self.has_article = False
         self.count = self.links = self.linked = 0
         self.parts: list[str] = []
 
@@ -92,25 +111,31 @@ class _Blocks(HTMLParser):
         if text:
             self.blocks.append((text, self.linked, self.open[-1]))
             self.unlinked += max(0, len(text) - self.linked)
+            self.in_links += min(self.linked, len(text))
         self.parts, self.linked = [], 0
 
     def close_elements(self, depth):
         for element in self.open[depth:]:
             if element.tag in SILENT:
                 continue
-            self.held[element.number] = self.unlinked - self.held[element.number]
+            unlinked, in_links = self.held[element.number]
+            self.held[element.number] = self.unlinked - unlinked, self.in_links - in_links
         del self.open[depth:]
 
     def rated_blocks(self) -> list[Block]:
         """The blocks of a page that has been read to its end."""
         self.end_block()
         self.close_elements(0)
-        share = {number: held / max(1, self.unlinked) for number, held in self.held.items()}
         found = []
         for text, linked, around in self.blocks:
-            readers = around.readers > 0 and share[around.readers] < FRAME
-            named = max(0.0, 1 - 2 * share[around.named]) if around.named else 0.0
-            found.append(Block(text, around.number, around.article and not readers, around.boilerplate or readers, linked, named))
+            readers = around.readers > 0 and around.readers not in self.frames
+            named = max(0.0, 1 - 2 * self.held[around.named][0] / max(1, self.unlinked)) if around.named else 0.0
+            if around.article:
+                unlinked, in_links = self.held[around.container] if around.container else (1, 0)
+                links = in_links / max(1, unlinked + in_links)
+            else:
+                links = min(1.0, linked / len(text))
+            found.append(Block(text, around.number, around.article and not readers, around.boilerplate or readers, links, named))
         return found
 
     def handle_starttag(self, tag, attrs):
@@ -130,20 +155,25 @@ class _Blocks(HTMLParser):
                 return
             if tag == "p" and self.open[-1].tag == "p":
                 self.close_elements(-1)
-            _, _, article, boilerplate, named, readers, silent = self.open[-1]
+            _, _, article, boilerplate, named, readers, container, silent = self.open[-1]
             self.count += 1
-            self.held[self.count] = self.unlinked
+            self.held[self.count] = self.unlinked, self.in_links
             given = {k: v or "" for k, v in attrs}
-            names = set(_NAME.findall(" ".join(given.get(k, "") for k in ("class", "id", "role")).lower()))
+            names = _names(given, tag, article)
             if names & READERS:
                 readers = self.count
+            elif tag in ("article", "main", "h1") and not self.has_article:
+                self.frames.add(readers)
             if tag in ("article", "main"):
-                article, boilerplate, named = True, False, 0
+                self.has_article = self.has_article or readers in self.frames or not readers
+                article, boilerplate, named, container = True, False, 0, 0
+            elif article and tag in CONTAINERS:
+                container = self.count
             if tag in FORMS or names & BOILERPLATE_NAMES:
                 named = self.count
             hidden = "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "")
             boilerplate = boilerplate or hidden or tag in BOILERPLATE or (tag == "header" and not article)
-            self.open.append(_Open(tag, self.count, article, boilerplate, named, readers, silent))
+            self.open.append(_Open(tag, self.count, article, boilerplate, named, readers, container, silent))
 
     def handle_startendtag(self, tag, attrs):
         if tag not in SILENT:
@@ -180,69 +210,64 @@ def blocks_of(html: str) -> list[Block]:
 def rating(block: Block, page_has_article: bool) -> float:
     """The classifier's log odds that the block is content."""
     words = block.text.count(" ") + 1
-    beside = BESIDE_ARTICLE if page_has_article else 0.0
+    beside = BESIDE_ARTICLE if page_has_article else NO_ARTICLE
     place = beside + (IN_ARTICLE - beside) * (1 - block.named) if block.in_article else beside
-    return place + IN_BOILERPLATE * block.boilerplate + IN_NAMED * block.named + LINKS * min(1.0, block.linked / len(block.text)) + PER_DOUBLING * (words.bit_length() - 3)
+    links = (LINKED_CONTAINER if block.in_article else LINKS) * block.linked
+    return place + IN_BOILERPLATE * block.boilerplate + IN_NAMED * block.named + links + PER_DOUBLING * (words.bit_length() - 3)
 
 
-def minimum_cut(gains: list[float], ties: list[dict[int, float]]) -> list[bool]:
+def minimum_cut(gains: list[float], parents: list[int]) -> list[bool]:
     """The labelling that minimises the gains forgone plus the ties between unequal labels.
 
-    A positive gain speaks for True.  ``ties`` has each node's neighbours with their costs, both ways.
-    A node whose gain outweighs all its ties is labelled at once and its ties become gains of its
-    neighbours; flow is only needed for what is left.
+    A positive gain speaks for True.  Each node is tied to the one before, and to the last one with the
+    same parent.  Elements are nested, so these ties never cross, and the cut needs no search for
+    flows: once a node has all its ties, the best label for it is noted for every labelling of the two
+    nodes that it still touches, which are then tied directly.  That takes one step a node.
     """
-    gains, ties = list(gains), [dict(t) for t in ties]
-    label: list[bool | None] = [None] * len(gains)
-    todo = deque(range(len(gains)))
-    while todo:
-        i = todo.popleft()
-        if label[i] is None and abs(gains[i]) >= sum(ties[i].values()):
-            label[i] = gains[i] > 0
-            for j, cost in ties[i].items():
-                gains[j] += cost if label[i] else -cost
-                del ties[j][i]
-                todo.append(j)
-            ties[i] = {}
-    while True:  # one more unit of flow from a node with gain left to one with loss left
-        reached = {i: i for i, known in enumerate(label) if known is None and gains[i] > 1e-9}
-        queue, end = deque(reached), None
-        while queue and end is None:
-            i = queue.popleft()
-            for j, free in ties[i].items():
-                if free > 1e-9 and j not in reached:
-                    reached[j] = i
-                    queue.append(j)
-                    if gains[j] < -1e-9:
-                        end = j
-                        break
-        if end is None:
-            return [i in reached if known is None else known for i, known in enumerate(label)]
-        path = [end]
-        while reached[path[-1]] != path[-1]:
-            path.append(reached[path[-1]])
-        flow = min(-gains[end], gains[path[-1]], *(ties[i][j] for j, i in zip(path, path[1:])))
-        gains[end] += flow
-        gains[path[-1]] -= flow
-        for j, i in zip(path, path[1:]):
-            ties[i][j] -= flow
-            ties[j][i] += flow
+    # Nodes that may still get ties, each with the costs of all between it and the one before, by both labels.
+    kept: list[int] = []
+    costs: list[list[list[float]]] = []
+    settled: list[tuple[int, int, int, list[list[bool]]]] = []
+    last_child: dict[int, int] = {}
+    own = [(max(g, 0.0), max(-g, 0.0)) for g in gains]  # the cost of False, of True
+
+    def settle() -> None:
+        """Take out the last node but one."""
+        node, after, before = kept.pop(-2), costs.pop(), costs.pop()
+        table, choice = [[0.0, 0.0], [0.0, 0.0]], [[False, False], [False, False]]
+        for left in (0, 1):
+            for right in (0, 1):
+                no, yes = (before[left][x] + own[node][x] + after[x][right] for x in (0, 1))
+                table[left][right], choice[left][right] = min(no, yes), yes < no
+        costs.append(table)
+        settled.append((node, kept[-2] if len(kept) > 1 else -1, kept[-1], choice))
+
+    for i, parent in enumerate(parents):
+        tie = NEIGHBOURS if i else 0.0
+        kept.append(i)
+        costs.append([[0.0, tie], [tie, 0.0]])
+        if parent in last_child:
+            while kept[-2] != last_child[parent]:
+                settle()
+            costs[-1][0][1] += SIBLINGS
+            costs[-1][1][0] += SIBLINGS
+        last_child[parent] = i
+    while len(kept) > 1:
+        settle()
+    labels = [False] * len(gains)
+    if kept:
+        no, yes = (costs[0][0][x] + own[kept[0]][x] for x in (0, 1))
+        labels[kept[0]] = yes < no
+    for node, left, right, choice in reversed(settled):
+        labels[node] = choice[labels[left] if left >= 0 else False][labels[right]]
+    return labels
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for null and for pages without any."""
     blocks = blocks_of(html or "")
     has_article = any(b.in_article and not b.boilerplate and b.named < 0.5 for b in blocks)
-    ties: list[dict[int, float]] = [{} for _ in blocks]
-    last_child: dict[int, int] = {}
-    for i, block in enumerate(blocks):
-        pairs = [(i - 1, NEIGHBOURS)] if i else []
-        if block.parent in last_child:
-            pairs.append((last_child[block.parent], SIBLINGS))
-        for j, cost in pairs:
-            ties[i][j] = ties[j][i] = ties[i].get(j, 0.0) + cost
-        last_child[block.parent] = i
-    labels = minimum_cut([rating(b, has_article) for b in blocks], ties)
+    labels = minimum_cut([rating(b, has_article) for b in blocks], [b.parent for b in blocks])
     return "\n".join(b.text for b, content in zip(blocks, labels, strict=True) if content)
 
 

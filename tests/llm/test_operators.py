@@ -10,6 +10,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -299,18 +300,71 @@ def test_unclosed_silent_elements_end_where_their_surroundings_do(start):
 
 def test_cheapest_cut_matches_trying_every_labelling():
     rng = random.Random(10)
-    for _ in range(200):
-        gains = [rng.uniform(-2, 2) for _ in range(rng.randint(1, 7))]
-        ties = [{} for _ in gains]
-        for i, j in itertools.combinations(range(len(gains)), 2):
-            if rng.random() < 0.5:
-                ties[i][j] = ties[j][i] = rng.uniform(0, 1.5)
+    for _ in range(300):
+        gains, open_, parents = [], [0], []
+        for number in range(1, rng.randint(2, 10)):  # blocks of nested elements, some of which end on the way
+            if rng.random() < 0.4:
+                open_.append(number)
+            del open_[rng.randint(1, len(open_)) :]
+            gains.append(rng.uniform(-2, 2))
+            parents.append(open_[-1])
 
         def cost(labels):
-            parted = sum(c for i, near in enumerate(ties) for j, c in near.items() if i < j and labels[i] != labels[j])
-            return parted + sum(abs(g) for g, label in zip(gains, labels) if (g > 0) != label)
+            near = [(i - 1, i, main_text.NEIGHBOURS) for i in range(1, len(gains))]
+            for i, parent in enumerate(parents):
+                near += [(j, i, main_text.SIBLINGS) for j in range(i - 1, -1, -1) if parents[j] == parent][:1]
+            return sum(c for i, j, c in near if labels[i] != labels[j]) + sum(abs(g) for g, label in zip(gains, labels) if (g > 0) != label)
 
-        assert cost(main_text.minimum_cut(gains, ties)) == pytest.approx(min(map(cost, itertools.product([False, True], repeat=len(gains)))))
+        assert cost(main_text.minimum_cut(gains, parents)) == pytest.approx(min(map(cost, itertools.product([False, True], repeat=len(gains)))))
+
+
+STORY = " ".join(["Some words that the article says before it comes to its point."] * 4)
+
+
+@pytest.mark.parametrize(
+    ("inside", "kept"),
+    [
+        ("<ul>" + "".join(f"<li><a href=x>Source {i}</a></li>" for i in range(10)) + "</ul>", [f"Source {i}" for i in range(10)]),
+        ("<div><p><a href=x>One whole linked line</a></p></div>", ["One whole linked line"]),
+        ("<h2 id=search-methods>Search methods compared</h2>", ["Search methods compared"]),
+        ("<section id=related-work><h2>Related work</h2><p>Others did it.</p></section>", ["Related work", "Others did it."]),
+        ("<p class=notice>Mind the gap.</p>", ["Mind the gap."]),
+        ("<div class=related-links><ul><li><a href=x>Read on</a></li></ul></div>", []),
+        ("<div class='share social'>Tell your friends</div>", []),
+        ("<form>Your name <input></form>", []),
+    ],
+)
+def test_only_whole_containers_are_dropped_from_an_article(inside, kept):
+    page = f"<body><nav>Home</nav><article><h1>Title</h1><p>{STORY}</p>{inside}<p>End.</p></article><footer>Us</footer>"
+    assert main_text.main_text(page) == "\n".join(["Title", STORY, *kept, "End."])
+
+
+def test_comments_go_however_long_they_are():
+    long = "<p>" + STORY * 5 + "</p>"
+    for comments in (f"<div class=comments>{long}{long}</div>", f"<section id=disqus-thread class=discussion><article class=comment>{long}</article><article>{long}</article></section>"):
+        assert main_text.main_text(f"<article><h1>Title</h1><p>Short.</p>{comments}</article>") == "Title\nShort."
+        assert main_text.main_text(f"<article><h1>Title</h1><p>Short.</p></article>{comments}") == "Title\nShort."
+    assert main_text.main_text(f"<div class=comment-page><article><h1>Title</h1>{long}</article></div>") == f"Title\n{STORY * 5}"
+
+
+def test_short_lines_without_an_article_are_kept():
+    lines = [f"Line {i}" for i in range(12)]
+    page = "<div><a href=x>Home</a></div><h1>Poem</h1>" + "".join(f"<p>{line}</p>" for line in lines)
+    assert main_text.main_text(page) == "\n".join(["Poem", *lines])
+
+
+def test_large_tables_take_linear_time():
+    page = "<article><table>" + "<tr><td>a</td><td>b</td></tr>" * 50_000 + "</table></article>"
+    started = time.monotonic()
+    assert main_text.main_text(page).count("\n") == 99_999
+    assert time.monotonic() - started < 30
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    page = f"<nav>x</nav><article><p>{STORY}</p></article>"
+    rows = spark.createDataFrame([(1, page), (1, page), (2, None), (3, ""), (4, "<nav>x</nav>")], "id int, html string")
+    assert sorted(tuple(r) for r in rows.select("id", main_text.extract(F.col("html"))).collect()) == [(1, STORY), (1, STORY), (2, ""), (3, ""), (4, "")]
+    assert rows.limit(0).select(main_text.extract(F.col("html"))).count() == 0
 
 
 def test_repeated_bytes_go_where_a_smaller_key_has_them(spark):
