@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.text_arrays import MARKS, SPACES, SortedTable, in_slices, joined_bytes, mix, prefix_sums, span_hashes, words_of
+from claimlens.llm.text_arrays import MARKS, SPACES, SortedTable, in_slices, joined_bytes, mix, prefix_sums, span_hashes, tidy, words_of
 
 _ODD = np.uint64(0xA24BAED4963EE407)
 #: Windows filtered at a time, and words of windows embedded at a time.
@@ -341,7 +341,7 @@ def _held_items(index: ItemIndex, text: Column) -> Column:
 
     @F.arrow_udf("array<struct<item: int, edits: int, similarity: double>>")
     def held(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in tidy(batches):
             yield pa.array(shared.value.search([word_hashes(texts) for texts in in_slices(batch)]), kind)
 
     return held(text)

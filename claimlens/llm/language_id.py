@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.sampling import bounded_sample
-from claimlens.llm.text_arrays import SortedTable, in_slices, sums_by_text
+from claimlens.llm.text_arrays import SortedTable, in_slices, sums_by_text, tidy
 
 #: Bits of one character in an n-gram key; characters beyond share their low bits.
 BITS = 12
@@ -203,7 +203,8 @@ def identify(model: LanguageModel, text: Column) -> Column:
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = shared.value
         names = pa.array([*m.languages, UNKNOWN])
-        for batch in batches:
+
+        def rated(batch: pa.Array) -> pa.Array:
             parts = [m.entropies(t) for t in in_slices(batch, max(1 << 16, (1 << 20) // max(4, len(m.languages))))]
             by_language = np.concatenate([p[0] for p in parts]) if parts else np.zeros((0, max(1, len(m.languages))))
             n = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.int64)
@@ -213,7 +214,7 @@ def identify(model: LanguageModel, text: Column) -> Column:
             empty = n == 0
             share = np.nan_to_num(share)
             excess = (lowest - m.usual) * np.sqrt(np.minimum(n, 400))
-            yield pa.StructArray.from_arrays(
+            return pa.StructArray.from_arrays(
                 [
                     names.take(pa.array(np.where(empty, len(m.languages), best))),
                     pa.array(np.where(empty, 0.0, share)),
@@ -224,6 +225,8 @@ def identify(model: LanguageModel, text: Column) -> Column:
                 ["lang", "score", "cross_entropy", "n_letters", "rejected"],
             )
 
+        yield from map(rated, tidy(batches))
+
     return predicted.asNondeterministic()(text)  # else a filter on the result would compute it once more
 
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimlens.llm.text_arrays import SLICE_BYTES, cut_at_spaces, in_slices, joined_bytes, prefix_sums, span_hashes, unlike
+from claimlens.llm.text_arrays import SLICE_BYTES, cut_at_spaces, in_slices, joined_bytes, prefix_sums, span_hashes, tidy, unlike
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -224,14 +224,17 @@ def encode(vocabulary: Vocabulary, text: Column) -> Column:
     @F.arrow_udf("piece_ids array<int>, decoded string")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stands_for = shared.value.piece_bytes()
-        for batch in batches:
+
+        def both(batch: pa.Array) -> pa.Array:
             parts = [pa.array([], pa.list_(pa.int32())), *map(shared.value.encode_slice, in_slices(batch, _SLICE))]
             ids = pa.concat_arrays(parts)
             null = batch.is_null()
-            yield pa.StructArray.from_arrays(
+            return pa.StructArray.from_arrays(
                 [pc.if_else(null, None, ids), pc.if_else(null, None, decode(stands_for, ids))], ["piece_ids", "decoded"]
             )
 
+        yield from map(both, tidy(batches))
+
     return encoded(text)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.components import components
 from claimlens.llm.places import PLACE, placed, written
-from claimlens.llm.text_arrays import LOWER, in_slices, joined_bytes, sums_by_text, words_of
+from claimlens.llm.text_arrays import LOWER, in_slices, joined_bytes, sums_by_text, tidy, words_of
 
 SEED = 42
 
@@ -64,7 +64,7 @@ def fingerprint(text: Column, words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        def majorities(batch: pa.Array) -> pa.Array:
             out = [np.zeros(0, np.int64)]
             for texts in in_slices(batch):
                 single = [b" ".join(t.encode().split()) for t in texts.to_pylist()]
@@ -73,7 +73,9 @@ def fingerprint(text: Column, words: int = 3) -> Column:
                 bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
                 majority = 2 * sums_by_text(bits, bounds) > np.diff(bounds)[:, None]
                 out.append(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
-            yield pa.array(np.concatenate(out))
+            return pa.array(np.concatenate(out))
+
+        yield from map(majorities, tidy(batches))
 
     return computed(text)
 

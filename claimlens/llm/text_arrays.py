@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,20 @@ def in_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
         start = stop
 
 
+def tidy(batches: Iterable) -> Iterator:
+    """The batches, with freed memory given back to the system after each.
+
+    Spark keeps Python workers for later tasks, and their allocators would keep what the largest batch took.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
 def joined_bytes(texts: pa.Array, before: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """All texts as one byte array, each between ``before`` and a newline, and the offsets where they start.
 
