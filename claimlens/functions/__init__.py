@@ -2,7 +2,7 @@
 
 from claimlens.functions.numbers import is_malformed_number, parse_number, parse_whole
 from claimlens.functions.targets import log_target, nonzero_flag, zero_floor
-from claimlens.functions.time import utc_date, utc_month, days_between
+from claimlens.functions.time import utc_date, utc_month, utc_quarter, days_between
 
 __all__ = [
     "days_between",
@@ -13,5 +13,6 @@ __all__ = [
     "parse_whole",
     "utc_date",
     "utc_month",
+    "utc_quarter",
     "zero_floor",
 ]

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.runtime import cut_lineage
+
 _WHOLE = "decimal(38,0)"
 
 
@@ -85,3 +87,23 @@ def share_distance(rows: DataFrame, group: Sequence[str], value: str, left: Colu
     return _counted(rows, group, value, left, right).groupBy(*group).agg(
         (F.sum(apart.cast(_WHOLE)).cast("double") / F.nullif(2 * all_pairs.cast("double"), F.lit(0.0))).alias("distance")
     )
+
+
+def running_sums(rows: DataFrame, group: Sequence[str], order: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Append ``<name>_upto`` and ``<name>_all`` for each of ``sums``: the running sum by ``order``, and the group's sum.
+
+    ``order`` must tell all rows of a group apart.  The placed rows are stored once, since two
+    evaluations may cut the ranges at different points.
+    """
+    placed = cut_lineage(rows.repartitionByRange(*group, *order).withColumn("_piece", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = placed.groupBy(*group, "_piece").agg(*[F.sum(s).alias(s) for s in sums]).select(
+        *group, "_piece",
+        *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"_before_{s}") for s in sums],
+        *[F.sum(s).over(Window.partitionBy(*group)).alias(f"{s}_all") for s in sums],
+    )
+    within = Window.partitionBy(*group, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = placed.withColumns({f"{s}_upto": F.sum(s).over(within) for s in sums}).join(pieces, [*group, "_piece"])
+    return summed.withColumns({f"{s}_upto": F.col(f"_before_{s}") + F.col(f"{s}_upto") for s in sums}).drop(
+        "_piece", *[f"_before_{s}" for s in sums]
+    )

@@ -29,6 +29,12 @@ def accuracy_expr(label: Column | str, prediction: Column | str) -> Column:
     return F.avg((_col(label) == _col(prediction)).cast("double"))
 
 
+def poisson_deviance(label: Column | str, prediction: Column | str) -> Column:
+    """A row's Poisson deviance 2·(y·ln(y/μ) - (y - μ)), where y·ln(y/μ) is 0 when y is 0."""
+    y, mu = _col(label), _col(prediction)
+    return 2 * (F.when(y > 0, y * F.log(y / mu)).otherwise(0.0) - (y - mu))
+
+
 def confusion(scored: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """tp, fp, tn, fn and the predicted-positive rate; positive means 1.0."""
     rows = scored.filter(F.col(prediction).isNotNull())

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from claimlens import preset
 from claimlens.operators.features import FeatureEncoder, ScalerStats, Vocabulary
+from claimlens.operators.metrics import poisson_deviance
 from claimlens.operators.models import FIT_CONCURRENCY, GLM_MAX_ITER, GLM_TOL, check_width
 from claimlens.runtime import keep, spread
 
@@ -168,10 +169,6 @@ def chi_square_tail(x: float, dof: int) -> float:
     return min(tail, 1.0)
 
 
-def _deviance(claims: Column, expected: Column) -> Column:
-    return 2 * F.sum(F.when(claims > 0, claims * F.log(claims / expected)).otherwise(0.0) - (claims - expected))
-
-
 def significance(policies: DataFrame) -> DataFrame:
     """(feature_name, parameters, deviance_increase, p_value) for every rating factor.
 
@@ -185,7 +182,7 @@ def significance(policies: DataFrame) -> DataFrame:
             fits = list(pool.map(lambda c: fit_frequency(design, c), tried))
         increase = {}
         if design.claims:
-            measured = [_deviance(F.col(preset.CLAIM_COUNT), fit.expected(design)) for fit in fits]
+            measured = [F.sum(poisson_deviance(preset.CLAIM_COUNT, fit.expected(design))) for fit in fits]
             whole, *parts = design.rows.agg(*measured).first()
             increase = {c: d - whole for c, d in zip(tried[1:], parts, strict=True)}
     finally:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import preset
-from claimlens.operators import drift, feed
+from claimlens.operators import drift, feed, hindsight
 from claimlens.runtime import job_dir, spread
 from claimlens.sources import FEED_SCHEMA, read_table, write_and_read_back, write_results
 from claimlens.sources.versioned import commit_version, latest_version, read_version
@@ -199,6 +199,21 @@ SELECT (DATE '1970-01-01' + to_months(o::INT))::DATE AS origin_month, a::INT AS
 FROM chained
 """
 
+CLAIMS_KNOWN_AT_SCORING_SQL = f"""
+WITH lines AS ({_LISTED_LINES_SQL.replace("policy_feed", "book_feed").replace("feed_files", "book_files")}),
+runs AS (SELECT run_id, max(logged_at) AS run_at FROM tuning_log GROUP BY run_id),
+known AS (
+  SELECT run_id, policy_id, run_at,
+         arg_max(v, o) FILTER (WHERE sent_at <= run_at) AS t, arg_max(v, o) FILTER (WHERE v IS NOT NULL) AS n
+  FROM (SELECT DISTINCT run_id, policy_id FROM score_log) JOIN runs USING (run_id) LEFT JOIN (
+    SELECT policy_id, sent_at, {{'c': claim_nb, 'e': exposure, 'a': as_of}} AS v, (as_of, sent_at, line_no, file_name) AS o
+    FROM lines) USING (policy_id)
+  GROUP BY run_id, policy_id, run_at)
+SELECT run_id, policy_id, run_at, t.c AS claim_nb_then, t.e AS exposure_then, t.a AS as_of_then,
+       n.c AS claim_nb_now, n.e AS exposure_now, n.a AS as_of_now
+FROM known
+"""
+
 _NUMERIC_COLUMNS = ("claim_nb", "exposure", "veh_power", "veh_age", "driv_age", "bonus_malus", "density")
 
 
@@ -398,27 +413,33 @@ def upsert_policy_master(spark: SparkSession, base_dir: str, out_dir: str | None
     return merge_into_master(spark, root, typed, _files(spark, base_dir)).select(*MASTER_OUTPUT)
 
 
-def _listed(spark: SparkSession, base_dir: str, lines: str = "policy_feed", files: str = "feed_files") -> DataFrame:
+def listed_feed_lines(spark: SparkSession, base_dir: str, lines: str = "policy_feed", files: str = "feed_files") -> DataFrame:
     """Typed lines of the listed extract files."""
     return feed.listed_lines(feed.ingest(read_feed_lines(spark, base_dir, lines)), read_table(spark, base_dir, files))
 
 
 def policy_book(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current policy book: each policy's newest extract line, not stored."""
-    return feed.master_from_lines(_listed(spark, base_dir))
+    return feed.master_from_lines(listed_feed_lines(spark, base_dir))
 
 
 def ultimate_claims_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many claims each month's new policies will end up with, from how earlier counts grew."""
-    return feed.ultimate_claims(_listed(spark, base_dir))
+    return feed.ultimate_claims(listed_feed_lines(spark, base_dir))
 
 
 def master_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where the typed policy table differs from the master built from its own extracts."""
-    master = feed.master_from_lines(_listed(spark, base_dir, "book_feed", "book_files"))
+    master = feed.master_from_lines(listed_feed_lines(spark, base_dir, "book_feed", "book_files"))
     return feed.reconcile(master, read_table(spark, base_dir, "policy_years"))
 
 
+def claims_known_at_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims and exposure of every scored policy as known when the run scored it, and as known now."""
+    logs = [read_table(spark, base_dir, t) for t in ("score_log", "tuning_log")]
+    return hindsight.claims_known_at_scoring(*logs, listed_feed_lines(spark, base_dir, "book_feed", "book_files"))
+
+
 def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the current policy book has moved from the training table in each model feature."""
     return drift.feature_drift(read_table(spark, base_dir, "policy_years"), policy_book(spark, base_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import preset
-from claimlens.operators import feed, metrics, resample, tariff
+from claimlens.operators import feed, interactions, metrics, resample, segments, tariff
 from claimlens.operators.models import (
     FittedModel,
     coefficients_frame,
@@ -22,7 +22,8 @@ from claimlens.operators.models import (
     save_models,
 )
 from claimlens.operators.optimality import optimality_report
-from claimlens.plans.feed_jobs import policy_book, read_feed_lines
+from claimlens.plans import review
+from claimlens.plans.feed_jobs import listed_feed_lines, policy_book, read_feed_lines
 from claimlens.plans.study import (
     TRAIN,
     PreparedStudy,
@@ -295,6 +296,16 @@ def feature_significance(spark: SparkSession, base_dir: str) -> DataFrame:
     return tariff.significance(read_table(spark, base_dir, "policy_years"))
 
 
+def rating_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of rating factors whose combinations explain claims that separate multipliers miss."""
+    return interactions.interactions(read_table(spark, base_dir, "policy_years"))
+
+
+def risk_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segments of policies that differ most in claim frequency, with the conditions that describe them."""
+    return segments.risk_segments(read_table(spark, base_dir, "policy_years"))
+
+
 def tuned_models(spark: SparkSession, base_dir: str) -> list[FittedModel]:
     """The five tuned and refitted models, trained once for each content of ``policy_years`` and stored."""
     policies = read_table(spark, base_dir, "policy_years")
@@ -334,6 +345,18 @@ def score_new_policies(spark: SparkSession, base_dir: str, out_dir: str | None =
     return write_and_read_back(score_policies(master, models), out)
 
 
+def _usable_book(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """The current book with known category levels, stored under ``out`` without its unusable policies.
+
+    Those go to a table of their own (``quarantine``), each with the field to blame.
+    """
+    raw = policy_book(spark, base_dir).select(*feed.TYPED_COLUMNS, *feed.LINE_KEY, F.struct(*preset.CATEGORICAL_FEATURES).alias("as_sent"))
+    cleaned = feed.known_levels(raw, read_table(spark, base_dir, "policy_years")).withColumn("bad_field", feed.unusable_field())
+    cleaned = write_and_read_back(cleaned, f"{out}/cleaned")
+    write_results(cleaned.where("bad_field IS NOT NULL"), f"{out}/quarantine")
+    return write_and_read_back(cleaned.where("bad_field IS NULL").select(*feed.TYPED_COLUMNS), f"{out}/book")
+
+
 def retrain_on_extracts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retrain the claim-count model on the latest extracts and compare it with the current one.
 
@@ -342,12 +365,28 @@ def retrain_on_extracts(spark: SparkSession, base_dir: str, out_dir: str | None
     field to blame shows its text as the extract has it.
     """
     out = out_dir or job_dir(spark, "retrained", _run_key(base_dir))
-    policies = read_table(spark, base_dir, "policy_years")
-    raw = policy_book(spark, base_dir).select(*feed.TYPED_COLUMNS, *feed.LINE_KEY, F.struct(*preset.CATEGORICAL_FEATURES).alias("as_sent"))
-    cleaned = feed.known_levels(raw, policies).withColumn("bad_field", feed.unusable_field())
-    cleaned = write_and_read_back(cleaned, f"{out}/cleaned")
-    write_results(cleaned.where("bad_field IS NOT NULL"), f"{out}/quarantine")
-    book = write_and_read_back(cleaned.where("bad_field IS NULL").select(*feed.TYPED_COLUMNS), f"{out}/book")
-    comparison, model = retrain(policies, book)
+    book = _usable_book(spark, base_dir, out)
+    comparison, model = retrain(read_table(spark, base_dir, "policy_years"), book)
     save_models([model], f"{out}/model")
     return comparison
+
+
+def retraining_impact(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whose expected claims rise or fall if the model retrained on the latest extracts replaces the current one."""
+    out = out_dir or job_dir(spark, "retraining_impact", _run_key(base_dir))
+    return review.retraining_impact(read_table(spark, base_dir, "policy_years"), _usable_book(spark, base_dir, out))
+
+
+def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the claim-count model, retrained each quarter, would have done on the policies that arrived next."""
+    return review.rolling_backtest(listed_feed_lines(spark, base_dir), read_table(spark, base_dir, "policy_years"))
+
+
+def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether more policies would still improve the claim-count model."""
+    return review.learning_curve(read_table(spark, base_dir, "policy_years"))
+
+
+def compare_models_in_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five tuned models on one scale: the claims they expect from held-out policies."""
+    return review.compare_in_claims(read_table(spark, base_dir, "policy_years"), tuned_models(spark, base_dir))

@@ -53,6 +53,7 @@ CASES = {
     "feature_drift_report": (feed_jobs.feature_drift_report, feed_jobs.FEATURE_DRIFT_REPORT_SQL),
     "ultimate_claims_projection": (feed_jobs.ultimate_claims_projection, feed_jobs.ULTIMATE_CLAIMS_PROJECTION_SQL),
     "master_reconciliation": (feed_jobs.master_reconciliation, feed_jobs.MASTER_RECONCILIATION_SQL),
+    "claims_known_at_scoring": (feed_jobs.claims_known_at_scoring, feed_jobs.CLAIMS_KNOWN_AT_SCORING_SQL),
     "ingest_policy_feed": (feed_jobs.ingest_policy_feed, feed_jobs.INGEST_POLICY_FEED_SQL),
     "upsert_policy_master": (feed_jobs.upsert_policy_master, feed_jobs.UPSERT_POLICY_MASTER_SQL),
     "policy_master_as_of": (feed_jobs.policy_master_as_of, feed_jobs.POLICY_MASTER_AS_OF_SQL),
