@@ -1,6 +1,6 @@
-"""The study's five regularised linear models, fitted with MLlib.
+"""The study's five regularised linear models.
 
-With η = b + x·β and an unpenalised intercept b, MLlib's solvers minimise
+With η = b + x·β and an unpenalised intercept b, the fits minimise
 (σ population and s sample deviations of each feature, ȳ the mean label,
 σ_y the label's population deviation):
 
@@ -10,7 +10,9 @@ With η = b + x·β and an unpenalised intercept b, MLlib's solvers minimise
 * logistic_l1  mean(ln(1 + e^η) - yη) + λ·Σsj·|βj|       (OWL-QN)
 * logistic_l2  mean(ln(1 + e^η) - yη) + (λ/2)·Σsj²βj²     (L-BFGS)
 
-Every solver is a sequence of distributed aggregations over the rows; only
+They are fitted together in shared passes over the rows, or by MLlib's solvers
+(named above) when the model vector is very wide.  Either way, every fit is a
+sequence of distributed aggregations over the rows; only
 the sufficient statistics and the coefficients reach the driver.  A fitted
 model is kept as plain numbers (:class:`FittedModel`) and scored with column
 expressions, so many models can be evaluated in one pass over the data.
@@ -22,6 +24,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 
 from claimlens import preset
 from claimlens.operators.features import FeatureEncoder
+from claimlens.operators.solvers import Fit, solve
 from claimlens.preset import ModelSpec
 
 # Solver tolerances tight enough that coefficients agree with the exact
@@ -41,6 +45,8 @@ LOGISTIC_TOL, LOGISTIC_MAX_ITER = 1e-11, 1000
 # executors busy; measured on 8 cores, 12 at a time halves a 25-fit sweep
 # against 4.
 FIT_CONCURRENCY = 12
+# Widest model vector whose models are fitted together in shared passes.
+SHARED_PASS_WIDTH = 256
 
 
 def estimator(spec: ModelSpec, reg_param: float, features: str = "features"):
@@ -113,17 +119,51 @@ def check_width(encoder: FeatureEncoder) -> None:
         )
 
 
+def shares_passes(encoder: FeatureEncoder) -> bool:
+    """Whether models of this width are fitted together (:mod:`claimlens.operators.solvers`), not one by one by MLlib."""
+    return encoder.width <= SHARED_PASS_WIDTH
+
+
+def model_input(encoder: FeatureEncoder, df: DataFrame) -> DataFrame:
+    """Append ``features`` in the form that the models of this width are fitted on."""
+    return df.withColumn("features", encoder.packed()) if shares_passes(encoder) else encoder.transform(df)
+
+
+def fit_weighted(
+    design: DataFrame,
+    jobs: Sequence[tuple[ModelSpec, float, str | None]],
+    encoder: FeatureEncoder,
+    parallelism: int = FIT_CONCURRENCY,
+    start: FittedModel | None = None,
+) -> list[FittedModel]:
+    """Fit several (model, penalty, weight column) on the same cached design table.
+
+    ``start`` is a model close to all of them, if one is known.  Wide models are fitted a few at a time
+    instead, as their curvatures would not fit into a task.
+    """
+    check_width(encoder)
+    if shares_passes(encoder):
+        near = None if start is None else np.array([start.intercept, *start.coefficients])
+        fits = [Fit(spec, reg_param, weight, beta=near) for spec, reg_param, weight in jobs]
+        solve(design, len(encoder.numeric), [encoder.vocab.width(c) for c in encoder.categorical], fits)
+        return [FittedModel(f.spec, f.reg_param, float(f.beta[0]), tuple(f.beta[1:].tolist()), encoder) for f in fits]
+
+    def fit_alone(job: tuple[ModelSpec, float, str | None]) -> FittedModel:
+        spec, reg_param, weight = job
+        est = estimator(spec, reg_param)
+        m = (est if weight is None else est.setWeightCol(weight)).fit(design)
+        return FittedModel(spec, reg_param, float(m.intercept), tuple(float(v) for v in m.coefficients.toArray()), encoder)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+        return list(pool.map(fit_alone, jobs))
+
+
 def fit_model(
     design: DataFrame, spec: ModelSpec, reg_param: float, encoder: FeatureEncoder, weight: str | None = None
 ) -> FittedModel:
-    """Fit one model on ``design`` (which carries ``features`` and the target),
+    """Fit one model on ``design`` (see :func:`design_table`),
     each row weighted by the ``weight`` column when one is named."""
-    check_width(encoder)
-    est = estimator(spec, reg_param)
-    if weight is not None:
-        est = est.setWeightCol(weight)
-    m = est.fit(design)
-    return FittedModel(spec, reg_param, float(m.intercept), tuple(float(v) for v in m.coefficients.toArray()), encoder)
+    return fit_weighted(design, [(spec, reg_param, weight)], encoder)[0]
 
 
 def fit_models(
@@ -132,16 +172,8 @@ def fit_models(
     encoder: FeatureEncoder,
     parallelism: int = FIT_CONCURRENCY,
 ) -> list[FittedModel]:
-    """Fit several (model, penalty) pairs on the same cached design table.
-
-    Each fit is a chain of small distributed aggregations; running a few
-    concurrently keeps the cluster busy between a fit's driver-side steps.
-    """
-    check_width(encoder)
-    if parallelism <= 1 or len(jobs) <= 1:
-        return [fit_model(design, s, r, encoder) for s, r in jobs]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
-        return list(pool.map(lambda job: fit_model(design, job[0], job[1], encoder), jobs))
+    """Fit several (model, penalty) pairs on the same cached design table."""
+    return fit_weighted(design, [(spec, reg_param, None) for spec, reg_param in jobs], encoder, parallelism)
 
 
 def coefficients_frame(spark: SparkSession, models: Sequence[FittedModel]) -> DataFrame:
@@ -159,8 +191,8 @@ def coefficients_frame(spark: SparkSession, models: Sequence[FittedModel]) -> Da
 
 
 def design_table(df: DataFrame, encoder: FeatureEncoder, targets: Sequence[str]) -> DataFrame:
-    """The model vector plus the targets, ready for MLlib."""
-    return encoder.transform(df).select("features", *targets)
+    """The model vector plus the targets, ready to fit on."""
+    return model_input(encoder, df).select("features", *targets)
 
 
 def save_models(models: Sequence[FittedModel], path: str) -> None:

@@ -5,21 +5,20 @@ k times with k close to Poisson(1) distributed, independently per row.  The
 Poisson bootstrap uses exactly that: every row gets an independent Poisson(1)
 weight per resample, drawn from a seeded hash of its key, so a resample is a
 weighted fit on the same cached table.  No rows are copied or shuffled, the
-draw does not depend on partitioning, and each resample costs one more
-weighted fit.
+draw does not depend on partitioning, and all resamples are fitted in the same
+passes over the rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators.features import FeatureEncoder
-from claimlens.operators.models import FIT_CONCURRENCY, FittedModel, check_width, fit_model
+from claimlens.operators.models import FIT_CONCURRENCY, FittedModel, fit_model, fit_weighted, model_input
 from claimlens.preset import ModelSpec
 
 
@@ -46,6 +45,11 @@ def poisson_one(u: Column) -> Column:
     return expr.otherwise(F.lit(float(len(POISSON_ONE_CDF))))
 
 
+def _uniform(key: str, seed: int, resample: Column) -> Column:
+    hashed = F.xxhash64(F.lit(seed), F.lit("bootstrap"), resample, F.col(key))
+    return F.pmod(hashed, F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
 def poisson_weight(key: str, seed: int, resample: int) -> Column:
     """A Poisson(1) draw per row of resample ``resample``, by inverse CDF.
 
@@ -53,19 +57,22 @@ def poisson_weight(key: str, seed: int, resample: int) -> Column:
     the draw is exact at that resolution (the last threshold is the largest k
     whose CDF is still below 1.0 in double precision).
     """
-    u = F.pmod(F.xxhash64(F.lit(seed), F.lit("bootstrap"), F.lit(resample), F.col(key)), F.lit(1 << 53)) / F.lit(
-        float(1 << 53)
-    )
-    return poisson_one(u)
+    return poisson_one(_uniform(key, seed, F.lit(resample)))
 
 
 def weighted_design(
     rows: DataFrame, encoder: FeatureEncoder, target: str, key: str, seed: int, resamples: int
 ) -> DataFrame:
-    """The model vector, the target and one weight column per resample."""
-    return encoder.transform(rows).select(
-        "features", target, *[poisson_weight(key, seed, b).alias(f"w{b}") for b in range(resamples)]
+    """The model vector, the target and one weight column per resample (see :func:`poisson_weight`).
+
+    The weights are drawn in an array: one expression for each would make generated code too long to
+    be compiled.
+    """
+    uniforms = F.transform(F.array(*[F.lit(b) for b in range(resamples)]), lambda b: _uniform(key, seed, b))
+    drawn = model_input(encoder, rows).select(
+        "features", target, F.transform(uniforms, lambda u: poisson_one(u).cast("tinyint")).alias("weights")
     )
+    return drawn.select("features", target, *[F.col("weights")[b].alias(f"w{b}") for b in range(resamples)])
 
 
 def bootstrap_fits(
@@ -76,12 +83,10 @@ def bootstrap_fits(
     resamples: int,
     parallelism: int = FIT_CONCURRENCY,
 ) -> tuple[FittedModel, list[FittedModel]]:
-    """The unweighted fit and one weighted fit per resample, a few at a time."""
-    check_width(encoder)
-    weights: list[str | None] = [None, *[f"w{b}" for b in range(resamples)]]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(weights)))) as pool:
-        fits = list(pool.map(lambda w: fit_model(design, spec, reg_param, encoder, weight=w), weights))
-    return fits[0], fits[1:]
+    """The unweighted fit and one weighted fit per resample, which all start from it."""
+    estimate = fit_model(design, spec, reg_param, encoder)
+    jobs = [(spec, reg_param, f"w{b}") for b in range(resamples)]
+    return estimate, fit_weighted(design, jobs, encoder, parallelism, start=estimate)
 
 
 def coefficient_draws(spark: SparkSession, estimate: FittedModel, draws: Sequence[FittedModel]) -> DataFrame:
