@@ -192,3 +192,14 @@ def test_spellings_become_known_levels(spark):
     book = spark.createDataFrame(list(enumerate(texts)), "id int, gas string")
     got = {r["id"]: r["gas"] for r in feed.known_levels(book, levels, ["gas"]).collect()}
     assert [got[i] for i in range(len(texts))] == ["Diesel", "DIESEL", "DIESEL", "DIESEL", "Regular", None, None, None]
+
+
+def test_looking_up_levels_does_not_gather_the_commonest_in_one_task(spark):
+    book = spark.createDataFrame([("Diesel",)] * 9 + [("regular",)], "gas string")
+    levels = spark.createDataFrame([("Diesel",), ("Regular",)], "gas string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = feed.known_levels(book, levels, ["gas"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
