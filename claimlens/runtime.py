@@ -8,6 +8,7 @@ a real cluster.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -60,17 +61,27 @@ def keep(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# Rows that one task is given at most, so that what a task holds in memory does not grow with the table.
+ROWS_PER_PARTITION = 500_000
+
+
+def partitions_for(df: DataFrame, at_least: int) -> int:
+    """How many partitions ``df`` needs to hold at most ``ROWS_PER_PARTITION`` rows in each."""
+    return max(at_least, math.ceil(df.count() / ROWS_PER_PARTITION))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over every core when it has fewer partitions.
+    """Hash-partition ``df`` on ``keys`` over every core, and over more partitions when it has many rows.
 
     A table read from one small file arrives as a single partition, and a
     table cached from it keeps that, so every pass of an iterative fit would
-    run as one task.  Inputs already split at least as wide as the cluster's
-    cores are returned unchanged, without a shuffle, which is the case for
-    any large table.  A following aggregate on the same keys reuses this
+    run as one task.  A large table can arrive in few large partitions, and
+    an aggregate or sort over one of them would take memory in proportion to
+    the table.  Inputs already split finely enough are returned unchanged,
+    without a shuffle.  A following aggregate on the same keys reuses this
     partitioning instead of shuffling again.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    wanted = partitions_for(df, df.sparkSession.sparkContext.defaultParallelism)
+    if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(wanted, *keys)
