@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.runtime import cut_lineage
+from claimlens.runtime import cut_lineage, keep, partitions_for
 
 
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -40,7 +40,8 @@ def rank_within_groups(
     ``row_number``; the result is then independent of partitioning.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = keep(df)  # counted, sampled and placed
+    n_parts = partitions or partitions_for(df, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     # The range bounds are sampled from the input, whose row order after a
     # shuffle varies between evaluations, so the placed rows are stored once
@@ -52,6 +53,7 @@ def rank_within_groups(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    df.unpersist()
     pieces = placed.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).withColumn(
