@@ -15,13 +15,11 @@ Ranking every row of a class with one window would put the largest class
 3. finds, per class, the bucket where the quota is crossed, using a running
    sum over that small table; and
 4. ranks only the rows of that boundary bucket, a few thousand per class
-   however large the table, and joins their verdict back by key.  The join
-   side's row count is known before the join and is broadcast only below a
-   fixed bound.
+   however large the table, and takes the last one held out of each class.
 
-Every other row is decided by comparing its bucket with the boundary, a
-narrow projection.  Policy rows are never shuffled, and the result does not
-depend on row order or partitioning.
+A row is then held out if its hash is not after that last one's (different
+keys have different hashes), which is a comparison within the row.  Policy rows are neither shuffled nor joined, and
+the result does not depend on row order or partitioning.
 """
 
 from __future__ import annotations
@@ -37,9 +35,6 @@ from pyspark.sql import functions as F
 from claimlens import preset
 from claimlens.functions import nonzero_flag
 
-# Largest boundary table (rows) that is broadcast; above it a shuffle join is used.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 @dataclass(frozen=True)
 class SplitStage:
@@ -115,62 +110,55 @@ def stratified_split(
     """
     cls = "_split_class"
     cur = df.withColumn(cls, F.col(label) if isinstance(label, str) else label)
-    remaining = F.lit(True)
-    decided: list[tuple[str, Column]] = []
-    tmp_cols = [cls]
+    # What each later stage looks at: narrow rows, as other columns would only be read along.
+    pool = cur.select(cls, key)
+    assign: list[tuple[str, Column]] = []
 
     sizes: dict = {}
     for i, stage in enumerate(stages):
-        hcol, bcol, held = f"_split_hash{i}", f"_split_bucket{i}", f"_split_held{i}"
         # Each stage holds out exactly its quotas, so later pools are known
         # without counting them again.
-        sizes = _class_sizes(cur, cls) if i == 0 else {c: sizes[c] - quota[c] for c in sizes}
+        sizes = _class_sizes(pool, cls) if i == 0 else {c: sizes[c] - quota[c] for c in sizes}
         quota = quotas(sizes, stage.fraction)
-        digits = _bucket_digits(max(sizes.values(), default=0))
-        cur = cur.withColumn(hcol, rank_hash(key, seed, stage.name)).withColumn(
-            bcol, F.conv(F.substring(hcol, 1, digits), 16, 10).cast("int")
-        )
-        pool = cur.filter(remaining)
-
-        # Per-class boundary bucket, from the small (class, bucket) histogram.
-        hist = pool.groupBy(cls, bcol).agg(F.count(F.lit(1)).alias("n"))
-        w = Window.partitionBy(cls).orderBy(bcol).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        q = _lookup(F.col(cls), quota, 0)
-        bounds = (
-            hist.withColumn("upto", F.sum("n").over(w))
-            .withColumn("q", q)
-            .filter((F.col("upto") - F.col("n") < F.col("q")) & (F.col("upto") >= F.col("q")))
-            .select(cls, bcol, (F.col("upto") - F.col("n")).alias("before"), "n")
-            .collect()
-        )
-        bucket_of = {r[0]: r[1] for r in bounds}
-        before_of = {r[0]: r[2] for r in bounds}
-        boundary_rows = sum(r[3] for r in bounds)
-        # Classes with a zero quota keep every row: boundary below every bucket.
-        b_expr = _lookup(F.col(cls), bucket_of, -1)
-
-        # Rank only the boundary bucket's rows, and keep their verdict.
-        wr = Window.partitionBy(cls).orderBy(hcol, key)
-        verdict = (
-            pool.filter(F.col(bcol) == b_expr)
-            .withColumn("_rank", F.row_number().over(wr))
-            .select(
-                F.col(key).alias(f"_split_key{i}"),
-                (_lookup(F.col(cls), before_of, 0) + F.col("_rank") <= q).alias(held),
-            )
-        )
-        if boundary_rows <= BROADCAST_ROW_LIMIT:
-            verdict = F.broadcast(verdict)
-        cur = cur.join(verdict, F.col(key) == F.col(f"_split_key{i}"), "left")
-        held_out = (F.col(bcol) < b_expr) | ((F.col(bcol) == b_expr) & F.coalesce(F.col(held), F.lit(False)))
-        decided.append((stage.name, held_out))
-        remaining = remaining & ~held_out
-        tmp_cols += [hcol, bcol, held, f"_split_key{i}"]
-
-    assign = F.lit(rest)
-    for name, held_out in reversed(decided):
-        assign = F.when(held_out, F.lit(name)).otherwise(assign)
-    return cur.withColumn(split_col, assign).drop(*tmp_cols)
+        last = _last_held_out(pool, cls, key, rank_hash(key, seed, stage.name), quota, _bucket_digits(max(sizes.values(), default=0)))
+        held_out = _ranks_up_to(last, cls, rank_hash(key, seed, stage.name))
+        assign.append((stage.name, held_out))
+        pool = pool.filter(~held_out)
+
+    split = F.lit(rest)
+    for name, held_out in reversed(assign):
+        split = F.when(held_out, F.lit(name)).otherwise(split)
+    return cur.withColumn(split_col, split).drop(cls)
+
+
+def _last_held_out(pool: DataFrame, cls: str, key: str, rank: Column, quota: dict, digits: int) -> dict:
+    """Per class with a quota, the hash of the row whose rank equals it."""
+    bucket = F.substring("_hash", 1, digits)  # hex digits sort as text
+    hashed = pool.select(cls, key, rank.alias("_hash"))
+    w = Window.partitionBy(cls).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    crossed = (
+        hashed.where("_hash IS NOT NULL").groupBy(cls, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("upto", F.sum("n").over(w))
+        .withColumn("q", _lookup(F.col(cls), quota, 0))
+        .filter((F.col("upto") - F.col("n") < F.col("q")) & (F.col("upto") >= F.col("q")))
+        .select(cls, "_bucket", (F.col("q") - F.col("upto") + F.col("n")).alias("place"))
+        .collect()
+    )
+    if not crossed:
+        return {}
+    wr = Window.partitionBy(cls).orderBy("_hash", key)
+    rows = (
+        hashed.filter(bucket == _lookup(F.col(cls), {r[0]: r[1] for r in crossed}, ""))
+        .withColumn("_place", F.row_number().over(wr))
+        .filter(F.col("_place") == _lookup(F.col(cls), {r[0]: r[2] for r in crossed}, 0))
+        .collect()
+    )
+    return {r[cls]: r["_hash"] for r in rows}
+
+
+def _ranks_up_to(last: dict, cls: str, rank: Column) -> Column:
+    """Whether a row's hash is no later than the ``last`` one of its class; false for rows without a key."""
+    return F.coalesce(rank <= _lookup(F.col(cls), last, ""), F.lit(False))
 
 
 def claim_class(count: str = preset.CLAIM_COUNT) -> Column:

@@ -65,6 +65,13 @@ def test_validation_split_nests(spark):
     assert test_ids == holdout_ids
 
 
+def test_rows_are_split_in_place(spark):
+    # Joining or shuffling all policies to place a few takes most of the time on large tables.
+    df = _rows(spark, 1003, 61)
+    plan = validation_split(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan and "Repartition" not in plan
+
+
 def test_many_buckets_match_plain_rank(spark):
     # Enough rows that the boundary search uses two hex digits of the hash.
     df = spark.range(0, 120_000).select(
