@@ -261,3 +261,40 @@ def solve(design: DataFrame, numeric: int, widths: Sequence[int], fits: Sequence
         if not active:
             return
         _advance(design, numeric, widths, active)
+
+
+def measure(
+    design: DataFrame, numeric: int, widths: Sequence[int], part: str, models: Sequence[tuple[ModelSpec, Sequence[float]]]
+) -> dict[int, list[float | None]]:
+    """Each model's RMSE or accuracy on the rows of each ``part`` (a column of small whole numbers), in one pass.
+
+    A model is given with its coefficients, intercept first.  Rows without a label are left out.
+    """
+    betas = np.column_stack([beta for _, beta in models])
+    specs = [(spec.family, spec.target, spec.metric) for spec, _ in models]
+
+    def add(x: np.ndarray, levels: np.ndarray, values: dict[str, np.ndarray]) -> dict[int, np.ndarray]:
+        etas = np.asfortranarray(x @ betas)
+        scores = np.empty_like(etas)
+        for k, (family, target, metric) in enumerate(specs):
+            eta = etas[:, k]
+            with np.errstate(over="ignore"):
+                if family == "poisson":
+                    eta = np.exp(eta)
+                elif family == "logistic":
+                    eta = 1.0 / (1.0 + np.exp(-eta)) > 0.5
+            y = values[target]
+            scores[:, k] = (y - eta) ** 2 if metric == "rmse" else np.where(np.isnan(y), np.nan, y == eta)
+        sums = {}
+        for p in np.unique(values[part]):
+            mine = scores[values[part] == p]
+            known = np.column_stack([~np.isnan(values[target][values[part] == p]) for _, target, _ in specs])
+            sums[int(p)] = np.concatenate([known.sum(0), np.where(known, mine, 0.0).sum(0)])
+        return sums
+
+    columns = sorted({spec.target for spec, _ in models} | {part})
+    found = {}
+    for p, s in _sums(design, numeric, widths, columns, add).items():
+        means = [total / n if n else None for n, total in zip(s[: len(models)].tolist(), s[len(models) :].tolist())]
+        found[p] = [float(np.sqrt(m)) if m is not None and spec.metric == "rmse" else m for m, (spec, _) in zip(means, models)]
+    return found

@@ -1,8 +1,9 @@
 """Penalty tuning: sweep, choose, lay out curves.
 
 A sweep fits every (model, penalty) pair on fit rows and scores all of them
-on fit and validation rows in a single pass: each model's prediction is a
-column expression, and one grouped aggregate yields every metric.  Choosing
+on fit and validation rows in a single pass: the models' predictions are a
+matrix product over batches of rows or, for very wide models, column
+expressions in one grouped aggregate.  Choosing
 a penalty is a grouped ``min_by`` over a small table, never a driver loop.
 """
 
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.metrics import accuracy_expr, rmse_expr
-from claimlens.operators.models import FittedModel
+from claimlens.operators.models import FittedModel, shares_passes
+from claimlens.operators.solvers import measure
 
 SWEEP_SCHEMA = "model string, grid_pos int, reg_param double, split string, metric string, value double"
 
@@ -31,6 +33,9 @@ def evaluate(
     scored in one scan of ``df``.
     """
     rows = df.filter(F.col(split_col).isin(list(splits)))
+    encoder = models[0][1].encoder
+    if shares_passes(encoder) and all(m.encoder == encoder for _, m in models):
+        return _evaluate_together(rows, models, split_col, splits)
     aggs = []
     for i, (_, m) in enumerate(models):
         pred = m.prediction()
@@ -51,6 +56,23 @@ def evaluate(
     return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def _evaluate_together(rows: DataFrame, models: Sequence[tuple[int, FittedModel]], split_col: str, splits: Sequence[str]) -> DataFrame:
+    encoder = models[0][1].encoder
+    part = F.array_position(F.array(*[F.lit(s) for s in splits]), F.col(split_col)).cast("int")
+    targets = sorted({m.spec.target for _, m in models})
+    # Rows that lack a feature can't be scored, so they are not measured.
+    design = rows.dropna(subset=[*encoder.categorical]).where(F.forall(F.array(*encoder.numeric), lambda x: x.isNotNull()))
+    design = design.select(encoder.packed(strict=False).alias("features"), part.alias("part"), *targets)
+    widths = [encoder.vocab.width(c) for c in encoder.categorical]
+    found = measure(design, len(encoder.numeric), widths, "part", [(m.spec, [m.intercept, *m.coefficients]) for _, m in models])
+    entries = [
+        (m.name, pos, float(m.reg_param), splits[p - 1], m.spec.metric, value)
+        for p, values in sorted(found.items())
+        for (pos, m), value in zip(models, values, strict=True)
+    ]
+    return rows.sparkSession.createDataFrame(entries, SWEEP_SCHEMA)
+
+
 def loss_of(metric: Column, value: Column) -> Column:
     """Lower is better: the value for rmse, its negation for accuracy."""
     return F.when(metric == "accuracy", -value).otherwise(value)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens import preset
-from claimlens.operators import models, solvers
+from claimlens.operators import models, solvers, tuning
 from claimlens.operators.features import FeatureEncoder, ScalerStats, Vocabulary
 
 
@@ -43,6 +43,33 @@ def test_models_fitted_together_equal_single_fits(design, monkeypatch):
         assert [c == 0 for c in a.coefficients] == [c == 0 for c in b.coefficients]
 
 
+def test_models_measured_together_equal_their_expressions(design, monkeypatch):
+    df, encoder = design
+    jobs = [(m, r) for m in preset.MODELS for r in (0.001, 10.0)]
+    targets = [preset.FLOORED, preset.LOG_COUNT, preset.HAS_CLAIM]
+    fitted = list(enumerate(models.fit_models(models.design_table(df, encoder, targets).cache(), jobs, encoder)))
+    # Some rows lack a label or have a level that no model knows.
+    rows = df.withColumn("split", F.expr("CASE WHEN z > 1 THEN 'validation' WHEN z > -1 THEN 'fit' ELSE 'test' END"))
+    rows = rows.withColumns({
+        "level": F.expr("CASE WHEN x < -1 THEN 'new' ELSE level END"),
+        preset.LOG_COUNT: F.expr(f"CASE WHEN x < 1 THEN {preset.LOG_COUNT} END"),
+    })
+    together = sorted(map(tuple, tuning.evaluate(rows, fitted).collect()))
+    monkeypatch.setattr(models, "SHARED_PASS_WIDTH", 0)
+    alone = sorted(map(tuple, tuning.evaluate(rows, fitted).collect()))
+    assert len(together) == 2 * len(jobs) and [r[:5] for r in together] == [r[:5] for r in alone]
+    assert np.allclose([r[5] for r in together], [r[5] for r in alone], rtol=1e-9)
+
+
+def test_measuring_takes_no_expression_for_each_model(design):
+    df, encoder = design
+    spec = preset.MODELS_BY_NAME["poisson"]
+    model = models.FittedModel(spec, 0.1, 0.0, (0.1,) * encoder.width, encoder)
+    # The result holds the finished figures: nothing is left to compute row by row.
+    plan = tuning.evaluate(df.withColumn("split", F.lit("fit")), [(0, model)] * 50)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_unseen_levels_and_missing_numbers_stop_a_fit(design):
     df, encoder = design
     spec = preset.MODELS_BY_NAME["poisson"]
