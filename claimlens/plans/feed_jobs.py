@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlens import preset
 from claimlens.operators import drift, feed, hindsight
-from claimlens.runtime import job_dir, spread
+from claimlens.runtime import job_dir, spread_by
 from claimlens.sources import FEED_SCHEMA, read_table, write_and_read_back, write_results
 from claimlens.sources.versioned import commit_version, latest_version, read_version
 
@@ -304,12 +304,12 @@ GROUP BY column_name, level
 def read_feed_lines(spark: SparkSession, base_dir: str, table: str = "policy_feed") -> DataFrame:
     """Extract lines with the explicit all-string schema, columns taken by name.
 
-    A feed read as fewer partitions than cores is spread on the line key,
-    which is also the key copies are collapsed on, so that aggregate needs no
-    shuffle of its own.
+    A feed read as fewer partitions than cores, or too large for the session's
+    number of shuffle partitions, is spread on the line key, which is also the
+    key copies are collapsed on, so that aggregate needs no shuffle of its own.
     """
     raw = read_table(spark, base_dir, table)
-    return spread(raw.select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields]), *feed.LINE_KEY)
+    return spread_by(raw.select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA.fields]), *feed.LINE_KEY)
 
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,3 +85,25 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= wanted:
         return df
     return df.repartition(wanted, *keys)
+
+
+# A shuffle into this many partitions writes each row out at once; one into more first gathers all rows of a task in
+# memory to sort them (``spark.shuffle.sort.bypassMergeThreshold``).
+UNSORTED_PARTITIONS = 200
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """:func:`spread` for an input that is aggregated on ``keys`` next.
+
+    The aggregate's own shuffle has as many partitions as the session sets,
+    however many rows there are.  A table too large for that number is
+    partitioned on ``keys`` here, even if it arrives finely split, and the
+    aggregate then needs no shuffle of its own.  Partitions hold up to four
+    times ``ROWS_PER_PARTITION`` where that avoids a sorting shuffle.
+    """
+    spark = df.sparkSession
+    wanted = partitions_for(df, 1)
+    wanted = max(min(wanted, max(UNSORTED_PARTITIONS, wanted // 4)), spark.sparkContext.defaultParallelism)
+    if wanted <= int(spark.conf.get("spark.sql.shuffle.partitions")) and df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *keys)

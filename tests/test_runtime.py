@@ -15,3 +15,15 @@ def test_a_task_never_gets_more_rows_than_fit(spark, monkeypatch):
     assert placed.rdd.getNumPartitions() == 100 and sum(sizes) == 10_000 and max(sizes) < 200
     # A table that is split finely enough stays as it is.
     assert runtime.spread(placed, "id") is placed
+
+
+def test_an_aggregate_over_a_finely_split_table_gets_enough_partitions(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 100)
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(0, 15_000, 1, 300)
+    groups = runtime.spread_by(rows, "id").groupBy("id").count()
+    sizes = [r["count"] for r in groups.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > own and sum(sizes) == 15_000 and max(sizes) < 200
+    # Larger partitions are taken before the shuffle has to sort.
+    monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 30)
+    assert runtime.spread_by(rows, "id").rdd.getNumPartitions() == runtime.UNSORTED_PARTITIONS
