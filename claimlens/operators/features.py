@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -217,14 +218,14 @@ class FeatureEncoder:
         return assembled.drop(*z, *idx, *oh)
 
     def packed(self, strict: bool = True) -> Column:
-        """The model vector in short: the scaled numerics, then each category's level number.
+        """The model's input in short: the numerics, not yet scaled, then each category's level number.
 
         Missing numbers and unseen or NULL categorical values raise, as training should never see them.
         Otherwise an unseen level counts like the last one, which has no indicator, as in :meth:`linear_predictor`.
         """
         values = []
-        for j, c in enumerate(self.numeric):
-            x = self.scaler.scaled(j)
+        for c in self.numeric:
+            x = F.col(c).cast("double")
             if strict:
                 x = F.when(x.isNotNull() & ~F.isnan(x), x).otherwise(F.raise_error(F.lit(f"numeric column {c} holds no number")))
             values.append(x)
@@ -234,6 +235,10 @@ class FeatureEncoder:
             values.append(F.when(at > 0, (at - 1).cast("double")).otherwise(unseen))
         return F.array(*values)
 
+    def has_numbers(self) -> Column:
+        """Whether no numeric feature is NULL."""
+        return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in self.numeric], F.lit(True))
+
     def linear_predictor(self, intercept: float, coefficients: Sequence[float]) -> Column:
         """η = b + x·β as a column expression over the raw feature columns."""
         if len(coefficients) != self.width:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from claimlens import preset
 from claimlens.operators.features import FeatureEncoder
-from claimlens.operators.solvers import Fit, solve
+from claimlens.operators.solvers import Fit, gather, solve
 from claimlens.preset import ModelSpec
 
 # Solver tolerances tight enough that coefficients agree with the exact
@@ -134,18 +134,18 @@ def fit_weighted(
     jobs: Sequence[tuple[ModelSpec, float, str | None]],
     encoder: FeatureEncoder,
     parallelism: int = FIT_CONCURRENCY,
-    start: FittedModel | None = None,
+    start: Sequence[FittedModel] | None = None,
 ) -> list[FittedModel]:
     """Fit several (model, penalty, weight column) on the same cached design table.
 
-    ``start`` is a model close to all of them, if one is known.  Wide models are fitted a few at a time
+    ``start`` holds a model close to each of them, if such are known.  Wide models are fitted a few at a time
     instead, as their curvatures would not fit into a task.
     """
     check_width(encoder)
     if shares_passes(encoder):
-        near = None if start is None else np.array([start.intercept, *start.coefficients])
-        fits = [Fit(spec, reg_param, weight, beta=near) for spec, reg_param, weight in jobs]
-        solve(design, len(encoder.numeric), [encoder.vocab.width(c) for c in encoder.categorical], fits)
+        near = [None if start is None else np.array([start[i].intercept, *start[i].coefficients]) for i in range(len(jobs))]
+        fits = [Fit(spec, reg_param, weight, beta=beta) for (spec, reg_param, weight), beta in zip(jobs, near, strict=True)]
+        solve(design, encoder, fits)
         return [FittedModel(f.spec, f.reg_param, float(f.beta[0]), tuple(f.beta[1:].tolist()), encoder) for f in fits]
 
     def fit_alone(job: tuple[ModelSpec, float, str | None]) -> FittedModel:
@@ -171,9 +171,10 @@ def fit_models(
     jobs: Sequence[tuple[ModelSpec, float]],
     encoder: FeatureEncoder,
     parallelism: int = FIT_CONCURRENCY,
+    start: Sequence[FittedModel] | None = None,
 ) -> list[FittedModel]:
     """Fit several (model, penalty) pairs on the same cached design table."""
-    return fit_weighted(design, [(spec, reg_param, None) for spec, reg_param in jobs], encoder, parallelism)
+    return fit_weighted(design, [(spec, reg_param, None) for spec, reg_param in jobs], encoder, parallelism, start)
 
 
 def coefficients_frame(spark: SparkSession, models: Sequence[FittedModel]) -> DataFrame:
@@ -195,6 +196,12 @@ def design_table(df: DataFrame, encoder: FeatureEncoder, targets: Sequence[str])
     return model_input(encoder, df).select("features", *targets)
 
 
+def stored_design(df: DataFrame, encoder: FeatureEncoder, targets: Sequence[str]) -> DataFrame:
+    """:func:`design_table` in the form that many passes read fastest."""
+    design = design_table(df, encoder, targets)
+    return gather(design.withColumn("part", F.lit(1)), len(encoder.numeric)) if shares_passes(encoder) else design
+
+
 def save_models(models: Sequence[FittedModel], path: str) -> None:
     """Store fitted models as three small tables under ``path`` (overwriting).
 

@@ -86,7 +86,7 @@ def bootstrap_fits(
     """The unweighted fit and one weighted fit per resample, which all start from it."""
     estimate = fit_model(design, spec, reg_param, encoder)
     jobs = [(spec, reg_param, f"w{b}") for b in range(resamples)]
-    return estimate, fit_weighted(design, jobs, encoder, parallelism, start=estimate)
+    return estimate, fit_weighted(design, jobs, encoder, parallelism, start=[estimate] * resamples)
 
 
 def coefficient_draws(spark: SparkSession, estimate: FittedModel, draws: Sequence[FittedModel]) -> DataFrame:

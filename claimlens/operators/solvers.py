@@ -6,6 +6,9 @@ reading the rows, and only these sums leave a task.  Each model then takes a New
 objective (see :mod:`claimlens.operators.models`); one with an L1 penalty minimises the penalised
 quadratic model instead, which leaves exact zeros.  Near the optimum, steps reuse the last curvature,
 and passes then need the slopes only.
+
+Handing rows to Python one by one costs more than the products themselves.  A table that many passes read is
+therefore stored in blocks of rows (:func:`gather`), which tasks use without converting them again.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from claimlens.operators.features import FeatureEncoder
 from claimlens.preset import ModelSpec
 
 MAX_PASSES = 100
@@ -129,17 +133,70 @@ def lasso(h: np.ndarray, c: np.ndarray, penalty: np.ndarray, start: np.ndarray)
     return b
 
 
-def _sums(design: DataFrame, numeric: int, widths: Sequence[int], columns: Sequence[str], add: Callable) -> dict[int, np.ndarray]:
+def _rows_reader(numeric: int, columns: Sequence[str]) -> Callable:
+    """A function that splits a batch of packed rows into numbers, level numbers (a row for each category) and named columns.
+
+    Whole numbers of one byte stay so; other columns become doubles.
+    """
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+        packed = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        values = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in columns}
+        values = {c: v if v.dtype == np.int8 else v.astype(float) for c, v in values.items()}
+        return packed[:, :numeric], packed[:, numeric:].T.astype(np.int16), values
+
+    return read
+
+
+def gather(design: DataFrame, numeric: int) -> DataFrame:
+    """``design`` in blocks of some thousand rows, each with rows of one ``part`` (a column of small whole numbers).
+
+    A block holds the bytes of one NumPy array for each column.  All passes accept a table in this form.
+    """
+    columns = [c for c in design.columns if c not in ("features", "part")]
+    read, batch_rows = _rows_reader(numeric, columns), BATCH_ROWS
+
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[list[np.ndarray]]] = {}
+
+        def block(part: int) -> pa.RecordBatch:
+            pieces = waiting.pop(part)
+            numbers, levels = np.concatenate([p[0] for p in pieces]), np.concatenate([p[1] for p in pieces], axis=1)
+            arrays = [numbers, levels, *[np.concatenate(c) for c in list(zip(*pieces))[2:]]]
+            data = [pa.array([a.tobytes()], pa.binary()) for a in arrays]
+            names = ["part", "block_rows", "numbers", "levels", *columns]
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([len(numbers)], pa.int32()), *data], names)
+
+        for batch in batches:
+            numbers, levels, values = read(batch)
+            parts = batch.column("part").to_numpy(zero_copy_only=False)
+            for part in np.unique(parts).tolist():
+                mine = np.flatnonzero(parts == part)
+                waiting.setdefault(part, []).append([numbers[mine], levels[:, mine], *[values[c][mine] for c in columns]])
+                if sum(len(p[0]) for p in waiting[part]) >= batch_rows:
+                    yield block(part)
+        for part in list(waiting):
+            yield block(part)
+
+    schema = ", ".join(["part int, block_rows int, numbers binary, levels binary", *[f"`{c}` binary" for c in columns]])
+    return design.mapInArrow(within_task, schema)
+
+
+def _sums(design: DataFrame, encoder: FeatureEncoder, columns: Sequence[str], add: Callable) -> dict[int, np.ndarray]:
     """Add up what ``add`` returns for each batch of rows: vectors by number.
 
     ``add`` gets the model matrix (intercept first), each row's level numbers and the named columns.  Functions are nested so
     that they ship to the Python workers by value.
     """
+    numeric, widths = len(encoder.numeric), _widths(encoder)
+    means = np.array(encoder.scaler.means, float)
+    # A number that doesn't vary counts as 0.
+    deviations = np.array([s or np.inf for s in encoder.scaler.stds], float)
 
-    def matrix(packed: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        x = np.zeros((len(packed), 1 + numeric + sum(widths)))
+    def matrix(numbers: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        x = np.zeros((len(numbers), 1 + numeric + sum(widths)))
         x[:, 0] = 1.0
-        x[:, 1 : 1 + numeric] = packed[:, :numeric]
+        x[:, 1 : 1 + numeric] = (numbers - means) / deviations
         at = 1 + numeric
         for j, width in enumerate(widths):
             hot = np.flatnonzero(levels[j] < width)
@@ -147,18 +204,29 @@ def _sums(design: DataFrame, numeric: int, widths: Sequence[int], columns: Seque
             at += width
         return x
 
-    batch_rows = BATCH_ROWS
+    in_blocks = "block_rows" in design.columns
+    read, batch_rows = _rows_reader(numeric, columns), BATCH_ROWS
+
+    def stored(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+        for i, n in enumerate(batch.column("block_rows").to_pylist()):
+            numbers = np.frombuffer(batch.column("numbers")[i].as_buffer()).reshape(n, -1)
+            levels = np.zeros((0, n), np.int16)
+            if widths:
+                levels = np.frombuffer(batch.column("levels")[i].as_buffer(), np.int16).reshape(-1, n)
+            bytes_of = {c: batch.column(c)[i].as_buffer() for c in columns if c != "part"}
+            values = {c: np.frombuffer(v, np.int8 if v.size == n else float) for c, v in bytes_of.items()}
+            yield numbers, levels, values | {"part": np.full(n, batch.column("part")[i].as_py())} if "part" in columns else values
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for start in range(0, batch.num_rows, batch_rows):
-                part = batch.slice(start, batch_rows)
-                packed = part.column(0).flatten().to_numpy(zero_copy_only=False).reshape(part.num_rows, -1)
-                values = {c: part.column(i + 1).to_numpy(zero_copy_only=False).astype(float) for i, c in enumerate(columns)}
-                levels = packed[:, numeric:].T.astype(np.int64)
-                for k, v in add(matrix(packed, levels), levels, values).items():
-                    totals[k] = totals[k] + v if k in totals else v
+            for numbers, levels, values in stored(batch) if in_blocks else [read(batch)]:
+                for start in range(0, len(numbers), batch_rows):
+                    rows = slice(start, start + batch_rows)
+                    at = levels[:, rows].astype(np.int64)
+                    named = {c: np.asarray(v[rows], float) for c, v in values.items()}
+                    for k, v in add(matrix(numbers[rows], at), at, named).items():
+                        totals[k] = totals[k] + v if k in totals else v
         if totals:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(totals), pa.int32()), pa.array(list(totals.values()), pa.list_(pa.float64()))], ["fit", "sums"]
@@ -169,30 +237,40 @@ def _sums(design: DataFrame, numeric: int, widths: Sequence[int], columns: Seque
         return pa.table({"fit": table.column("fit").slice(0, 1), "sums": pa.array([total], pa.list_(pa.float64()))})
 
     schema = "fit int, sums array<double>"
-    parts = design.select("features", *columns).mapInArrow(within_task, schema)
+    packed = ["block_rows", "numbers", "levels"] if in_blocks else ["features"]
+    parts = design.select(*packed, *columns).mapInArrow(within_task, schema)
     return {r["fit"]: np.array(r["sums"]) for r in parts.groupBy("fit").applyInArrow(over_tasks, schema).collect()}
 
 
-def _start(design: DataFrame, numeric: int, widths: Sequence[int], fits: Sequence[Fit]) -> None:
+def _widths(encoder: FeatureEncoder) -> list[int]:
+    return [encoder.vocab.width(c) for c in encoder.categorical]
+
+
+def _start(design: DataFrame, encoder: FeatureEncoder, fits: Sequence[Fit]) -> None:
     weights = sorted({f.weight for f in fits}, key=str)
     targets = sorted({f.spec.target for f in fits})
+    names = encoder.numeric
 
     def add(x: np.ndarray, levels: np.ndarray, values: dict[str, np.ndarray]) -> dict[int, np.ndarray]:
+        missing = np.flatnonzero(np.isnan(x[:, 1 : 1 + len(names)]).any(axis=0))
+        if len(missing):
+            raise ValueError(f"numeric column {names[missing[0]]} holds no number")
         w = np.column_stack([np.ones(len(x)) if c is None else values[c] for c in weights])
         y = np.column_stack([values[t] for t in targets])
         parts = [w.sum(0)[None], (w * w).sum(0)[None], x.T @ w, (x * x).T @ w, y.T @ w, (y * y).T @ w]
         return dict(enumerate(np.vstack(parts).T))
 
-    sums = _sums(design, numeric, widths, [*targets, *[w for w in weights if w]], add)
-    width = 1 + numeric + sum(widths)
+    sums = _sums(design, encoder, [*targets, *[w for w in weights if w]], add)
+    width = 1 + encoder.width
     for f in fits:
         s = sums.get(weights.index(f.weight), np.zeros(2 + 2 * width + 2 * len(targets)))
         labels, t = s[2 + 2 * width :], targets.index(f.spec.target)
         f.start(s[0], s[1], s[2 : 2 + width], s[2 + width : 2 + 2 * width], labels[t], labels[len(targets) + t])
 
 
-def _advance(design: DataFrame, numeric: int, widths: Sequence[int], fits: Sequence[Fit]) -> None:
+def _advance(design: DataFrame, encoder: FeatureEncoder, fits: Sequence[Fit]) -> None:
     """One pass over the rows and one step of each of ``fits``."""
+    widths = _widths(encoder)
     betas = np.column_stack([f.beta for f in fits])
     plans = []
     shared: dict[str | None, int] = {}  # linear models with the same weights have the same curvature
@@ -200,7 +278,7 @@ def _advance(design: DataFrame, numeric: int, widths: Sequence[int], fits: Seque
         source = shared.setdefault(f.weight, k) if f.spec.family == "linear" else k
         plans.append((f.spec.family, f.spec.target, f.weight, f.renew and source == k))
     columns = sorted({p[1] for p in plans} | {p[2] for p in plans if p[2]})
-    first = 1 + numeric
+    first = 1 + len(encoder.numeric)
     blocks = [slice(first + sum(widths[:j]), first + sum(widths[: j + 1])) for j in range(len(widths))]
 
     def weighted_products(x: np.ndarray, w: np.ndarray, tables: list) -> np.ndarray:
@@ -241,7 +319,7 @@ def _advance(design: DataFrame, numeric: int, widths: Sequence[int], fits: Seque
         slopes = x.T @ residuals
         return {k: np.concatenate([[losses[k]], slopes[:, k], curves[k].ravel() if k in curves else []]) for k in range(len(plans))}
 
-    sums = _sums(design, numeric, widths, columns, add)
+    sums = _sums(design, encoder, columns, add)
     width = len(betas)
     for k, f in enumerate(fits):
         source = shared[f.weight] if f.spec.family == "linear" else k
@@ -249,22 +327,22 @@ def _advance(design: DataFrame, numeric: int, widths: Sequence[int], fits: Seque
         f.advance(s[0], s[1 : 1 + width], h.reshape(width, width) if len(h) else None)
 
 
-def solve(design: DataFrame, numeric: int, widths: Sequence[int], fits: Sequence[Fit]) -> None:
+def solve(design: DataFrame, encoder: FeatureEncoder, fits: Sequence[Fit]) -> None:
     """Fit all of ``fits`` on the rows of ``design``, leaving the coefficients in their ``beta``.
 
-    ``design`` has the packed ``features`` (``numeric`` values, then a level number for each block of
-    ``widths`` indicators) with the label and weight columns.
+    ``design`` has the packed ``features`` of ``encoder`` with the label and weight columns, as rows or in
+    blocks (:func:`gather`).
     """
-    _start(design, numeric, widths, fits)
+    _start(design, encoder, fits)
     for _ in range(MAX_PASSES):
         active = [f for f in fits if not f.done]
         if not active:
             return
-        _advance(design, numeric, widths, active)
+        _advance(design, encoder, active)
 
 
 def measure(
-    design: DataFrame, numeric: int, widths: Sequence[int], part: str, models: Sequence[tuple[ModelSpec, Sequence[float]]]
+    design: DataFrame, encoder: FeatureEncoder, models: Sequence[tuple[ModelSpec, Sequence[float]]]
 ) -> dict[int, list[float | None]]:
     """Each model's RMSE or accuracy on the rows of each ``part`` (a column of small whole numbers), in one pass.
 
@@ -286,15 +364,15 @@ def measure(
             y = values[target]
             scores[:, k] = (y - eta) ** 2 if metric == "rmse" else np.where(np.isnan(y), np.nan, y == eta)
         sums = {}
-        for p in np.unique(values[part]):
-            mine = scores[values[part] == p]
-            known = np.column_stack([~np.isnan(values[target][values[part] == p]) for _, target, _ in specs])
+        for p in np.unique(values["part"]):
+            mine = scores[values["part"] == p]
+            known = np.column_stack([~np.isnan(values[target][values["part"] == p]) for _, target, _ in specs])
             sums[int(p)] = np.concatenate([known.sum(0), np.where(known, mine, 0.0).sum(0)])
         return sums
 
-    columns = sorted({spec.target for spec, _ in models} | {part})
+    columns = sorted({spec.target for spec, _ in models} | {"part"})
     found = {}
-    for p, s in _sums(design, numeric, widths, columns, add).items():
+    for p, s in _sums(design, encoder, columns, add).items():
         means = [total / n if n else None for n, total in zip(s[: len(models)].tolist(), s[len(models) :].tolist())]
         found[p] = [float(np.sqrt(m)) if m is not None and spec.metric == "rmse" else m for m, (spec, _) in zip(means, models)]
     return found

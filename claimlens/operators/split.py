@@ -134,10 +134,10 @@ def stratified_split(
 def _last_held_out(pool: DataFrame, cls: str, key: str, rank: Column, quota: dict, digits: int) -> dict:
     """Per class with a quota, the hash of the row whose rank equals it."""
     bucket = F.substring("_hash", 1, digits)  # hex digits sort as text
-    hashed = pool.select(cls, key, rank.alias("_hash"))
+    hashed = pool.where(F.col(key).isNotNull()).select(cls, key, rank.alias("_hash"))
     w = Window.partitionBy(cls).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     crossed = (
-        hashed.where("_hash IS NOT NULL").groupBy(cls, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("n"))
+        hashed.groupBy(cls, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("n"))
         .withColumn("upto", F.sum("n").over(w))
         .withColumn("q", _lookup(F.col(cls), quota, 0))
         .filter((F.col("upto") - F.col("n") < F.col("q")) & (F.col("upto") >= F.col("q")))

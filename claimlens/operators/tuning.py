@@ -61,16 +61,24 @@ def _evaluate_together(rows: DataFrame, models: Sequence[tuple[int, FittedModel]
     part = F.array_position(F.array(*[F.lit(s) for s in splits]), F.col(split_col)).cast("int")
     targets = sorted({m.spec.target for _, m in models})
     # Rows that lack a feature can't be scored, so they are not measured.
-    design = rows.dropna(subset=[*encoder.categorical]).where(F.forall(F.array(*encoder.numeric), lambda x: x.isNotNull()))
+    design = rows.dropna(subset=[*encoder.categorical]).where(encoder.has_numbers())
     design = design.select(encoder.packed(strict=False).alias("features"), part.alias("part"), *targets)
-    widths = [encoder.vocab.width(c) for c in encoder.categorical]
-    found = measure(design, len(encoder.numeric), widths, "part", [(m.spec, [m.intercept, *m.coefficients]) for _, m in models])
+    return evaluate_packed(design, models, dict(enumerate(splits, 1)))
+
+
+def evaluate_packed(design: DataFrame, models: Sequence[tuple[int, FittedModel]], splits: dict[int, str]) -> DataFrame:
+    """:func:`evaluate` on packed rows or blocks of them, whose ``part`` is the number of a split.
+
+    All models must share one encoder.
+    """
+    encoder = models[0][1].encoder
+    found = measure(design, encoder, [(m.spec, [m.intercept, *m.coefficients]) for _, m in models])
     entries = [
-        (m.name, pos, float(m.reg_param), splits[p - 1], m.spec.metric, value)
+        (m.name, pos, float(m.reg_param), splits[p], m.spec.metric, value)
         for p, values in sorted(found.items())
         for (pos, m), value in zip(models, values, strict=True)
     ]
-    return rows.sparkSession.createDataFrame(entries, SWEEP_SCHEMA)
+    return design.sparkSession.createDataFrame(entries, SWEEP_SCHEMA)
 
 
 def loss_of(metric: Column, value: Column) -> Column:

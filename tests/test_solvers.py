@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from claimlens import preset
 from claimlens.operators import models, solvers, tuning
 from claimlens.operators.features import FeatureEncoder, ScalerStats, Vocabulary
+from claimlens.plans import study
+from claimlens.sources import read_table
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +79,34 @@ def test_unseen_levels_and_missing_numbers_stop_a_fit(design):
         rows = df.withColumn(column, F.expr(bad))
         with pytest.raises(Exception, match="unseen level|holds no number"):
             models.fit_model(models.design_table(rows, encoder, [spec.target]), spec, 0.1, encoder)
+
+
+def test_blocks_of_rows_give_the_same_models(design):
+    df, encoder = design
+    spec = preset.MODELS_BY_NAME["poisson"]
+    rows = models.design_table(df.withColumn("w", F.expr("CAST(abs(hash(x)) % 3 AS TINYINT)")), encoder, [spec.target, "w"])
+    blocks = solvers.gather(rows.withColumn("part", F.expr("CAST(w AS INT)")), len(encoder.numeric))
+    assert blocks.count() < rows.count() / 100
+    for weight in (None, "w"):
+        a, b = (models.fit_model(d, spec, 0.1, encoder, weight) for d in (rows, blocks))
+        assert np.allclose([a.intercept, *a.coefficients], [b.intercept, *b.coefficients], rtol=1e-9, atol=1e-9)
+    some = models.fit_model(blocks.where("part = 1"), spec, 0.1, encoder)
+    same = models.fit_model(rows.where("w = 1"), spec, 0.1, encoder)
+    assert np.allclose(some.coefficients, same.coefficients, rtol=1e-9, atol=1e-9)
+    missing = df.select(encoder.packed(strict=False).alias("features"), F.lit(1).alias("part"), spec.target)
+    missing = missing.withColumn("features", F.expr("transform(features, (v, i) -> CASE WHEN i <> 1 THEN v END)"))
+    with pytest.raises(Exception, match="numeric column z holds no number"):
+        models.fit_model(solvers.gather(missing, len(encoder.numeric)), spec, 0.1, encoder)
+
+
+def test_a_study_hands_its_rows_to_python_once(spark, small_dir, monkeypatch):
+    packed, passes = [], []
+    gather, advance = study.gather, solvers._advance
+    monkeypatch.setattr(study, "gather", lambda *a: packed.append(1) or gather(*a))
+    monkeypatch.setattr(solvers, "_advance", lambda design, encoder, fits: passes.append(encoder) or advance(design, encoder, fits))
+    prep = study.prepare_study(read_table(spark, small_dir, "policy_years"))
+    study.run_study(prep, [preset.MODELS_BY_NAME["poisson"]], grid=(0.01, 0.1))
+    assert len(packed) == 1
+    # The refit starts from the tuned model, so it needs fewer passes.
+    assert passes.count(prep.encoders["final"]) < passes.count(prep.encoders["tuning"])
+    prep.release()
