@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlens import preset
 from claimlens.operators import drift, feed, hindsight
-from claimlens.runtime import job_dir, spread_by
+from claimlens.runtime import deal, job_dir, spread_by
 from claimlens.sources import FEED_SCHEMA, read_table, write_and_read_back, write_results
 from claimlens.sources.versioned import commit_version, latest_version, read_version
 
@@ -418,9 +418,10 @@ def listed_feed_lines(spark: SparkSession, base_dir: str, lines: str = "policy_f
     return feed.listed_lines(feed.ingest(read_feed_lines(spark, base_dir, lines)), read_table(spark, base_dir, files))
 
 
-def policy_book(spark: SparkSession, base_dir: str) -> DataFrame:
+def policy_book(spark: SparkSession, base_dir: str, lines: str = "policy_feed", files: str = "feed_files") -> DataFrame:
     """The current policy book: each policy's newest extract line, not stored."""
-    return feed.master_from_lines(listed_feed_lines(spark, base_dir))
+    rows = read_table(spark, base_dir, lines).count()
+    return feed.master_from_lines(deal(listed_feed_lines(spark, base_dir, lines, files), rows, "policy_id"))
 
 
 def ultimate_claims_projection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,7 +431,7 @@ def ultimate_claims_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def master_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where the typed policy table differs from the master built from its own extracts."""
-    master = feed.master_from_lines(listed_feed_lines(spark, base_dir, "book_feed", "book_files"))
+    master = policy_book(spark, base_dir, "book_feed", "book_files")
     return feed.reconcile(master, read_table(spark, base_dir, "policy_years"))
 
 

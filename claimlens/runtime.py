@@ -92,6 +92,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 UNSORTED_PARTITIONS = 200
 
 
+def _partitions_to_aggregate(spark: SparkSession, wanted: int) -> int:
+    return max(min(wanted, max(UNSORTED_PARTITIONS, wanted // 4)), spark.sparkContext.defaultParallelism)
+
+
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """:func:`spread` for an input that is aggregated on ``keys`` next.
 
@@ -102,8 +106,16 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     times ``ROWS_PER_PARTITION`` where that avoids a sorting shuffle.
     """
     spark = df.sparkSession
-    wanted = partitions_for(df, 1)
-    wanted = max(min(wanted, max(UNSORTED_PARTITIONS, wanted // 4)), spark.sparkContext.defaultParallelism)
+    wanted = _partitions_to_aggregate(spark, partitions_for(df, 1))
     if wanted <= int(spark.conf.get("spark.sql.shuffle.partitions")) and df.rdd.getNumPartitions() >= wanted:
         return df
     return df.repartition(wanted, *keys)
+
+
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition ``df``, which has up to ``rows`` rows, on ``keys`` if the session's number of partitions is too small for it.
+
+    For a derived table, which would have to be computed to be counted.
+    """
+    wanted = _partitions_to_aggregate(df.sparkSession, math.ceil(rows / ROWS_PER_PARTITION))
+    return df if wanted <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df.repartition(wanted, *keys)

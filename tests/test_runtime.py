@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from claimlens import runtime
+from claimlens.plans import feed_jobs
 
 
 def test_a_task_never_gets_more_rows_than_fit(spark, monkeypatch):
@@ -27,3 +30,12 @@ def test_an_aggregate_over_a_finely_split_table_gets_enough_partitions(spark, mo
     # Larger partitions are taken before the shuffle has to sort.
     monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 30)
     assert runtime.spread_by(rows, "id").rdd.getNumPartitions() == runtime.UNSORTED_PARTITIONS
+
+
+def test_derived_tables_are_dealt_out_by_their_rows(spark, small_dir, monkeypatch):
+    # A low limit makes the small tables too large for the session's 8 partitions.
+    monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 50)
+    for query in (feed_jobs.policy_book,):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        by_policy = re.findall(r"Exchange hashpartitioning\(policy_id#\d+L(?:, month#\d+)?, (\d+)\)", plan)
+        assert by_policy and all(int(n) > 8 for n in by_policy), (query.__name__, by_policy)
