@@ -23,7 +23,7 @@ from claimlens.operators.models import (
 )
 from claimlens.operators.optimality import optimality_report
 from claimlens.plans import review
-from claimlens.plans.feed_jobs import listed_feed_lines, policy_book, read_feed_lines
+from claimlens.plans.feed_jobs import listed_feed_lines, policy_book
 from claimlens.plans.study import (
     TRAIN,
     PreparedStudy,
@@ -339,10 +339,8 @@ def score_policies(master: DataFrame, models: Sequence[FittedModel]) -> DataFram
 def score_new_policies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the current policy book from the extracts with the five tuned models."""
     models = tuned_models(spark, base_dir)
-    typed = feed.ingest(read_feed_lines(spark, base_dir))
-    master = feed.master_from_lines(feed.listed_lines(typed, read_table(spark, base_dir, "feed_files")))
     out = out_dir or job_dir(spark, "scored_policies", _run_key(base_dir))
-    return write_and_read_back(score_policies(master, models), out)
+    return write_and_read_back(score_policies(policy_book(spark, base_dir), models), out)
 
 
 def _usable_book(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
