@@ -438,7 +438,8 @@ def master_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 def claims_known_at_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claims and exposure of every scored policy as known when the run scored it, and as known now."""
     logs = [read_table(spark, base_dir, t) for t in ("score_log", "tuning_log")]
-    return hindsight.claims_known_at_scoring(*logs, listed_feed_lines(spark, base_dir, "book_feed", "book_files"))
+    rows = logs[0].count() + read_table(spark, base_dir, "book_feed").count()
+    return hindsight.claims_known_at_scoring(*logs, listed_feed_lines(spark, base_dir, "book_feed", "book_files"), rows)
 
 
 def feature_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:

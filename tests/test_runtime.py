@@ -35,7 +35,7 @@ def test_an_aggregate_over_a_finely_split_table_gets_enough_partitions(spark, mo
 def test_derived_tables_are_dealt_out_by_their_rows(spark, small_dir, monkeypatch):
     # A low limit makes the small tables too large for the session's 8 partitions.
     monkeypatch.setattr(runtime, "ROWS_PER_PARTITION", 50)
-    for query in (feed_jobs.policy_book,):
+    for query in (feed_jobs.policy_book, feed_jobs.claims_known_at_scoring):
         plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         by_policy = re.findall(r"Exchange hashpartitioning\(policy_id#\d+L(?:, month#\d+)?, (\d+)\)", plan)
         assert by_policy and all(int(n) > 8 for n in by_policy), (query.__name__, by_policy)
