@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -322,25 +323,29 @@ def tuned_models(spark: SparkSession, base_dir: str) -> list[FittedModel]:
 
 
 def score_policies(master: DataFrame, models: Sequence[FittedModel]) -> DataFrame:
-    """One row per policy and model: prediction, or NULL with the reason it cannot be scored."""
+    """One row per policy and model: prediction, or NULL with the reason it cannot be scored.
+
+    Each model reads ``master``, which should be stored, by itself: predictions of several models in one
+    projection take many times longer.
+    """
     reason = models[0].encoder.unusable_reason()
-    entries = [F.struct(F.lit(m.name).alias("model"), m.prediction().alias("prediction")) for m in models]
-    return (
-        master.withColumn("reason", reason)
-        .select(preset.KEY, "reason", F.explode(F.array(*entries)).alias("e"))
-        .select(
-            preset.KEY, "e.model",
-            F.when(F.col("reason").isNull(), F.col("e.prediction")).alias("prediction"),
-            "reason",
-        )
-    )
+    scored = [
+        master.select(preset.KEY, F.lit(m.name).alias("model"), m.prediction().alias("prediction"), reason.alias("reason"))
+        for m in models
+    ]
+    usable = F.when(F.col("reason").isNull(), F.col("prediction")).alias("prediction")
+    return reduce(DataFrame.union, scored).select(preset.KEY, "model", usable, "reason")
 
 
 def score_new_policies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the current policy book from the extracts with the five tuned models."""
     models = tuned_models(spark, base_dir)
     out = out_dir or job_dir(spark, "scored_policies", _run_key(base_dir))
-    return write_and_read_back(score_policies(policy_book(spark, base_dir), models), out)
+    book = keep(policy_book(spark, base_dir))
+    try:
+        return write_and_read_back(score_policies(book, models), out)
+    finally:
+        book.unpersist()
 
 
 def _usable_book(spark: SparkSession, base_dir: str, out: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d+)$")
@@ -42,10 +44,15 @@ def read_version(spark: SparkSession, root: str, version: int, table: str) -> Da
     return spark.read.parquet(f"{version_dir(root, version)}/{table}")
 
 
-def commit_version(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> None:
-    """Write every table of ``version`` (overwriting a failed attempt), then its marker."""
+def commit_version(
+    spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame | Callable[[], DataFrame]]
+) -> None:
+    """Write every table of ``version`` (overwriting a failed attempt), then its marker.
+
+    A table given as a function is made after those before it are stored, so it can read them back.
+    """
     base = version_dir(root, version)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        (df() if callable(df) else df).write.mode("overwrite").parquet(f"{base}/{name}")
     fs, _, jvm = _fs(spark, base)
     fs.create(jvm.org.apache.hadoop.fs.Path(base, "_committed"), True).close()

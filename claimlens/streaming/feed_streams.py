@@ -1,7 +1,8 @@
 """Streaming jobs over arriving extract files.
 
 Each distinct (file_name, line_no) counts once however often it arrives: the
-streams deduplicate on that key with state kept in the checkpoint.  Running
+streams deduplicate on that key with state kept in the checkpoint, or with the
+ledger of merged lines that is stored beside a policy master.  Running
 aggregates are emitted in complete mode and rewrite a small result table per
 batch; row outputs are appended into one folder per batch id, which a
 replayed batch rewrites, so restarts never duplicate rows.
@@ -9,6 +10,9 @@ replayed batch rewrites, so restarts never duplicate rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,9 +172,9 @@ def upsert_policy_master_stream(
     files = read_table(spark, base_dir, "feed_files")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(spark, f"{root}/master", feed.type_lines(batch), files)
+        _merge_batch(spark, f"{root}/master", batch, files)
 
-    run_available(_lines(spark, src, max_files), root, handle)
+    run_available(read_feed_stream(spark, src, max_files), f"{root}/{_MERGED}", handle)
     version = latest_version(spark, f"{root}/master")
     if not version:
         return spark.createDataFrame([], _MASTER_SCHEMA)
@@ -184,22 +188,34 @@ _MASTER_SCHEMA = (
 )
 
 
-def _merge_batch(spark: SparkSession, root: str, typed: DataFrame, files: DataFrame, extra=None) -> int:
-    """Merge one batch of typed lines into the versioned master; returns the new version.
+# Folder for the progress of streams that merge into a master.  They keep no state but their tables.
+_MERGED = "merged"
+
+
+def _merge_batch(
+    spark: SparkSession,
+    root: str,
+    lines: DataFrame,
+    files: DataFrame,
+    extra: dict[str, Callable[[int, DataFrame], DataFrame]] | None = None,
+) -> int:
+    """Merge one batch of extract lines into the versioned master; returns the new version.
 
-    Lines already merged (a replayed batch) are skipped, so replays change
-    nothing.  ``extra`` may add tables computed from (old version, delta,
-    merged master) to the same commit.
+    Copies within the batch collapse, and lines already merged (a copy that
+    arrives later, or a replayed batch) are skipped, so they change nothing.
+    ``extra`` may add tables to the same commit, each made from (old version,
+    new lines) once the new master is stored.
     """
     version = latest_version(spark, root)
     master = read_version(spark, root, version, "master") if version else None
     seen = read_version(spark, root, version, "seen") if version else None
+    typed = feed.type_lines(lines.dropDuplicates(feed.LINE_KEY)).drop("is_valid")
     delta = feed.new_lines(feed.listed_lines(typed, files), seen).persist()
     merged = feed.merge_master(master, delta)
     keys = delta.select(*feed.LINE_KEY)
     tables = {"master": merged, "seen": keys if seen is None else seen.unionByName(keys)}
-    if extra is not None:
-        tables.update(extra(version, delta, merged))
+    for name, make in (extra or {}).items():
+        tables[name] = partial(make, version, delta)
     commit_version(spark, root, version + 1, tables)
     delta.unpersist()
     return version + 1
@@ -222,18 +238,19 @@ def score_policies_stream(
     models = tuned_models(spark, base_dir)
     master_root = f"{root}/master"
 
-    def rescore(version: int, delta: DataFrame, merged: DataFrame) -> dict[str, DataFrame]:
+    def rescore(version: int, delta: DataFrame) -> DataFrame:
+        merged = read_version(spark, master_root, version + 1, "master")
+        if not version:
+            return score_policies(merged, models)
         touched = delta.select("policy_id").distinct()
         fresh = score_policies(merged.join(touched, "policy_id", "left_semi"), models)
-        if not version:
-            return {"scores": fresh}
         old = read_version(spark, master_root, version, "scores").join(touched, "policy_id", "left_anti")
-        return {"scores": old.unionByName(fresh)}
+        return old.unionByName(fresh)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(spark, master_root, feed.type_lines(batch), files, rescore)
+        _merge_batch(spark, master_root, batch, files, {"scores": rescore})
 
-    run_available(_lines(spark, src, max_files), root, handle)
+    run_available(read_feed_stream(spark, src, max_files), f"{root}/{_MERGED}", handle)
     version = latest_version(spark, master_root)
     if not version:
         return spark.createDataFrame([], "policy_id bigint, model string, prediction double, reason string")

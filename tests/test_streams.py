@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from claimlens.operators import feed
 from claimlens.plans import feed_jobs
+from claimlens.sources import FEED_SCHEMA
 from claimlens.streaming import feed_streams
+from claimlens.streaming.common import source_glob, stream_dir
 
 
 def _stage_files(small_dir: str, landing: str) -> list[str]:
@@ -83,3 +87,21 @@ def test_quality_stream_keeps_newest_counts_per_file(spark, small_dir):
     assert sorted((r["file_name"], r["lines"], r["bad_lines"]) for r in got.collect()) == sorted(
         (r["file_name"], r["lines"], r["bad_lines"]) for r in want.collect()
     )
+
+
+def test_master_stream_counts_copies_once_without_keeping_line_state(spark, tmp_path):
+    # Lines made up for this test.
+    fields = ["7", "1", "0.5", "A", "5", "3", "40", "50", "B1", "Regular", "100", "R24"]
+    older, newer = (*fields, "a.csv", 1), ("7", "2", *fields[2:], "b.csv", 1)
+    files = [("a.csv", datetime(2024, 1, 1), datetime(2024, 1, 2)), ("b.csv", datetime(2024, 2, 1), datetime(2024, 2, 2))]
+    spark.createDataFrame(files, "file_name string, as_of timestamp, sent_at timestamp").write.parquet(f"{tmp_path}/feed_files.parquet")
+
+    def arrive(part, lines):
+        spark.createDataFrame(lines, FEED_SCHEMA).write.parquet(f"{tmp_path}/policy_feed-{part}.parquet")
+        (row,) = feed_streams.upsert_policy_master_stream(spark, str(tmp_path)).collect()
+        return row["claim_nb"], row["versions"]
+
+    assert arrive(1, [newer, newer]) == (2.0, 1)
+    assert arrive(2, [newer, older, older]) == (2.0, 2)
+    root = stream_dir(spark, "upsert_policy_master_stream", source_glob(str(tmp_path), "policy_feed"))
+    assert not list(Path(root).glob("*/checkpoint/state")) and not (Path(root) / "checkpoint" / "state").exists()
